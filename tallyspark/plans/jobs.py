@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import marts, quality
+from tallyspark.operators import analysis, marts, metrics, quality, views
 from tallyspark.operators.quality import STAGING_ROLES, run_checks
 from tallyspark.plans import build, incremental
 from tallyspark.plans.models import ShopModels
@@ -247,3 +247,148 @@ def late_order_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_new_since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     m = shop_models(spark, data_dir)
     return incremental.rows_new_since_mark(m.stg_orders, m.raw_order_changes)
+
+
+# ---------------------------------------------------------------------------
+# Analyses
+# ---------------------------------------------------------------------------
+
+
+def revenue_by_category_and_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = shop_models(spark, data_dir)
+    return analysis.revenue_by_category_and_plan(m.fct_orders, m.dim_customers, m.dim_products)
+
+
+def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 customer rows by lifetime spend (marts lineage)."""
+    clv = shop_models(spark, data_dir).mart_customer_lifetime_value
+    order = [
+        F.col("total_spend_usd").desc_nulls_last(),
+        F.col("customer_id").asc_nulls_last(),
+        F.col("country").asc_nulls_last(),
+        F.col("plan").asc_nulls_last(),
+    ]
+    return analysis.top_rows(clv, order, 100)
+
+
+def lineage_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = shop_models(spark, data_dir)
+    return analysis.lineage_revenue_reconciliation(m.mart_daily_revenue, m.agg_daily_revenue)
+
+
+def clv_lineage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = shop_models(spark, data_dir)
+    return analysis.clv_lineage_reconciliation(m.mart_customer_lifetime_value, m.rpt_customer_lifetime_value)
+
+
+def active_flag_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = shop_models(spark, data_dir)
+    return analysis.active_flag_disagreement(m.int_customers_prep, m.as_of)
+
+
+def revenue_by_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.revenue_by_category_daily(shop_models(spark, data_dir).int_orders_enriched)
+
+
+def monthly_revenue_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = shop_models(spark, data_dir)
+    return analysis.monthly_revenue_by_signup_cohort(m.fct_orders, m.dim_customers)
+
+
+def top_products_by_revenue_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.top_products_by_revenue_per_category(shop_models(spark, data_dir).int_orders_enriched, 10)
+
+
+def discount_share_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.discount_share_by_channel_month(shop_models(spark, data_dir).stg_orders)
+
+
+# ---------------------------------------------------------------------------
+# Metric queries over the semantic views
+# ---------------------------------------------------------------------------
+
+_MART_MEASURES = ("total_revenue_usd", "order_count", "avg_order_value_usd")
+
+
+def _cast_measures(df: DataFrame, casts: dict[str, str]) -> DataFrame:
+    return df.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in df.columns])
+
+
+_SUM_USD = {"total_revenue_usd": "decimal(38,2)", "total_spend_usd": "decimal(38,2)", "total_amount_usd": "decimal(38,2)"}
+
+
+def explore_daily_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = views.daily_revenue_explore(shop_models(spark, data_dir).mart_daily_revenue)
+    return _cast_measures(metrics.query(v, [], _MART_MEASURES), {**_SUM_USD, "order_count": "bigint"})
+
+
+def metric_query_channel_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-2024 daily revenue by channel and country: positive revenue only, top 20 by revenue."""
+    v = views.daily_revenue_explore(shop_models(spark, data_dir).mart_daily_revenue)
+    q = metrics.query(
+        v,
+        ["channel", "country"],
+        _MART_MEASURES,
+        where=F.col("date_day_year") == 2024,
+        having=F.col("total_revenue_usd") > 0,
+        order_by=[("total_revenue_usd", "desc"), "channel", "country"],
+        limit=20,
+    )
+    return _cast_measures(q, {**_SUM_USD, "order_count": "bigint"})
+
+
+def explore_daily_revenue_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = views.daily_revenue_explore(shop_models(spark, data_dir).mart_daily_revenue)
+    q = metrics.query(v, ["date_day_week", "channel"], _MART_MEASURES)
+    return _cast_measures(q.withColumnRenamed("date_day_week", "order_week"), {**_SUM_USD, "order_count": "bigint"})
+
+
+def explore_clv_by_plan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = views.customer_lifetime_value_explore(shop_models(spark, data_dir).mart_customer_lifetime_value)
+    q = metrics.query(v, ["plan", "is_active_customer"], ["total_orders", "total_spend_usd", "avg_order_value_usd"])
+    return _cast_measures(q, {**_SUM_USD, "total_orders": "bigint"})
+
+
+def view_daily_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = views.daily_revenue_view(shop_models(spark, data_dir).agg_daily_revenue)
+    q = metrics.query(v, ["date_day_month", "country"], ["total_revenue_usd", "total_order_count", "avg_order_value_usd"])
+    return _cast_measures(q.withColumnRenamed("date_day_month", "date_month"), {**_SUM_USD, "total_order_count": "bigint"})
+
+
+def view_clv_by_country_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = views.customer_lifetime_value_view(shop_models(spark, data_dir).rpt_customer_lifetime_value)
+    q = metrics.query(v, ["country", "is_active"], ["total_spend_usd", "total_orders", "avg_order_value_usd"])
+    return _cast_measures(q, {**_SUM_USD, "total_orders": "bigint"})
+
+
+def view_orders_monthly_status_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = views.orders_view(shop_models(spark, data_dir).fct_orders)
+    q = metrics.query(v, ["order_month", "status", "channel"], ["total_amount_usd", "order_count"])
+    return _cast_measures(q, {**_SUM_USD, "order_count": "bigint"})
+
+
+def view_customers_signup_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = views.customers_view(shop_models(spark, data_dir).dim_customers)
+    frames = ["created_time", "created_date", "created_week", "created_month", "created_quarter", "created_year"]
+    q = metrics.query(v, ["customer_nk", "email", "country", "plan", *frames])
+    return q.select(
+        F.col("customer_nk").alias("customer_id"),
+        "email",
+        "country",
+        "plan",
+        *[F.col(f).alias(f.replace("created_", "signup_")) for f in frames],
+    )
+
+
+def view_products_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = views.products_view(shop_models(spark, data_dir).dim_products)
+    q = metrics.query(v, ["product_nk", "name", "category", "unit_price_usd", "is_active"])
+    return q.select(
+        F.col("product_nk").alias("product_id"), "name", "category", F.col("unit_price_usd").alias("price"), "is_active"
+    )
+
+
+def drill_order_count_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders behind the March 2024 / delivered / paid cell of the orders view."""
+    v = views.orders_view(shop_models(spark, data_dir).fct_orders)
+    return metrics.drill(v, "order_count", {"order_month": date(2024, 3, 1), "status": "delivered", "channel": "paid"})
