@@ -186,3 +186,38 @@ def discount_share_by_channel_month(stg_orders: DataFrame) -> DataFrame:
         F.col("discount_cents").cast("decimal(28,0)").alias("discount_cents"),
         safe_ratio(F.col("discount_cents"), F.col("gross_cents")).alias("discount_share"),
     )
+
+
+def fact_vs_state(fact: DataFrame, state: DataFrame) -> DataFrame:
+    """Orders whose fact statuses differ from their current status (NULL equal to NULL).
+
+    One row per order id in either table where the fact has no row, the
+    state has no row, or some fact status differs. ``fact_status`` is the
+    smallest fact status (NULL lowest).
+    """
+    i = fact.where(F.col("order_nk").isNotNull()).select(F.col("order_nk").alias("order_id"), "status")
+    s = state.where(F.col("order_nk_id").isNotNull()).select(
+        F.col("order_nk_id").alias("order_id"), F.col("order_status").alias("current_status"), F.lit(True).alias("in_s")
+    )
+    per = i.join(s, "order_id", "left").groupBy("order_id").agg(
+        F.max(~F.col("status").eqNullSafe(F.col("current_status"))).alias("differs"),
+        F.max(F.col("status").isNull()).alias("has_null"),
+        F.min("status").alias("min_status"),
+        F.max(F.coalesce(F.col("in_s"), F.lit(False))).alias("in_current"),
+        F.max("current_status").alias("current_status"),
+    )
+    in_fact = per.where(F.col("differs") | ~F.col("in_current")).select(
+        "order_id",
+        F.when(F.col("has_null"), F.lit(None)).otherwise(F.col("min_status")).alias("fact_status"),
+        "current_status",
+        F.lit(True).alias("in_fact"),
+        "in_current",
+    )
+    only_state = s.join(i.select("order_id").distinct(), "order_id", "left_anti").select(
+        "order_id",
+        F.lit(None).cast("string").alias("fact_status"),
+        "current_status",
+        F.lit(False).alias("in_fact"),
+        F.lit(True).alias("in_current"),
+    )
+    return in_fact.unionByName(only_state)

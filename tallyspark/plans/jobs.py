@@ -9,17 +9,20 @@ against :data:`AS_OF`, the instant the extracts are evaluated at.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import analysis, marts, metrics, quality, views
+from tallyspark.operators import analysis, approx, history, identity, marts, metrics, quality, views
+from tallyspark.operators import models as models_
 from tallyspark.operators.quality import STAGING_ROLES, run_checks
 from tallyspark.plans import build, incremental
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks.workspace import run_directory
+from tallyspark.sources import changes
 from tallyspark.sources.catalog import SourceConfig, read_source
+from tallyspark.streaming.order_state import OrderStateStream
 
 # Evaluation instant of the shop extracts (the snapshot day, 18:00 UTC).
 AS_OF = datetime(2025, 7, 1, 18, 0, 0, tzinfo=timezone.utc)
@@ -392,3 +395,135 @@ def drill_order_count_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders behind the March 2024 / delivered / paid cell of the orders view."""
     v = views.orders_view(shop_models(spark, data_dir).fct_orders)
     return metrics.drill(v, "order_count", {"order_month": date(2024, 3, 1), "status": "delivered", "channel": "paid"})
+
+
+# ---------------------------------------------------------------------------
+# Change feed: ingestion, order state, history and streaming
+# ---------------------------------------------------------------------------
+
+# Versions whose change time is more than this behind the latest change time
+# of earlier extracts are dropped by the watermarked revenue stream.
+LATENESS_MICROS = 2 * 86_400_000_000
+
+
+def _ingested_changes(spark: SparkSession, m: ShopModels, root: str) -> str:
+    path = f"{root}/raw/order_changes"
+    changes.ingest_change_batches(spark, m.raw_order_changes, path)
+    return path
+
+
+def ingest_order_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly-once ingestion of every change extract into a batch-partitioned raw table."""
+    m = shop_models(spark, data_dir)
+    root = run_directory(spark, "ingest")
+    return changes.ingest_change_batches(spark, m.raw_order_changes, f"{root}/raw/order_changes")
+
+
+def _order_stream(spark: SparkSession, data_dir: str, name: str, revenue: bool, lateness: int | None = None):
+    m = shop_models(spark, data_dir)
+    root = run_directory(spark, name)
+    s = OrderStateStream(
+        spark,
+        m,
+        changes_path=_ingested_changes(spark, m, root),
+        state_path=f"{root}/state/order_state",
+        checkpoint_path=f"{root}/_checkpoints/{name}",
+        revenue_path=f"{root}/marts/stream_daily_revenue" if revenue else None,
+        late_path=f"{root}/reports/late_order_versions" if lateness else None,
+        lateness_micros=lateness,
+    )
+    s.run()
+    return s
+
+
+def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every order after streaming the whole change feed over the snapshot."""
+    return _order_stream(spark, data_dir, "order-state", revenue=False).state()
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue kept current by the order-state stream."""
+    return _order_stream(spark, data_dir, "stream-revenue", revenue=True).revenue()
+
+
+def stream_late_order_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue by the stream with a two-day lateness bound; late versions are reported separately."""
+    return _order_stream(spark, data_dir, "stream-watermark", revenue=True, lateness=LATENESS_MICROS).revenue()
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 status history of every order, stored and read back."""
+    m = shop_models(spark, data_dir)
+    h = history.status_history(m.stg_orders, incremental.staged_changes(m.raw_order_changes))
+    path = f"{run_directory(spark, 'history')}/core/order_status_history"
+    h.repartition("order_nk_id").sortWithinPartitions("order_nk_id", "valid_from").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_vs_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose status in the incrementally loaded fact differs from their current status."""
+    m = shop_models(spark, data_dir)
+    fact = load_fct_orders_incremental(spark, data_dir)
+    state = history.current_order_state(m.stg_orders, incremental.staged_changes(m.raw_order_changes))
+    return analysis.fact_vs_state(fact, state)
+
+
+# ---------------------------------------------------------------------------
+# Identity resolution and approximate aggregates
+# ---------------------------------------------------------------------------
+
+
+def customer_email_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.resolve_identities(shop_models(spark, data_dir).stg_customers)
+
+
+def approx_distinct_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.distinct_customers_daily(shop_models(spark, data_dir).stg_orders)
+
+
+def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.order_value_percentiles(shop_models(spark, data_dir).stg_orders)
+
+
+def approx_top_products_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitters(shop_models(spark, data_dir).stg_orders, "product_nk_id", 0.01)
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+# Orders before this instant train the cancellation model; orders placed in
+# the following five months are scored.
+CANCEL_TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
+CANCEL_SCORE_UNTIL = datetime(2025, 6, 1, tzinfo=timezone.utc)
+# Repeat purchase: customers known at the cutoff, outcome over the next quarter.
+REPEAT_CUTOFF = datetime(2025, 4, 1, tzinfo=timezone.utc)
+REPEAT_HORIZON = timedelta(days=91)
+
+
+def order_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on past final orders, store the model, score orders placed January to May 2025."""
+    m = shop_models(spark, data_dir)
+    path = f"{run_directory(spark, 'models')}/order_cancellation"
+    models_.train_cancellation_model(m.stg_orders, m.stg_customers, m.stg_products, CANCEL_TRAIN_BEFORE, path)
+    return models_.score_cancellations(
+        path, m.stg_orders, m.stg_customers, m.stg_products, CANCEL_TRAIN_BEFORE, CANCEL_TRAIN_BEFORE, CANCEL_SCORE_UNTIL
+    )
+
+
+def customer_repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = shop_models(spark, data_dir)
+    path = f"{run_directory(spark, 'models')}/repeat_purchase"
+    return models_.repeat_purchase_scores(m.stg_orders, m.stg_customers, REPEAT_CUTOFF, REPEAT_HORIZON, path)
+
+
+def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means spend, frequency and recency segments over the lifetime value mart."""
+    return models_.spend_segments(shop_models(spark, data_dir).mart_customer_lifetime_value)
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, daily revenue forecast for July 2025 from the mart's history through June."""
+    mart = shop_models(spark, data_dir).mart_daily_revenue
+    return models_.forecast_daily_revenue(mart, datetime(2025, 6, 30, tzinfo=timezone.utc))

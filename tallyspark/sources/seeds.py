@@ -25,6 +25,7 @@ def load_seed(
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST").option("multiLine", multi_line)
     reader = reader.option("quote", '"').option("escape", '"').option("nullValue", "")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     as_text = StructType(
