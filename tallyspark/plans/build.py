@@ -22,7 +22,7 @@ from tallyspark.operators import marts, star
 from tallyspark.operators.quality import DECLARED_CHECKS, checks_for, run_checks
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks.incremental import _drop_partitions
-from tallyspark.sinks.tables import publish_view, write_table
+from tallyspark.sinks.tables import layout, publish_view, write_table
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,12 @@ LAYERS = {
     "rpt_customer_lifetime_value": "reports",
 }
 
-# Physical layout of the stored models: (partition column, cluster keys).
+# Physical layout of the stored models: (partition column, cluster keys, balance).
+# The mart is an aggregate (small days); the fact is large, so its days are
+# range-balanced across tasks.
 LAYOUT = {
-    "mart_daily_revenue": ("date_day", ("channel", "country")),
-    "fct_orders": ("order_date", ("customer_sk_id",)),
+    "mart_daily_revenue": ("date_day", ("channel", "country"), "hash"),
+    "fct_orders": ("order_date", ("customer_sk_id",), "range"),
 }
 
 
@@ -55,8 +57,8 @@ class Warehouse:
 
 def store(spark: SparkSession, df: DataFrame, wh: Warehouse, model: str) -> DataFrame:
     """Replace a model's table and return it read back from storage."""
-    part, cluster = LAYOUT.get(model, (None, ()))
-    path = write_table(df, wh.path(model), partition_by=part, cluster_by=cluster)
+    part, cluster, balance = LAYOUT.get(model, (None, (), "hash"))
+    path = write_table(df, wh.path(model), partition_by=part, cluster_by=cluster, balance=balance)
     return spark.read.parquet(path).select(*df.columns)
 
 
@@ -173,14 +175,8 @@ def backfill_daily_revenue(
         staged = spark.read.parquet(stage)
         now = {r[0] for r in staged.select("date_day").distinct().collect()}
         if now:
-            (
-                staged.hint("rebalance", "date_day")
-                .sortWithinPartitions("date_day", "channel", "country")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date_day")
-                .parquet(path)
-            )
+            arranged, _ = layout(staged, "date_day", cluster_by=("channel", "country"))
+            arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_day").parquet(path)
         emptied = sorted(before - now)
         if emptied:
             schema = staged.drop("date_day").schema

@@ -27,6 +27,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.sinks.tables import layout
 from tallyspark.sinks.workspace import path_exists, remove_own_path, run_directory
 
 LOG_DIR = "_applied_batches"
@@ -154,10 +155,9 @@ def merge_table(
         present = {r[0] for r in staged.select(partition_by).distinct().collect()}
         emptied = [v for v in touched if v not in present]
         if present:
+            arranged, _ = layout(staged, partition_by, cluster_by=cluster_by, balance="range")
             (
-                staged.hint("rebalance", partition_by)
-                .sortWithinPartitions(partition_by, *cluster_by)
-                .write.mode("overwrite")
+                arranged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(partition_by)
                 .parquet(path)

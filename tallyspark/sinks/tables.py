@@ -23,15 +23,25 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def layout(df: DataFrame, partition_by: str | None = None, granularity: str = "day", cluster_by=()) -> tuple[DataFrame, str | None]:
+def _width(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+
+
+def layout(
+    df: DataFrame, partition_by: str | None = None, granularity: str = "day", cluster_by=(), balance: str = "hash"
+) -> tuple[DataFrame, str | None]:
     """Arrange rows for a partitioned, clustered write.
 
-    With a partition column, rows are rebalanced by it (adaptive execution
-    splits a large day into several tasks and merges small ones, so file
-    sizes stay even whatever the skew), then sorted by the partition column
-    and the cluster keys within each task, so every file is clustered.
-    Granularity ``month`` or ``year`` partitions by the first day of the
-    period in an added ``<column>_<granularity>`` column.
+    ``balance='hash'`` (for aggregated tables whose partitions are small)
+    sends each partition value to one of a fixed number of tasks, so every
+    partition folder gets one file and all tasks write in parallel.
+    ``balance='range'`` (for large tables) range-partitions by the partition
+    column and the cluster keys, so tasks carry equal data and a heavy day
+    spans several tasks instead of one. Rows are then sorted by the
+    partition column and the cluster keys within each task, so every file is
+    clustered. Granularity ``month`` or ``year`` partitions by the first day
+    of the period in an added ``<column>_<granularity>`` column.
     """
     if partition_by is None:
         if cluster_by:
@@ -41,8 +51,12 @@ def layout(df: DataFrame, partition_by: str | None = None, granularity: str = "d
     if granularity != "day":
         part_col = f"{partition_by}_{granularity}"
         df = df.withColumn(part_col, F.trunc(F.col(partition_by), granularity))
-    df = df.hint("rebalance", part_col).sortWithinPartitions(part_col, *cluster_by)
-    return df, part_col
+    n = _width(df)
+    if balance == "range":
+        df = df.repartitionByRange(n, part_col, *cluster_by)
+    else:
+        df = df.repartition(n, part_col)
+    return df.sortWithinPartitions(part_col, *cluster_by), part_col
 
 
 def write_table(
@@ -53,12 +67,13 @@ def write_table(
     cluster_by=(),
     mode: str = "overwrite",
     fmt: str = "parquet",
+    balance: str = "hash",
 ) -> str:
     """Store a model at ``path``, fully replacing what was there (``mode='overwrite'``).
 
     Returns the path. See :func:`layout` for partitioning and clustering.
     """
-    arranged, part_col = layout(df, partition_by, granularity, cluster_by)
+    arranged, part_col = layout(df, partition_by, granularity, cluster_by, balance)
     writer = arranged.write.mode(mode).format(fmt)
     if part_col is not None:
         writer = writer.partitionBy(part_col)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.sinks.incremental import log_batches, pending_batches
+from tallyspark.sinks.tables import layout
 from tallyspark.sources.schemas import RAW_ORDER_CHANGES
 
 CHANGE_COLUMNS = [f.name for f in RAW_ORDER_CHANGES.fields]
@@ -34,10 +35,9 @@ def ingest_change_batches(
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
         batch = changes.where(F.col("batch_id").isin(group)).dropDuplicates(["change_id"])
+        arranged, _ = layout(batch, "batch_id", cluster_by=("change_id",), balance="range")
         (
-            batch.hint("rebalance", "batch_id")
-            .sortWithinPartitions("batch_id", "change_id")
-            .write.mode("overwrite")
+            arranged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(path)

@@ -35,6 +35,7 @@ from tallyspark.operators import history, marts
 from tallyspark.operators.staging import STG_ORDER_COLUMNS, stg_orders
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks.incremental import _drop_partitions, apply_batches
+from tallyspark.sinks.tables import layout
 from tallyspark.sinks.workspace import path_exists, remove_own_path, run_directory
 from tallyspark.sources.schemas import RAW_ORDER_CHANGES
 
@@ -82,9 +83,8 @@ class OrderStateStream:
         if self.revenue_path is not None:
             state = self.spark.read.parquet(self.state_path)
             mart = marts.mart_daily_revenue(self.models.with_orders(state.select(*STG_ORDER_COLUMNS)).int_orders_enriched)
-            mart.hint("rebalance", "date_day").sortWithinPartitions("date_day", "channel", "country").write.mode(
-                "overwrite"
-            ).partitionBy("date_day").parquet(self.revenue_path)
+            arranged, _ = layout(mart, "date_day", cluster_by=("channel", "country"))
+            arranged.write.mode("overwrite").partitionBy("date_day").parquet(self.revenue_path)
 
     # -- one micro-batch -----------------------------------------------
     def _watermark(self, staged: DataFrame) -> DataFrame:
@@ -157,9 +157,10 @@ class OrderStateStream:
             staged = spark.read.parquet(stage)
             present = {r[0] for r in staged.select("date_day").distinct().collect()}
             if present:
-                staged.hint("rebalance", "date_day").sortWithinPartitions("date_day", "channel", "country").write.mode(
-                    "overwrite"
-                ).option("partitionOverwriteMode", "dynamic").partitionBy("date_day").parquet(self.revenue_path)
+                arranged, _ = layout(staged, "date_day", cluster_by=("channel", "country"))
+                arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    "date_day"
+                ).parquet(self.revenue_path)
             stored = {
                 r[0]
                 for r in spark.read.parquet(self.revenue_path).where(F.col("date_day").isin(days)).select("date_day").distinct().collect()
