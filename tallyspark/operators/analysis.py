@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import safe_ratio
 from tallyspark.functions.time import days_between, month_start, timestamp_literal, utc_date, utc_datetime
-from tallyspark.operators.marts import ACTIVE_WINDOW, daily_revenue, not_cancelled
+from tallyspark.operators.marts import (
+    ACTIVE_WINDOW,
+    MART_CUSTOMER_LIFETIME_VALUE_BODY,
+    MART_DAILY_REVENUE_BODY,
+    MARTS_CTES,
+    daily_revenue,
+    not_cancelled,
+)
+from tallyspark.operators.staging import STAGING_CTES, utc_date_sql, with_ctes
+from tallyspark.operators.star import AGG_DAILY_REVENUE_BODY, RPT_CUSTOMER_LIFETIME_VALUE_BODY, STAR_CTES
 from tallyspark.operators.metrics import join_related
 
 
@@ -221,3 +230,139 @@ def fact_vs_state(fact: DataFrame, state: DataFrame) -> DataFrame:
         F.lit(True).alias("in_current"),
     )
     return in_fact.unionByName(only_state)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered under their names)
+# ---------------------------------------------------------------------------
+
+_BOTH = {
+    **MARTS_CTES,
+    **STAR_CTES,
+    "mart_daily_revenue": MART_DAILY_REVENUE_BODY,
+    "agg_daily_revenue": AGG_DAILY_REVENUE_BODY,
+    "mart_customer_lifetime_value": MART_CUSTOMER_LIFETIME_VALUE_BODY,
+    "rpt_customer_lifetime_value": RPT_CUSTOMER_LIFETIME_VALUE_BODY,
+}
+
+REVENUE_BY_CATEGORY_AND_PLAN_SQL = with_ctes(
+    STAR_CTES,
+    """
+SELECT p.category, c.plan, CAST(sum(f.amount_usd) AS DECIMAL(38,2)) AS total_amount_usd,
+       CAST(count(*) AS BIGINT) AS order_count
+FROM fct_orders f
+LEFT JOIN dim_products p ON f.product_sk_id = p.product_sk_id
+LEFT JOIN dim_customers c ON f.customer_sk_id = c.customer_sk_id
+GROUP BY 1, 2
+""",
+)
+
+TOP_CUSTOMERS_BY_SPEND_SQL = with_ctes(
+    _BOTH,
+    """
+SELECT CAST(row_number() OVER (ORDER BY total_spend_usd DESC NULLS LAST, customer_id ASC NULLS LAST,
+                                     country ASC NULLS LAST, plan ASC NULLS LAST) AS INTEGER) AS rank, *
+FROM mart_customer_lifetime_value
+ORDER BY total_spend_usd DESC NULLS LAST, customer_id ASC NULLS LAST, country ASC NULLS LAST, plan ASC NULLS LAST
+LIMIT 100
+""",
+)
+
+LINEAGE_REVENUE_RECONCILIATION_SQL = with_ctes(
+    _BOTH,
+    """
+SELECT coalesce(a.date_day, b.date_day) AS date_day,
+       CASE WHEN a.date_day IS NOT NULL THEN a.channel ELSE b.channel END AS channel,
+       CASE WHEN a.date_day IS NOT NULL THEN a.country ELSE b.country END AS country,
+       a.total_revenue_usd AS revenue_a, b.total_revenue_usd AS revenue_b,
+       a.order_count AS count_a, b.order_count AS count_b
+FROM mart_daily_revenue a
+FULL OUTER JOIN agg_daily_revenue b
+  ON a.date_day IS NOT DISTINCT FROM b.date_day AND a.channel IS NOT DISTINCT FROM b.channel
+ AND a.country IS NOT DISTINCT FROM b.country
+WHERE a.total_revenue_usd IS DISTINCT FROM b.total_revenue_usd OR a.order_count IS DISTINCT FROM b.order_count
+""",
+)
+
+ACTIVE_FLAG_DISAGREEMENT_SQL = with_ctes(
+    MARTS_CTES,
+    f"""
+SELECT DISTINCT customer_nk_id, last_order_at, is_active_customer AS by_time,
+       coalesce(DATE '2025-07-01' - {utc_date_sql('last_order_at')} <= 90, false) AS by_day
+FROM int_customers_prep
+WHERE is_active_customer <> coalesce(DATE '2025-07-01' - {utc_date_sql('last_order_at')} <= 90, false)
+""",
+)
+
+REVENUE_BY_CATEGORY_DAILY_SQL = with_ctes(
+    MARTS_CTES,
+    f"""
+SELECT {utc_date_sql('created_at')} AS date_day, product_category,
+       CAST(count(DISTINCT CASE WHEN order_status IN ('confirmed', 'delivered') THEN order_nk_id END) AS BIGINT) AS order_count,
+       CAST(sum(revenue_usd) AS DECIMAL(28,2)) AS total_revenue_usd,
+       CAST(sum(revenue_usd) AS DOUBLE)
+         / nullif(count(DISTINCT CASE WHEN order_status IN ('confirmed', 'delivered') THEN order_nk_id END), 0)
+         AS avg_order_value_usd
+FROM int_orders_enriched WHERE order_status <> 'cancelled'
+GROUP BY 1, 2
+""",
+)
+
+MONTHLY_REVENUE_BY_SIGNUP_COHORT_SQL = with_ctes(
+    STAR_CTES,
+    f"""
+SELECT CAST(date_trunc('month', {utc_date_sql('c.created_at')}) AS DATE) AS signup_month,
+       CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
+       CAST(sum(f.amount_usd) AS DECIMAL(38,2)) AS revenue_usd, CAST(count(*) AS BIGINT) AS order_rows,
+       CAST(count(DISTINCT f.customer_sk_id) AS BIGINT) AS customers
+FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_sk_id = c.customer_sk_id
+WHERE f.status <> 'cancelled'
+GROUP BY 1, 2
+""",
+)
+
+TOP_PRODUCTS_BY_REVENUE_PER_CATEGORY_SQL = with_ctes(
+    MARTS_CTES,
+    """
+SELECT product_category, product_sk_id, revenue_usd, rank FROM (
+  SELECT product_category, product_sk_id, CAST(sum(revenue_usd) AS DECIMAL(28,2)) AS revenue_usd,
+         CAST(rank() OVER (PARTITION BY product_category ORDER BY sum(revenue_usd) DESC) AS BIGINT) AS rank
+  FROM int_orders_enriched GROUP BY 1, 2 HAVING sum(revenue_usd) IS NOT NULL
+) WHERE rank <= 10
+""",
+)
+
+DISCOUNT_SHARE_BY_CHANNEL_MONTH_SQL = with_ctes(
+    STAGING_CTES,
+    f"""
+SELECT CAST(date_trunc('month', {utc_date_sql('created_at')}) AS DATE) AS order_month, acquisition_channel,
+       CAST(sum(amount_cents) AS DECIMAL(28,0)) AS gross_cents, CAST(sum(discount_cents) AS DECIMAL(28,0)) AS discount_cents,
+       CAST(sum(discount_cents) AS DOUBLE) / nullif(CAST(sum(amount_cents) AS DOUBLE), 0) AS discount_share
+FROM stg_orders WHERE order_status <> 'cancelled' AND amount_cents IS NOT NULL
+GROUP BY 1, 2
+""",
+)
+
+CLV_LINEAGE_RECONCILIATION_SQL = with_ctes(
+    {
+        **_BOTH,
+        "a": "SELECT DISTINCT customer_id, total_orders, total_spend_usd FROM mart_customer_lifetime_value",
+        "b": "SELECT DISTINCT customer_id, total_orders, total_spend_usd FROM rpt_customer_lifetime_value",
+        "pairs": "SELECT *, 'a' AS side FROM a UNION ALL SELECT *, 'b' AS side FROM b",
+        "per_pair": "SELECT customer_id, total_orders, total_spend_usd, count(DISTINCT side) AS n_sides "
+        "FROM pairs GROUP BY 1, 2, 3",
+    },
+    """
+SELECT p.customer_id,
+       (SELECT x.total_orders FROM a x WHERE x.customer_id = p.customer_id
+        ORDER BY x.total_orders NULLS FIRST, x.total_spend_usd NULLS FIRST LIMIT 1) AS orders_a,
+       (SELECT x.total_spend_usd FROM a x WHERE x.customer_id = p.customer_id
+        ORDER BY x.total_orders NULLS FIRST, x.total_spend_usd NULLS FIRST LIMIT 1) AS spend_a,
+       (SELECT x.total_orders FROM b x WHERE x.customer_id = p.customer_id
+        ORDER BY x.total_orders NULLS FIRST, x.total_spend_usd NULLS FIRST LIMIT 1) AS orders_b,
+       (SELECT x.total_spend_usd FROM b x WHERE x.customer_id = p.customer_id
+        ORDER BY x.total_orders NULLS FIRST, x.total_spend_usd NULLS FIRST LIMIT 1) AS spend_b,
+       CAST(count(*) AS BIGINT) AS n_versions
+FROM per_pair p GROUP BY p.customer_id HAVING min(n_sides) < 2
+""",
+)

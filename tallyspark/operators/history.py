@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import surrogate_key
-from tallyspark.operators.staging import STG_ORDER_COLUMNS
+from tallyspark.operators.marts import MART_DAILY_REVENUE_BODY, MARTS_CTES, _sk
+from tallyspark.operators.staging import STAGING_CTES, STG_ORDER_COLUMNS, with_ctes
 
 STATE_COLUMNS = ["order_sk_id", *STG_ORDER_COLUMNS, "last_change_id"]
 
@@ -82,3 +83,61 @@ def status_history(stg_snapshot: DataFrame, stg_changes: DataFrame) -> DataFrame
     nxt = times.withColumn("valid_to", F.lead("valid_from").over(w))
     h = rows.join(nxt, ["order_nk_id", "valid_from"], "left")
     return h.select("order_nk_id", "order_status", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered under their names)
+# ---------------------------------------------------------------------------
+
+STAGED_CHANGES_SQL = """
+SELECT change_id, batch_id, order_id AS order_nk_id, customer_id AS customer_nk_id, product_id AS product_nk_id,
+       lower(status) AS order_status, CAST(amount_cents AS DECIMAL(18,0)) AS amount_cents,
+       CAST(coalesce(discount_cents, 0) AS DECIMAL(18,0)) AS discount_cents,
+       lower(channel) AS acquisition_channel, created_at, updated_at
+FROM order_changes WHERE order_id IS NOT NULL
+"""
+
+_STG = ", ".join(STG_ORDER_COLUMNS)
+
+_VERSION_CTES = {
+    **STAGING_CTES,
+    "stg_changes": STAGED_CHANGES_SQL,
+    "candidates": f"SELECT {_STG}, CAST(NULL AS BIGINT) AS last_change_id, 0 AS is_change FROM stg_orders "
+    f"UNION ALL SELECT {_STG}, change_id AS last_change_id, 1 AS is_change FROM stg_changes",
+    "current_state": f"""
+SELECT {_sk('order_nk_id')} AS order_sk_id, {_STG}, last_change_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_nk_id ORDER BY coalesce(updated_at, created_at) DESC, is_change DESC,
+         last_change_id DESC NULLS LAST, order_status DESC NULLS LAST, customer_nk_id DESC NULLS LAST,
+         product_nk_id DESC NULLS LAST, amount_cents DESC NULLS LAST, discount_cents DESC NULLS LAST,
+         acquisition_channel DESC NULLS LAST, created_at DESC NULLS LAST, updated_at DESC NULLS LAST) AS rn
+  FROM candidates) WHERE rn = 1
+""",
+}
+
+CURRENT_ORDER_STATE_SQL = with_ctes(_VERSION_CTES, "SELECT * FROM current_state")
+
+ORDER_STATUS_HISTORY_SQL = with_ctes(
+    {
+        **_VERSION_CTES,
+        "v": "SELECT order_nk_id, order_status, coalesce(updated_at, created_at) AS valid_from FROM candidates",
+        "r": "SELECT DISTINCT * FROM v",
+        "n": "SELECT order_nk_id, valid_from, lead(valid_from) OVER (PARTITION BY order_nk_id ORDER BY valid_from) AS valid_to "
+        "FROM (SELECT DISTINCT order_nk_id, valid_from FROM v)",
+    },
+    "SELECT r.order_nk_id, r.order_status, r.valid_from, n.valid_to, n.valid_to IS NULL AS is_current "
+    "FROM r JOIN n ON r.order_nk_id = n.order_nk_id AND r.valid_from = n.valid_from",
+)
+
+# Daily revenue with every order at its current version in place of the staged orders.
+CURRENT_STATE_DAILY_REVENUE_SQL = with_ctes(
+    {
+        **{k: v for k, v in _VERSION_CTES.items()},
+        "stg_orders_current": f"SELECT {_STG} FROM current_state",
+        **{
+            k: v.replace("FROM stg_orders", "FROM stg_orders_current")
+            for k, v in MARTS_CTES.items()
+            if k not in STAGING_CTES
+        },
+    },
+    MART_DAILY_REVENUE_BODY,
+)

@@ -270,3 +270,30 @@ STAGING_ROLES = Roles(
         ("stg_products", "product_category"): CATEGORIES,
     },
 )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL of single checks (DuckDB, over the raw tables)
+# ---------------------------------------------------------------------------
+
+
+def _staged(body: str) -> str:
+    from tallyspark.operators.staging import STAGING_CTES, with_ctes
+
+    return with_ctes(STAGING_CTES, body)
+
+
+NULL_PRODUCT_IDS_SQL = _staged("SELECT * FROM stg_orders WHERE product_nk_id IS NULL")
+DUPLICATE_CUSTOMER_IDS_SQL = _staged(
+    "SELECT customer_nk_id, CAST(count(*) AS BIGINT) AS n_records FROM stg_customers "
+    "WHERE customer_nk_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+)
+UNACCEPTED_STATUS_VALUES_SQL = _staged(
+    "SELECT order_status, CAST(count(*) AS BIGINT) AS n_records FROM stg_orders "
+    "WHERE order_status IS NOT NULL AND order_status NOT IN ('pending', 'confirmed', 'shipped', 'delivered', 'cancelled') "
+    "GROUP BY 1"
+)
+ORDERS_UNKNOWN_CUSTOMER_SQL = _staged(
+    "SELECT o.* FROM stg_orders o WHERE o.customer_nk_id IS NOT NULL "
+    "AND NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_nk_id = o.customer_nk_id)"
+)

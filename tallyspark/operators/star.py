@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.keys import surrogate_key
 from tallyspark.functions.money import USD, cents_to_usd, safe_ratio
 from tallyspark.functions.time import days_between, timestamp_literal, utc_date, utc_datetime
-from tallyspark.operators.marts import not_cancelled
+from tallyspark.operators.marts import _sk, not_cancelled
+from tallyspark.operators.staging import STAGING_CTES, utc_date_sql, with_ctes
 
 FCT_COLUMNS = [
     "order_sk_id",
@@ -158,3 +159,80 @@ def rpt_customer_lifetime_value(fct: DataFrame, dim_customers: DataFrame, as_of:
         days.alias("days_since_last_order"),
         F.coalesce(days <= 90, F.lit(False)).alias("is_active"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered under their names)
+# ---------------------------------------------------------------------------
+
+INT_ORDERS_NET_BODY = """
+SELECT order_nk_id AS order_id, customer_nk_id AS customer_id, product_nk_id AS product_id,
+       order_status AS status, amount_cents, discount_cents, acquisition_channel AS channel,
+       created_at, updated_at,
+       CAST(CAST(amount_cents - discount_cents AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS amount_usd
+FROM stg_orders
+"""
+
+DIM_CUSTOMERS_BODY = f"""
+SELECT {_sk('customer_nk_id')} AS customer_sk_id, customer_nk_id AS customer_nk, email_address AS email,
+       country_code AS country, subscription_plan AS plan, created_at,
+       TIMESTAMPTZ '2025-07-01 18:00:00+00' AS dbt_loaded_at
+FROM stg_customers
+"""
+
+DIM_PRODUCTS_BODY = f"""
+SELECT {_sk('product_nk_id')} AS product_sk_id, product_nk_id AS product_nk, product_name AS name,
+       product_category AS category,
+       CAST(unit_price_cents * 0.01 AS DECIMAL(18,2)) AS unit_price_usd, is_active,
+       TIMESTAMPTZ '2025-07-01 18:00:00+00' AS dbt_loaded_at
+FROM stg_products
+"""
+
+FCT_ORDERS_BODY = f"""
+SELECT {_sk('o.order_id')} AS order_sk_id, o.order_id AS order_nk, c.customer_sk_id, p.product_sk_id,
+       {utc_date_sql('o.created_at')} AS order_date, o.status, o.amount_usd, o.channel, o.created_at, o.updated_at
+FROM int_orders_net o
+LEFT JOIN dim_customers c ON o.customer_id = c.customer_nk
+LEFT JOIN dim_products p ON o.product_id = p.product_nk
+"""
+
+STAR_CTES = {
+    **STAGING_CTES,
+    "int_orders_net": INT_ORDERS_NET_BODY,
+    "dim_customers": DIM_CUSTOMERS_BODY,
+    "dim_products": DIM_PRODUCTS_BODY,
+    "fct_orders": FCT_ORDERS_BODY,
+}
+
+AGG_DAILY_REVENUE_BODY = """
+SELECT f.order_date AS date_day, f.channel, c.country,
+       CAST(sum(f.amount_usd) AS DECIMAL(28,2)) AS total_revenue_usd,
+       CAST(count(*) AS BIGINT) AS order_count,
+       CAST(sum(f.amount_usd) AS DOUBLE) / count(*) AS avg_order_value_usd
+FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_sk_id = c.customer_sk_id
+WHERE f.status <> 'cancelled'
+GROUP BY 1, 2, 3
+"""
+
+RPT_CUSTOMER_LIFETIME_VALUE_BODY = """
+SELECT c.customer_nk AS customer_id, c.country, c.plan,
+       CAST(a.spend AS DECIMAL(28,2)) AS total_spend_usd, CAST(a.n AS BIGINT) AS total_orders,
+       CASE WHEN a.n > 0 THEN CAST(a.spend AS DOUBLE) / a.n END AS avg_order_value_usd,
+       CAST(DATE '2025-07-01' - a.last_day AS BIGINT) AS days_since_last_order,
+       coalesce(DATE '2025-07-01' - a.last_day <= 90, false) AS is_active
+FROM dim_customers c
+LEFT JOIN (
+  SELECT customer_sk_id,
+         sum(CASE WHEN status IS NOT NULL AND status <> 'cancelled' THEN amount_usd ELSE 0 END) AS spend,
+         count(CASE WHEN status IS NOT NULL AND status <> 'cancelled' THEN 1 END) AS n,
+         max(order_date) AS last_day
+  FROM fct_orders WHERE customer_sk_id IS NOT NULL GROUP BY customer_sk_id
+) a ON c.customer_sk_id = a.customer_sk_id
+"""
+
+INT_ORDERS_NET_SQL = with_ctes(STAR_CTES, "SELECT * FROM int_orders_net")
+DIM_CUSTOMERS_SQL = with_ctes(STAR_CTES, "SELECT * FROM dim_customers")
+DIM_PRODUCTS_SQL = with_ctes(STAR_CTES, "SELECT * FROM dim_products")
+FCT_ORDERS_SQL = with_ctes(STAR_CTES, "SELECT * FROM fct_orders")
+AGG_DAILY_REVENUE_SQL = with_ctes(STAR_CTES, AGG_DAILY_REVENUE_BODY)
+RPT_CUSTOMER_LIFETIME_VALUE_SQL = with_ctes(STAR_CTES, RPT_CUSTOMER_LIFETIME_VALUE_BODY)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.analysis import _BOTH
 from tallyspark.operators.metrics import Dimension, Measure, View, dims, measures, timeframes, yesno
+from tallyspark.operators.staging import utc_date_sql, with_ctes
 
 DATE_FRAMES = ("raw", "date", "week", "month", "quarter", "year")
 MEAN_OF_AVERAGES = "Unweighted mean of the stored per-row averages (not revenue over orders)."
@@ -153,3 +155,95 @@ def products_view(dim_products: DataFrame) -> View:
             Dimension("is_active", c("is_active")),
         ),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL of the registered metric queries (DuckDB, over the raw tables)
+# ---------------------------------------------------------------------------
+
+_MART_MEASURES_SQL = (
+    "CAST(sum(total_revenue_usd) AS DECIMAL(38,2)) AS total_revenue_usd, "
+    "CAST(sum(order_count) AS BIGINT) AS order_count, avg(avg_order_value_usd) AS avg_order_value_usd"
+)
+
+EXPLORE_DAILY_REVENUE_TOTAL_SQL = with_ctes(_BOTH, f"SELECT {_MART_MEASURES_SQL} FROM mart_daily_revenue")
+
+METRIC_QUERY_CHANNEL_COUNTRY_SQL = with_ctes(
+    _BOTH,
+    f"""
+SELECT channel, country, {_MART_MEASURES_SQL} FROM mart_daily_revenue
+WHERE year(date_day) = 2024 GROUP BY 1, 2 HAVING sum(total_revenue_usd) > 0
+ORDER BY total_revenue_usd DESC, channel ASC NULLS LAST, country ASC NULLS LAST LIMIT 20
+""",
+)
+
+EXPLORE_DAILY_REVENUE_WEEKLY_SQL = with_ctes(
+    _BOTH,
+    f"SELECT CAST(date_trunc('week', date_day) AS DATE) AS order_week, channel, {_MART_MEASURES_SQL} "
+    "FROM mart_daily_revenue GROUP BY 1, 2",
+)
+
+EXPLORE_CLV_BY_PLAN_ACTIVITY_SQL = with_ctes(
+    _BOTH,
+    """
+SELECT plan, coalesce(days_since_last_order <= 90, false) AS is_active_customer,
+       CAST(sum(total_orders) AS BIGINT) AS total_orders, CAST(sum(total_spend_usd) AS DECIMAL(38,2)) AS total_spend_usd,
+       avg(avg_order_value_usd) AS avg_order_value_usd
+FROM mart_customer_lifetime_value GROUP BY 1, 2
+""",
+)
+
+VIEW_DAILY_REVENUE_MONTHLY_SQL = with_ctes(
+    _BOTH,
+    """
+SELECT CAST(date_trunc('month', date_day) AS DATE) AS date_month, country,
+       CAST(sum(total_revenue_usd) AS DECIMAL(38,2)) AS total_revenue_usd,
+       CAST(sum(order_count) AS BIGINT) AS total_order_count, avg(avg_order_value_usd) AS avg_order_value_usd
+FROM agg_daily_revenue GROUP BY 1, 2
+""",
+)
+
+VIEW_CLV_BY_COUNTRY_ACTIVITY_SQL = with_ctes(
+    _BOTH,
+    """
+SELECT country, coalesce(is_active, false) AS is_active, CAST(sum(total_spend_usd) AS DECIMAL(38,2)) AS total_spend_usd,
+       CAST(sum(total_orders) AS BIGINT) AS total_orders, avg(avg_order_value_usd) AS avg_order_value_usd
+FROM rpt_customer_lifetime_value GROUP BY 1, 2
+""",
+)
+
+VIEW_ORDERS_MONTHLY_STATUS_CHANNEL_SQL = with_ctes(
+    _BOTH,
+    """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, status, channel,
+       CAST(sum(amount_usd) AS DECIMAL(38,2)) AS total_amount_usd, CAST(count(*) AS BIGINT) AS order_count
+FROM fct_orders GROUP BY 1, 2, 3
+""",
+)
+
+VIEW_CUSTOMERS_SIGNUP_FRAMES_SQL = with_ctes(
+    _BOTH,
+    f"""
+SELECT DISTINCT customer_nk AS customer_id, email, country, plan,
+       date_trunc('second', created_at) AS signup_time,
+       {utc_date_sql('created_at')} AS signup_date,
+       CAST(date_trunc('week', {utc_date_sql('created_at')}) AS DATE) AS signup_week,
+       CAST(date_trunc('month', {utc_date_sql('created_at')}) AS DATE) AS signup_month,
+       CAST(date_trunc('quarter', {utc_date_sql('created_at')}) AS DATE) AS signup_quarter,
+       CAST(year({utc_date_sql('created_at')}) AS INTEGER) AS signup_year
+FROM dim_customers
+""",
+)
+
+VIEW_PRODUCTS_CATALOG_SQL = with_ctes(
+    _BOTH,
+    "SELECT DISTINCT product_nk AS product_id, name, category, unit_price_usd AS price, is_active FROM dim_products",
+)
+
+DRILL_ORDER_COUNT_CELL_SQL = with_ctes(
+    _BOTH,
+    """
+SELECT DISTINCT order_nk, status, channel FROM fct_orders
+WHERE order_date >= DATE '2024-03-01' AND order_date < DATE '2024-04-01' AND status = 'delivered' AND channel = 'paid'
+""",
+)

@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import staging, star
+from tallyspark.operators.history import STAGED_CHANGES_SQL
+from tallyspark.operators.staging import STAGING_CTES, with_ctes
+from tallyspark.operators.star import STAR_CTES
 from tallyspark.operators.star import FCT_COLUMNS
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks.incremental import (
@@ -122,3 +125,57 @@ def rows_new_since_mark(stg_orders: DataFrame, raw_changes: DataFrame) -> DataFr
     if mark is None:
         return staged
     return staged.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered under their names)
+# ---------------------------------------------------------------------------
+
+ORDERS_NEW_SINCE_WATERMARK_SQL = with_ctes(
+    {**STAGING_CTES, "ch": STAGED_CHANGES_SQL},
+    "SELECT * FROM ch WHERE created_at > (SELECT max(created_at) FROM stg_orders)",
+)
+
+LATE_ORDER_ROWS_REPORT_SQL = with_ctes(
+    {
+        **STAGING_CTES,
+        "ch": STAGED_CHANGES_SQL,
+        "bm": "SELECT batch_id, max(created_at) AS m FROM ch GROUP BY batch_id",
+        "m0": "SELECT max(created_at) AS m0 FROM stg_orders",
+        "marks": "SELECT batch_id, greatest(m0, coalesce(max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING "
+        "AND 1 PRECEDING), m0)) AS mark FROM bm, m0",
+    },
+    "SELECT change_id, batch_id, order_nk_id AS order_id, order_status AS status, acquisition_channel AS channel, "
+    "created_at, updated_at, mark FROM ch JOIN marks USING (batch_id) WHERE created_at <= mark",
+)
+
+
+def _incremental_sql(cursor: str) -> str:
+    fact_cols = "order_sk_id, order_nk, customer_sk_id, product_sk_id, order_date, status, amount_usd, channel, created_at, updated_at"
+    return with_ctes(
+        {
+            **STAR_CTES,
+            "ch": STAGED_CHANGES_SQL,
+            "pick": "SELECT * FROM ch QUALIFY change_id = max(change_id) OVER (PARTITION BY batch_id, order_nk_id)",
+            "net": "SELECT batch_id, order_nk_id AS order_id, customer_nk_id AS customer_id, product_nk_id AS product_id, "
+            "order_status AS status, acquisition_channel AS channel, created_at, updated_at, "
+            "CAST(CAST(amount_cents - discount_cents AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS amount_usd FROM pick",
+            "rws": "SELECT md5(o.order_id) AS order_sk_id, o.order_id AS order_nk, c.customer_sk_id, p.product_sk_id, "
+            "(DATE '1970-01-01' + CAST(floor(epoch_us(o.created_at) / 86400000000.0) AS INTEGER)) AS order_date, "
+            "o.status, o.amount_usd, o.channel, o.created_at, o.updated_at, o.batch_id FROM net o "
+            "LEFT JOIN dim_customers c ON o.customer_id = c.customer_nk LEFT JOIN dim_products p ON o.product_id = p.product_nk",
+            "bm": f"SELECT batch_id, max({cursor}) AS m FROM rws GROUP BY batch_id",
+            "m0": f"SELECT max({cursor}) AS m0 FROM fct_orders",
+            "marks": "SELECT batch_id, CASE WHEN m0 IS NULL THEN max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED "
+            "PRECEDING AND 1 PRECEDING) ELSE greatest(m0, coalesce(max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED "
+            "PRECEDING AND 1 PRECEDING), m0)) END AS mark FROM bm, m0",
+            "loaded": f"SELECT r.* FROM rws r JOIN marks k USING (batch_id) WHERE k.mark IS NULL OR {cursor.replace('updated_at', 'r.updated_at').replace('created_at', 'r.created_at')} > k.mark",
+            "last": "SELECT * FROM loaded QUALIFY batch_id = max(batch_id) OVER (PARTITION BY order_sk_id)",
+        },
+        f"SELECT {fact_cols} FROM fct_orders WHERE order_sk_id NOT IN (SELECT order_sk_id FROM last) "
+        f"UNION ALL SELECT {fact_cols} FROM last",
+    )
+
+
+LOAD_FCT_ORDERS_INCREMENTAL_SQL = _incremental_sql("created_at")
+LOAD_FCT_ORDERS_BY_UPDATE_CURSOR_SQL = _incremental_sql("coalesce(updated_at, created_at)")

@@ -60,15 +60,19 @@ def rows_match(spark_rows, duck_rows) -> tuple[bool, str]:
     ca, cb = Counter(map(_rounded, a)), Counter(map(_rounded, b))
     if ca == cb:
         return True, ""
-    only_a = list((ca - cb).elements())[:5]
-    only_b = list((cb - ca).elements())[:5]
-    # fall back to tolerant pairwise matching of the differing rows
-    rest_b = list((cb - ca).elements())
-    for ra in (ca - cb).elements():
-        hit = next((i for i, rb in enumerate(rest_b) if all(_close(x, y) for x, y in zip(ra, rb))), None)
+    # tolerant pairwise matching of the rows whose rounded forms differ
+    rest_a = [r for r in a if (ca - cb)[_rounded(r)] > 0]
+    rest_b = [r for r in b if (cb - ca)[_rounded(r)] > 0]
+    if len(rest_a) > 2000:
+        return False, f"{len(rest_a)} rows differ; spark-only rows {rest_a[:5]}; duckdb-only rows {rest_b[:5]}"
+    pending = list(rest_b)
+    for ra in rest_a:
+        hit = next((i for i, rb in enumerate(pending) if all(_close(x, y) for x, y in zip(ra, rb))), None)
         if hit is None:
-            return False, f"spark-only rows {only_a}; duckdb-only rows {only_b}"
-        rest_b.pop(hit)
+            return False, f"spark-only rows {rest_a[:5]}; duckdb-only rows {rest_b[:5]}"
+        pending.pop(hit)
+    if len(rest_a) != len(rest_b):
+        return False, f"spark-only rows {rest_a[:5]}; duckdb-only rows {rest_b[:5]}"
     return True, ""
 
 
