@@ -54,9 +54,13 @@ def staged_changes(raw_changes: DataFrame) -> DataFrame:
 
 
 def last_change_per_batch(staged: DataFrame) -> DataFrame:
-    """Within each batch keep, per order id, only the row(s) with the greatest change id."""
-    w = Window.partitionBy("batch_id", "order_nk_id")
-    return staged.withColumn("__top", F.max("change_id").over(w)).where(F.col("change_id") == F.col("__top")).drop("__top")
+    """Within each batch keep, per order id, the one row with the greatest change id.
+
+    A redelivered record repeats its change id with identical values, so it
+    counts once.
+    """
+    w = Window.partitionBy("batch_id", "order_nk_id").orderBy(F.col("change_id").desc())
+    return staged.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def change_fact_rows(models: ShopModels, staged: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ def _incremental_sql(cursor: str) -> str:
         {
             **STAR_CTES,
             "ch": STAGED_CHANGES_SQL,
-            "pick": "SELECT * FROM ch QUALIFY change_id = max(change_id) OVER (PARTITION BY batch_id, order_nk_id)",
+            "pick": "SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY batch_id, order_nk_id ORDER BY change_id DESC) = 1",
             "net": "SELECT batch_id, order_nk_id AS order_id, customer_nk_id AS customer_id, product_nk_id AS product_id, "
             "order_status AS status, acquisition_channel AS channel, created_at, updated_at, "
             "CAST(CAST(amount_cents - discount_cents AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) AS amount_usd FROM pick",
