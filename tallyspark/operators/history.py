@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import surrogate_key
+from tallyspark.functions.time import month_start, utc_date
 from tallyspark.operators.marts import MART_DAILY_REVENUE_BODY, MARTS_CTES, _sk
 from tallyspark.operators.staging import STAGING_CTES, STG_ORDER_COLUMNS, with_ctes
 
@@ -85,6 +86,28 @@ def status_history(stg_snapshot: DataFrame, stg_changes: DataFrame) -> DataFrame
     return h.select("order_nk_id", "order_status", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """Monthly counts of status transitions between consecutive versions of each order.
+
+    Versions of one order at the same instant are reduced to their greatest
+    status (NULL lowest); the previous status comes from a window over each
+    order's versions, so no group larger than one order's history forms.
+    """
+    at = history.groupBy("order_nk_id", "valid_from").agg(F.max("order_status").alias("order_status"))
+    w = Window.partitionBy("order_nk_id").orderBy("valid_from")
+    t = at.select(
+        "order_nk_id",
+        F.lag("order_status").over(w).alias("from_status"),
+        F.col("order_status").alias("to_status"),
+        F.lag("valid_from").over(w).alias("prev_at"),
+        "valid_from",
+    ).where(F.col("prev_at").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    g = t.groupBy(month_start(utc_date("valid_from")).alias("month"), "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+    return g.select("month", "from_status", "to_status", F.col("transitions").cast("bigint").alias("transitions"))
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables registered under their names)
 # ---------------------------------------------------------------------------

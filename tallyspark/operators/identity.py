@@ -53,3 +53,27 @@ def resolve_identities(stg_customers: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         "customer_nk_id", F.col("label").alias("identity_id"), F.col("identity_size").cast("bigint").alias("identity_size")
     )
+
+
+def revenue_by_identity(identities: DataFrame, orders_prep: DataFrame) -> DataFrame:
+    """Lifetime orders and revenue per resolved identity (marts rules: distinct non-cancelled orders).
+
+    Orders are joined to the id-to-identity map and aggregated per identity;
+    an order counts once per identity even when its rows repeat.
+    """
+    o = orders_prep.select("customer_nk_id", "order_nk_id", "order_status", "revenue_usd", "created_at")
+    j = o.join(identities.select("customer_nk_id", "identity_id", "identity_size"), "customer_nk_id")
+    kept = F.col("order_status").isNotNull() & (F.col("order_status") != "cancelled")
+    g = j.groupBy("identity_id").agg(
+        F.max("identity_size").alias("identity_size"),
+        F.count_distinct(F.when(kept, F.col("order_nk_id"))).alias("total_orders"),
+        F.sum("revenue_usd").alias("total_spend_usd"),
+        F.max("created_at").alias("last_order_at"),
+    )
+    return g.select(
+        "identity_id",
+        F.col("identity_size").cast("bigint").alias("identity_size"),
+        F.col("total_orders").cast("bigint").alias("total_orders"),
+        F.coalesce(F.col("total_spend_usd"), F.lit(0)).cast("decimal(28,2)").alias("total_spend_usd"),
+        "last_order_at",
+    )

@@ -29,6 +29,7 @@ from tallyspark.sinks.incremental import (
     high_water_mark,
     latest_batch_rows,
     log_batches,
+    logged_mark,
     merge_table,
     pending_batches,
 )
@@ -88,15 +89,21 @@ def load_fact_incrementally(
     pending = pending_batches(spark, path, available)
     step = batches_per_merge or max(len(pending), 1)
     staged = last_change_per_batch(staged_changes(raw_changes))
+    mark = logged_mark(spark, path) if pending else None
+    if pending and mark is None:
+        mark = high_water_mark(spark.read.parquet(path), cursor_expr(cursor))
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
-        target = spark.read.parquet(path)
-        mark = high_water_mark(target, cursor_expr(cursor))
         rows = change_fact_rows(models, staged.where(F.col("batch_id").isin(group)))
         annotated = apply_batches(rows, mark, cursor_expr(cursor), n_batches=len(group))
         loaded = latest_batch_rows(annotated.where(F.col("loads")), "order_sk_id")
-        merge_table(spark, loaded.select(*FCT_COLUMNS), path, "order_sk_id", "order_date", ("customer_sk_id",))
-        log_batches(spark, path, group, mark)
+        stats = merge_table(
+            spark, loaded.select(*FCT_COLUMNS), path, "order_sk_id", "order_date", ("customer_sk_id",), cursor_expr(cursor)
+        )
+        after = stats.get("max_cursor")
+        mark_after = mark if after is None else (after if mark is None else max(mark, after))
+        log_batches(spark, path, group, mark, mark_after)
+        mark = mark_after
     return spark.read.parquet(path).select(*FCT_COLUMNS)
 
 

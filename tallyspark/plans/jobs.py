@@ -527,3 +527,20 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, daily revenue forecast for July 2025 from the mart's history through June."""
     mart = shop_models(spark, data_dir).mart_daily_revenue
     return models_.forecast_daily_revenue(mart, datetime(2025, 6, 30, tzinfo=timezone.utc))
+
+
+# ---------------------------------------------------------------------------
+# Further analyses
+# ---------------------------------------------------------------------------
+
+
+def revenue_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime orders and revenue per resolved customer identity (ids linked by shared e-mail)."""
+    m = shop_models(spark, data_dir)
+    return identity.revenue_by_identity(identity.resolve_identities(m.stg_customers), m.int_orders_prep)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly status transition counts over the snapshot and change feed history."""
+    m = shop_models(spark, data_dir)
+    return history.status_transitions(history.status_history(m.stg_orders, incremental.staged_changes(m.raw_order_changes)))

@@ -130,28 +130,35 @@ def merge_table(
     key: str,
     partition_by: str,
     cluster_by=(),
+    cursor: Column | str | None = None,
 ) -> dict:
     """Upsert ``batch`` into the partitioned Parquet table at ``path`` by ``key``.
 
     Every target row whose key occurs in the batch is replaced by the batch's
-    rows of that key; other rows stay; nothing else is deleted. Returns the
-    touched and dropped partitions. Single writer; not atomic across
-    partitions, but the staged copy is complete before the swap starts.
+    rows of that key; other rows stay; nothing else is deleted. The batch is
+    computed once and staged, so its plan is not re-run for each use.
+    Returns the touched and dropped partitions and, when ``cursor`` is
+    given, the batch's largest cursor (epoch microseconds). Single writer;
+    not atomic across partitions, but the staged copy is complete before the
+    swap starts.
     """
     target = spark.read.parquet(path)
     columns = target.columns
-    batch = batch.select(*columns)
-    batch_keys = batch.select(key).distinct()
-    hit_parts = target.join(batch_keys, key, "left_semi").select(partition_by)
-    touched = sorted(r[0] for r in batch.select(partition_by).union(hit_parts).distinct().collect())
-    if not touched:
-        return {"touched": [], "dropped": []}
-    kept = target.where(F.col(partition_by).isin(touched)).join(batch_keys, key, "left_anti")
-    new_content = kept.unionByName(batch)
     stage = run_directory(spark, "merge-stage")
-    new_content.write.mode("overwrite").parquet(stage)
     try:
-        staged = spark.read.parquet(stage)
+        batch.select(*columns).write.mode("overwrite").parquet(f"{stage}/batch")
+        staged_batch = spark.read.parquet(f"{stage}/batch").select(*columns)
+        stats: dict = {"touched": [], "dropped": [], "max_cursor": None}
+        if cursor is not None:
+            stats["max_cursor"] = staged_batch.agg(F.max(F.unix_micros(_col(cursor)))).first()[0]
+        batch_keys = staged_batch.select(key).distinct()
+        hit_parts = target.join(batch_keys, key, "left_semi").select(partition_by)
+        touched = sorted(r[0] for r in staged_batch.select(partition_by).union(hit_parts).distinct().collect())
+        if not touched:
+            return stats
+        kept = target.where(F.col(partition_by).isin(touched)).join(batch_keys, key, "left_anti")
+        kept.unionByName(staged_batch).write.mode("overwrite").parquet(f"{stage}/content")
+        staged = spark.read.parquet(f"{stage}/content")
         present = {r[0] for r in staged.select(partition_by).distinct().collect()}
         emptied = [v for v in touched if v not in present]
         if present:
@@ -165,9 +172,10 @@ def merge_table(
         if emptied:
             data_schema = target.drop(partition_by).schema
             _drop_partitions(spark, path, partition_by, data_schema, emptied)
+        stats.update(touched=touched, dropped=emptied)
+        return stats
     finally:
         remove_own_path(spark, stage)
-    return {"touched": touched, "dropped": emptied}
 
 
 def applied_batches(spark: SparkSession, path: str) -> set[int]:
@@ -184,10 +192,25 @@ def pending_batches(spark: SparkSession, path: str, available: list[int]) -> lis
     return sorted(b for b in set(available) if b not in done)
 
 
-def log_batches(spark: SparkSession, path: str, batch_ids: list[int], mark_micros: int | None) -> None:
-    """Record batches as applied (after their swap finished)."""
-    rows = [(int(b), mark_micros) for b in batch_ids]
-    df = spark.createDataFrame(rows, "batch_id bigint, mark_micros bigint").withColumn(
+def log_batches(spark: SparkSession, path: str, batch_ids: list[int], mark_micros: int | None, mark_after: int | None = None) -> None:
+    """Record batches as applied (after their swap finished), with the marks before and after them."""
+    rows = [(int(b), mark_micros, mark_after) for b in batch_ids]
+    df = spark.createDataFrame(rows, "batch_id bigint, mark_micros bigint, mark_after_micros bigint").withColumn(
         "applied_at", F.current_timestamp()
     )
     df.coalesce(1).write.mode("append").parquet(f"{path}/{LOG_DIR}")
+
+
+def logged_mark(spark: SparkSession, path: str) -> int | None:
+    """The high-water mark after the last logged merge, or None when no merge is logged.
+
+    Reading the mark from the (tiny) log avoids scanning the table's cursor
+    column on every run; the first incremental run scans once.
+    """
+    log = f"{path}/{LOG_DIR}"
+    if not path_exists(spark, log):
+        return None
+    df = spark.read.parquet(log)
+    if "mark_after_micros" not in df.columns:
+        return None
+    return df.agg(F.max("mark_after_micros")).first()[0]
