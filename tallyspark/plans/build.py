@@ -38,10 +38,10 @@ LAYERS = {
 
 # Physical layout of the stored models: (partition column, cluster keys, balance).
 # The mart is an aggregate (small days); the fact is large, so its days are
-# range-balanced across tasks.
+# rebalanced across tasks by adaptive execution.
 LAYOUT = {
     "mart_daily_revenue": ("date_day", ("channel", "country"), "hash"),
-    "fct_orders": ("order_date", ("customer_sk_id",), "range"),
+    "fct_orders": ("order_date", ("customer_sk_id",), "rebalance"),
 }
 
 

@@ -84,7 +84,7 @@ def load_fact_incrementally(
     stopped part way resumes at the first batch not yet applied.
     """
     if not path_exists(spark, path):
-        write_table(models.fct_orders, path, partition_by="order_date", cluster_by=("customer_sk_id",), balance="range")
+        write_table(models.fct_orders, path, partition_by="order_date", cluster_by=("customer_sk_id",), balance="rebalance")
     available = [r[0] for r in raw_changes.select("batch_id").distinct().collect()]
     pending = pending_batches(spark, path, available)
     step = batches_per_merge or max(len(pending), 1)

@@ -544,3 +544,39 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly status transition counts over the snapshot and change feed history."""
     m = shop_models(spark, data_dir)
     return history.status_transitions(history.status_history(m.stg_orders, incremental.staged_changes(m.raw_order_changes)))
+
+
+# ---------------------------------------------------------------------------
+# Sink and report operators on their own
+# ---------------------------------------------------------------------------
+
+
+def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the enriched orders as a named view (nothing stored) and query it by name."""
+    from tallyspark.sinks.tables import publish_view
+
+    publish_view(shop_models(spark, data_dir).int_orders_enriched, "int_orders_enriched")
+    return spark.table("int_orders_enriched")
+
+
+def partitioned_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order fact partitioned by order month and clustered by customer key; read it back."""
+    from tallyspark.sinks.tables import write_table
+
+    path = f"{run_directory(spark, 'monthly-fact')}/core/fct_orders_by_month"
+    write_table(
+        shop_models(spark, data_dir).fct_orders,
+        path,
+        partition_by="order_date",
+        granularity="month",
+        cluster_by=("customer_sk_id",),
+        balance="rebalance",
+    )
+    return spark.read.parquet(path)
+
+
+def metric_usd_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly revenue explore rendered for export: labels applied, dollar measures as text."""
+    v = views.daily_revenue_explore(shop_models(spark, data_dir).mart_daily_revenue)
+    q = metrics.query(v, ["date_day_week", "channel"], _MART_MEASURES, order_by=["date_day_week", "channel"])
+    return metrics.format_report(q, v)

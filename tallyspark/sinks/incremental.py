@@ -162,7 +162,7 @@ def merge_table(
         present = {r[0] for r in staged.select(partition_by).distinct().collect()}
         emptied = [v for v in touched if v not in present]
         if present:
-            arranged, _ = layout(staged, partition_by, cluster_by=cluster_by, balance="range")
+            arranged, _ = layout(staged, partition_by, cluster_by=cluster_by, balance="rebalance")
             (
                 arranged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -36,9 +36,10 @@ def layout(
     ``balance='hash'`` (for aggregated tables whose partitions are small)
     sends each partition value to one of a fixed number of tasks, so every
     partition folder gets one file and all tasks write in parallel.
-    ``balance='range'`` (for large tables) range-partitions by the partition
-    column and the cluster keys, so tasks carry equal data and a heavy day
-    spans several tasks instead of one. Rows are then sorted by the
+    ``balance='rebalance'`` (for large tables) hash-partitions by the
+    partition column and lets adaptive execution split partitions above the
+    advisory size and merge small ones, so a heavy day spans several tasks
+    and no sampling pass re-runs the input. Rows are then sorted by the
     partition column and the cluster keys within each task, so every file is
     clustered. Granularity ``month`` or ``year`` partitions by the first day
     of the period in an added ``<column>_<granularity>`` column.
@@ -51,11 +52,12 @@ def layout(
     if granularity != "day":
         part_col = f"{partition_by}_{granularity}"
         df = df.withColumn(part_col, F.trunc(F.col(partition_by), granularity))
-    n = _width(df)
-    if balance == "range":
-        df = df.repartitionByRange(n, part_col, *cluster_by)
+    if balance == "rebalance":
+        df = df.hint("rebalance", part_col)
+    elif balance == "hash":
+        df = df.repartition(_width(df), part_col)
     else:
-        df = df.repartition(n, part_col)
+        raise ValueError(f"unknown balance {balance!r}")
     return df.sortWithinPartitions(part_col, *cluster_by), part_col
 
 

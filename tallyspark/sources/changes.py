@@ -35,7 +35,7 @@ def ingest_change_batches(
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
         batch = changes.where(F.col("batch_id").isin(group)).dropDuplicates(["change_id"])
-        arranged, _ = layout(batch, "batch_id", cluster_by=("change_id",), balance="range")
+        arranged, _ = layout(batch, "batch_id", cluster_by=("change_id",), balance="rebalance")
         (
             arranged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
