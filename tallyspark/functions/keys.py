@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text hashed in place of a NULL key value (the conventional dbt_utils sentinel).
+# Text hashed in place of a NULL key value, so NULL keys still get a stable key.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 

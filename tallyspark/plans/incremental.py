@@ -31,6 +31,7 @@ from tallyspark.sinks.incremental import (
     log_batches,
     logged_mark,
     merge_table,
+    new_rows,
     pending_batches,
 )
 from tallyspark.sinks.tables import write_table
@@ -130,12 +131,8 @@ def skipped_change_rows(stg_orders: DataFrame, raw_changes: DataFrame) -> DataFr
 
 
 def rows_new_since_mark(stg_orders: DataFrame, raw_changes: DataFrame) -> DataFrame:
-    """Staged change rows strictly newer than the snapshot's largest ``created_at``."""
-    mark = high_water_mark(stg_orders, "created_at")
-    staged = staged_changes(raw_changes)
-    if mark is None:
-        return staged
-    return staged.where(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
+    """Staged change rows strictly newer than the snapshot's largest ``created_at`` (all when it is empty)."""
+    return new_rows(staged_changes(raw_changes), stg_orders, cursor="created_at")
 
 
 # ---------------------------------------------------------------------------
