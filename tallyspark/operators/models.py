@@ -34,6 +34,12 @@ from tallyspark.functions.time import days_between, timestamp_literal, utc_date,
 from tallyspark.operators.marts import not_cancelled
 
 FINAL_STATUSES = ("delivered", "returned", "cancelled")
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_hour(ts):
+    """Hour of day in UTC (0-23), independent of the session time zone."""
+    return F.floor(F.pmod(F.unix_micros(ts), F.lit(24 * _MICROS_PER_HOUR)) / F.lit(_MICROS_PER_HOUR)).cast("int")
 
 
 def _customers_once(stg_customers: DataFrame) -> DataFrame:
@@ -94,11 +100,11 @@ def _order_features(orders: DataFrame, customers: DataFrame, products: DataFrame
         (F.col("discount_cents") > 0).cast("double").alias("has_discount"),
         F.coalesce(amount / F.when(F.col("unit_price_cents") > 0, F.col("unit_price_cents").cast("double")), F.lit(1.0)).alias("price_ratio"),
         F.coalesce(F.col("product_active").cast("double"), F.lit(1.0)).alias("product_active_f"),
-        F.coalesce(F.datediff(F.col("created_at"), F.col("signed_up_at")).cast("double"), F.lit(0.0)).alias("tenure_days"),
+        F.coalesce(days_between(utc_date("created_at"), utc_date("signed_up_at")).cast("double"), F.lit(0.0)).alias("tenure_days"),
         rate.cast("double").alias("customer_cancel_rate"),
         F.log1p(F.greatest(n, F.lit(0)).cast("double")).alias("log_customer_orders"),
-        F.hour("created_at").cast("double").alias("hour"),
-        F.dayofweek("created_at").cast("double").alias("weekday"),
+        utc_hour(F.col("created_at")).cast("double").alias("hour"),
+        F.dayofweek(utc_date("created_at")).cast("double").alias("weekday"),
     ).drop("product_active").withColumnRenamed("product_active_f", "product_active")
 
 
