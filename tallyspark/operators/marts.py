@@ -286,3 +286,13 @@ INT_ORDERS_ENRICHED_SQL = with_ctes(MARTS_CTES, "SELECT * FROM int_orders_enrich
 MART_DAILY_REVENUE_SQL = with_ctes(MARTS_CTES, MART_DAILY_REVENUE_BODY)
 MART_CUSTOMER_LIFETIME_VALUE_SQL = with_ctes(MARTS_CTES, MART_CUSTOMER_LIFETIME_VALUE_BODY)
 SURROGATE_KEY_MAP_SQL = f"SELECT customer_id, {_sk('customer_id')} AS customer_sk_id FROM (SELECT DISTINCT customer_id FROM shop_orders)"
+
+_RULES = ("total_revenue_usd >= 0", "order_count > 0", "avg_order_value_usd is not null or order_count = 0")
+DAILY_REVENUE_RULE_VIOLATIONS_SQL = with_ctes(
+    {**MARTS_CTES, "mart": MART_DAILY_REVENUE_BODY},
+    "\nUNION ALL\n".join(f"SELECT '{r}' AS rule, * FROM mart WHERE NOT ({r})" for r in _RULES),
+)
+DAILY_REVENUE_MARCH_2024_SQL = with_ctes(
+    {**MARTS_CTES, "mart": MART_DAILY_REVENUE_BODY},
+    "SELECT * FROM mart WHERE date_day BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'",
+)

@@ -297,3 +297,32 @@ ORDERS_UNKNOWN_CUSTOMER_SQL = _staged(
     "SELECT o.* FROM stg_orders o WHERE o.customer_nk_id IS NOT NULL "
     "AND NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_nk_id = o.customer_nk_id)"
 )
+
+
+def _check_sql(c: Check) -> str:
+    """One report row of a check as SQL over CTEs named after the models."""
+    lit = c.target.replace("'", "''")
+    head = f"SELECT '{c.model}' AS model, '{c.check}' AS \"check\", '{lit}' AS target, "
+    if c.check == NOT_NULL:
+        n = f"(SELECT count(*) FROM {c.model} WHERE {c.target} IS NULL)"
+    elif c.check == UNIQUE:
+        n = (f"(SELECT count(*) FROM (SELECT {c.target} FROM {c.model} WHERE {c.target} IS NOT NULL "
+             f"GROUP BY 1 HAVING count(*) > 1))")
+    elif c.check == ACCEPTED_VALUES:
+        vals = ", ".join(f"'{v}'" for v in c.values)
+        n = (f"(SELECT count(DISTINCT {c.target}) FROM {c.model} WHERE {c.target} IS NOT NULL "
+             f"AND {c.target} NOT IN ({vals}))")
+    elif c.check == RELATIONSHIPS:
+        n = (f"(SELECT count(*) FROM {c.model} x WHERE x.{c.target} IS NOT NULL AND NOT EXISTS "
+             f"(SELECT 1 FROM {c.parent} y WHERE y.{c.parent_field} = x.{c.target}))")
+    else:
+        n = f"(SELECT count(*) FROM {c.model} WHERE NOT ({c.target}))"
+    return head + f"CAST({n} AS BIGINT) AS failures, {n} = 0 AS passed"
+
+
+def checks_sql(checks: list[Check]) -> str:
+    """A UNION ALL of one SELECT per check (the models must be available as CTEs)."""
+    return "\nUNION ALL\n".join(_check_sql(c) for c in checks)
+
+
+ROLE_BASED_CHECKS_SQL = _staged(checks_sql(STAGING_ROLES.checks()))

@@ -78,8 +78,9 @@ def stg_products(raw_products: DataFrame) -> DataFrame:
 # Staging by naming convention
 # ---------------------------------------------------------------------------
 
-# Tokens that mark a money or quantity column, whose values become decimals.
-NUMERIC_TOKENS = ("amount", "price", "revenue", "count", "qty")
+# Tokens that mark a money or quantity column, whose values become decimals
+# (a ``cents`` token marks money too, so every ``*_cents`` column is numeric).
+NUMERIC_TOKENS = ("amount", "price", "revenue", "count", "qty", "cents")
 NUMERIC_TYPE = "decimal(38,9)"
 
 
@@ -173,3 +174,15 @@ STAGING_CTES = {
     "stg_customers": STG_CUSTOMERS_SQL,
     "stg_products": STG_PRODUCTS_SQL,
 }
+
+SOURCE_SCAN_ORDERS_SQL = (
+    "SELECT order_id, customer_id, product_id, status, amount_cents, discount_cents, channel, created_at, updated_at "
+    "FROM shop_orders"
+)
+
+CONFORM_ORDER_CHANGES_SQL = """
+SELECT CAST(change_id AS VARCHAR) AS change_id, CAST(batch_id AS VARCHAR) AS batch_id, extracted_at, order_id,
+       customer_id, product_id, status, CAST(amount_cents AS DECIMAL(38,9)) AS amount_cents,
+       CAST(discount_cents AS DECIMAL(38,9)) AS discount_cents, channel, created_at, updated_at
+FROM order_changes WHERE change_id IS NOT NULL
+"""

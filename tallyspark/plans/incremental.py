@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import staging, star
-from tallyspark.operators.history import STAGED_CHANGES_SQL
+from tallyspark.operators.history import _VERSION_CTES, STAGED_CHANGES_SQL
 from tallyspark.operators.staging import STAGING_CTES, with_ctes
 from tallyspark.operators.star import STAR_CTES
 from tallyspark.operators.star import FCT_COLUMNS
@@ -158,12 +158,13 @@ LATE_ORDER_ROWS_REPORT_SQL = with_ctes(
 )
 
 
-def _incremental_sql(cursor: str) -> str:
-    fact_cols = "order_sk_id, order_nk, customer_sk_id, product_sk_id, order_date, status, amount_usd, channel, created_at, updated_at"
-    return with_ctes(
-        {
+_FACT_COLS = "order_sk_id, order_nk, customer_sk_id, product_sk_id, order_date, status, amount_usd, channel, created_at, updated_at"
+
+
+def _incremental_ctes(cursor: str) -> dict:
+    return {
             **STAR_CTES,
-            "ch": STAGED_CHANGES_SQL,
+        "ch": STAGED_CHANGES_SQL,
             "pick": "SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY batch_id, order_nk_id ORDER BY change_id DESC) = 1",
             "net": "SELECT batch_id, order_nk_id AS order_id, customer_nk_id AS customer_id, product_nk_id AS product_id, "
             "order_status AS status, acquisition_channel AS channel, created_at, updated_at, "
@@ -179,11 +180,30 @@ def _incremental_sql(cursor: str) -> str:
             "PRECEDING AND 1 PRECEDING), m0)) END AS mark FROM bm, m0",
             "loaded": f"SELECT r.* FROM rws r JOIN marks k USING (batch_id) WHERE k.mark IS NULL OR {cursor.replace('updated_at', 'r.updated_at').replace('created_at', 'r.created_at')} > k.mark",
             "last": "SELECT * FROM loaded QUALIFY batch_id = max(batch_id) OVER (PARTITION BY order_sk_id)",
-        },
-        f"SELECT {fact_cols} FROM fct_orders WHERE order_sk_id NOT IN (SELECT order_sk_id FROM last) "
-        f"UNION ALL SELECT {fact_cols} FROM last",
-    )
+            "fct_loaded": f"SELECT {_FACT_COLS} FROM fct_orders WHERE order_sk_id NOT IN (SELECT order_sk_id FROM last) "
+            f"UNION ALL SELECT {_FACT_COLS} FROM last",
+    }
+
+
+def _incremental_sql(cursor: str) -> str:
+    return with_ctes(_incremental_ctes(cursor), "SELECT * FROM fct_loaded")
 
 
 LOAD_FCT_ORDERS_INCREMENTAL_SQL = _incremental_sql("created_at")
 LOAD_FCT_ORDERS_BY_UPDATE_CURSOR_SQL = _incremental_sql("coalesce(updated_at, created_at)")
+
+
+INCREMENTAL_VS_CURRENT_STATE_SQL = with_ctes(
+    {
+        **_incremental_ctes("created_at"),
+        **{k: _VERSION_CTES[k] for k in ("stg_changes", "candidates", "current_state")},
+        "fi": "SELECT order_nk AS order_id, status FROM fct_loaded WHERE order_nk IS NOT NULL",
+        "si": "SELECT order_nk_id AS order_id, order_status AS current_status FROM current_state",
+        "per": "SELECT fi.order_id, CASE WHEN bool_or(fi.status IS NULL) THEN NULL ELSE min(fi.status) END AS fact_status, "
+        "bool_or(fi.status IS DISTINCT FROM si.current_status) AS differs, bool_or(si.order_id IS NOT NULL) AS in_current, "
+        "max(si.current_status) AS current_status FROM fi LEFT JOIN si ON fi.order_id = si.order_id GROUP BY fi.order_id",
+    },
+    "SELECT order_id, fact_status, current_status, true AS in_fact, in_current FROM per WHERE differs OR NOT in_current "
+    "UNION ALL SELECT order_id, CAST(NULL AS VARCHAR), current_status, false, true FROM si "
+    "WHERE order_id NOT IN (SELECT order_id FROM fi)",
+)

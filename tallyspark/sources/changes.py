@@ -44,3 +44,7 @@ def ingest_change_batches(
         )
         log_batches(spark, path, group, None)
     return spark.read.parquet(path).select(*CHANGE_COLUMNS)
+
+
+# Reference SQL (DuckDB): one row per change record; redelivered copies are identical rows.
+INGESTED_CHANGES_SQL = "SELECT DISTINCT * FROM order_changes"

@@ -6,6 +6,7 @@ import pytest
 
 from tallyspark.operators import analysis, history, marts, quality, staging, star, views
 from tallyspark.plans import incremental, jobs
+from tallyspark.sources import changes
 from tests.oracle import assert_matches
 
 CASES = {
@@ -67,7 +68,20 @@ CASES = {
     "stream_daily_revenue": (jobs.stream_daily_revenue, history.CURRENT_STATE_DAILY_REVENUE_SQL),
 }
 
-SLOW = {"stream_daily_revenue", "load_fct_orders_by_update_cursor"}
+CASES.update(
+    {
+        "source_scan_orders": (jobs.source_scan_orders, staging.SOURCE_SCAN_ORDERS_SQL),
+        "conform_by_convention": (jobs.conform_order_changes, staging.CONFORM_ORDER_CHANGES_SQL),
+        "check_daily_revenue_rules": (jobs.check_daily_revenue_rules, marts.DAILY_REVENUE_RULE_VIOLATIONS_SQL),
+        "backfill_daily_revenue_range": (jobs.backfill_daily_revenue_range, marts.DAILY_REVENUE_MARCH_2024_SQL),
+        "ingest_order_change_batches": (jobs.ingest_order_change_batches, changes.INGESTED_CHANGES_SQL),
+        "materialize_view": (jobs.materialize_view, marts.INT_ORDERS_ENRICHED_SQL),
+        "role_based_checks": (jobs.role_based_checks, quality.ROLE_BASED_CHECKS_SQL),
+        "incremental_vs_current_state": (jobs.incremental_vs_current_state, incremental.INCREMENTAL_VS_CURRENT_STATE_SQL),
+    }
+)
+
+SLOW = {"stream_daily_revenue", "load_fct_orders_by_update_cursor", "incremental_vs_current_state"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
