@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.time import timestamp_literal
 from tallyspark.operators import marts, star
+from tallyspark.operators.analysis import _BOTH
+from tallyspark.operators.quality import checks_sql
+from tallyspark.operators.staging import with_ctes
 from tallyspark.operators.quality import DECLARED_CHECKS, checks_for, run_checks
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks.incremental import _drop_partitions
@@ -187,3 +190,20 @@ def backfill_daily_revenue(
     replaced = table.where((F.col("date_day") >= F.lit(first_day)) & (F.col("date_day") <= F.lit(last_day)))
     rows = report_checks(run_checks({"mart_daily_revenue": replaced}, checks_for("mart_daily_revenue")), "backfill")
     return replaced, rows
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered under their names)
+# ---------------------------------------------------------------------------
+
+QUALITY_SUITE_SQL = with_ctes(_BOTH, checks_sql(DECLARED_CHECKS))
+
+PROJECT_SUMMARY_SQL = with_ctes(
+    {
+        **_BOTH,
+        "checks": checks_sql(DECLARED_CHECKS),
+        "counts": "\nUNION ALL\n".join(f"SELECT '{m}' AS model, count(*) AS row_count FROM {m}" for m in ShopModels.ALL),
+    },
+    "SELECT c.model, CAST(c.row_count AS BIGINT) AS row_count, CAST(coalesce(sum(k.failures), 0) AS BIGINT) AS check_failures "
+    "FROM counts c LEFT JOIN checks k ON c.model = k.model GROUP BY c.model, c.row_count",
+)
