@@ -6,7 +6,6 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyspark.operators import metrics, views
 from tallyspark.operators.quality import DECLARED_CHECKS, run_checks

@@ -93,3 +93,13 @@ def test_seed_loader_fails_on_malformed_record(spark, tmp_path):
     rows = load_seed(spark, str(p), SEED_PRODUCTS).collect()
     assert rows[0]["name"] == 'A, "B" ' and rows[0]["is_active"] is True
     assert rows[1]["name"] is None and rows[1]["unit_price_cents"] is None and rows[1]["is_active"] is None
+
+
+def test_recommended_settings_scale_with_input():
+    from tallyspark.plans.settings import GIB, recommended_settings
+
+    small = recommended_settings(10 * GIB, executors=2)
+    huge = recommended_settings(100 * 1024 * GIB)
+    assert int(huge["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
+    per_partition = 100 * 1024 * GIB * 0.5 / int(huge["spark.sql.shuffle.partitions"])
+    assert per_partition <= int(huge["spark.sql.adaptive.advisoryPartitionSizeInBytes"])
