@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import surrogate_key
+from tallyspark.operators.joins import salted_left_join
 from tallyspark.functions.money import USD, cents_to_usd, safe_ratio
 from tallyspark.functions.time import days_between, timestamp_literal, utc_date, utc_datetime
 from tallyspark.operators.staging import STAGING_CTES, utc_date_sql, with_ctes
@@ -102,11 +103,19 @@ def int_customers_prep(stg_customers: DataFrame, stg_orders: DataFrame, as_of: d
     )
 
 
-def int_orders_enriched(orders_prep: DataFrame, customers_prep: DataFrame, products_prep: DataFrame) -> DataFrame:
+def int_orders_enriched(
+    orders_prep: DataFrame,
+    customers_prep: DataFrame,
+    products_prep: DataFrame,
+    hot_customers: list | None = None,
+    hot_products: list | None = None,
+) -> DataFrame:
     """Each prepared order with customer country and plan and product category.
 
     Only the three attribute columns and the join keys are read from the two
-    dimension-like tables, so the scans are pruned to them.
+    dimension-like tables, so the scans are pruned to them. Surrogate keys
+    listed as hot are salted across join partitions
+    (:func:`tallyspark.operators.joins.salted_left_join`).
     """
     o = orders_prep.select(
         "order_sk_id",
@@ -120,7 +129,9 @@ def int_orders_enriched(orders_prep: DataFrame, customers_prep: DataFrame, produ
     )
     c = customers_prep.select("customer_sk_id", "country_code", "subscription_plan")
     p = products_prep.select("product_sk_id", "product_category")
-    return o.join(c, "customer_sk_id", "left").join(p, "product_sk_id", "left").select(
+    j = salted_left_join(o, c, "customer_sk_id", "customer_sk_id", hot_customers)
+    j = salted_left_join(j, p, "product_sk_id", "product_sk_id", hot_products)
+    return j.select(
         "order_sk_id",
         "customer_sk_id",
         "product_sk_id",

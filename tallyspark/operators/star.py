@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import surrogate_key
+from tallyspark.operators.joins import salted_left_join
 from tallyspark.functions.money import USD, cents_to_usd, safe_ratio
 from tallyspark.functions.time import days_between, timestamp_literal, utc_date, utc_datetime
 from tallyspark.operators.marts import _sk, not_cancelled
@@ -88,39 +89,50 @@ def dim_products(stg_products: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def fct_orders(orders_net: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, extra=()) -> DataFrame:
+def fct_orders(
+    orders_net: DataFrame,
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    extra=(),
+    hot_customers: list | None = None,
+    hot_products: list | None = None,
+) -> DataFrame:
     """Order fact: dimension keys looked up by natural key, one row per joined row.
 
     Only the natural and surrogate key columns of each dimension are read.
     NULL ids never match (plain equality), giving NULL keys. ``extra`` names
-    columns of ``orders_net`` carried through after the fact columns.
+    columns of ``orders_net`` carried through after the fact columns. Natural
+    keys listed as hot are salted across join partitions.
     """
-    o = orders_net
-    c = dim_customers.select(F.col("customer_nk"), F.col("customer_sk_id"))
-    p = dim_products.select(F.col("product_nk"), F.col("product_sk_id"))
-    j = o.join(c, o.customer_id == c.customer_nk, "left").join(p, o.product_id == p.product_nk, "left")
+    c = dim_customers.select(F.col("customer_nk").alias("customer_id"), F.col("customer_sk_id"))
+    p = dim_products.select(F.col("product_nk").alias("product_id"), F.col("product_sk_id"))
+    j = salted_left_join(orders_net, c, "customer_id", "customer_id", hot_customers)
+    j = salted_left_join(j, p, "product_id", "product_id", hot_products)
     return j.select(
-        surrogate_key(o.order_id).alias("order_sk_id"),
-        o.order_id.alias("order_nk"),
-        c.customer_sk_id,
-        p.product_sk_id,
-        utc_date(o.created_at).alias("order_date"),
-        o.status,
-        o.amount_usd.cast(USD).alias("amount_usd"),
-        o.channel,
-        o.created_at,
-        o.updated_at,
-        *[o[c] for c in extra],
+        surrogate_key(F.col("order_id")).alias("order_sk_id"),
+        F.col("order_id").alias("order_nk"),
+        "customer_sk_id",
+        "product_sk_id",
+        utc_date(F.col("created_at")).alias("order_date"),
+        "status",
+        F.col("amount_usd").cast(USD).alias("amount_usd"),
+        "channel",
+        "created_at",
+        "updated_at",
+        *extra,
     )
 
 
-def agg_daily_revenue(fct: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Star daily revenue per day, channel and country over non-cancelled fact rows (row counts)."""
+def agg_daily_revenue(fct: DataFrame, dim_customers: DataFrame, hot_customers: list | None = None) -> DataFrame:
+    """Star daily revenue per day, channel and country over non-cancelled fact rows (row counts).
+
+    ``hot_customers`` lists surrogate keys to salt in the customer join.
+    """
     f = fct.select("customer_sk_id", "order_date", "status", "amount_usd", "channel").where(
         not_cancelled(F.col("status"))
     )
     c = dim_customers.select("customer_sk_id", "country")
-    g = f.join(c, "customer_sk_id", "left").groupBy(
+    g = salted_left_join(f, c, "customer_sk_id", "customer_sk_id", hot_customers).groupBy(
         F.col("order_date").alias("date_day"), "channel", "country"
     ).agg(F.sum("amount_usd").alias("total_revenue_usd"), F.count(F.lit(1)).alias("order_count"))
     return g.select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import timestamp_literal
-from tallyspark.operators import marts, star
+from tallyspark.operators import joins, marts, star
 from tallyspark.operators.analysis import _BOTH
 from tallyspark.operators.quality import checks_sql
 from tallyspark.operators.staging import with_ctes
@@ -117,7 +117,10 @@ def build_all(spark: SparkSession, models: ShopModels, wh: Warehouse) -> Project
         spark, models.mart_customer_lifetime_value, wh, "mart_customer_lifetime_value"
     )
     t["agg_daily_revenue"] = store(
-        spark, star.agg_daily_revenue(t["fct_orders"], t["dim_customers"]), wh, "agg_daily_revenue"
+        spark,
+        star.agg_daily_revenue(t["fct_orders"], t["dim_customers"], joins.md5_keys(models.hot_customer_ids)),
+        wh,
+        "agg_daily_revenue",
     )
     t["rpt_customer_lifetime_value"] = store(
         spark,

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.functions.time import utc_datetime
-from tallyspark.operators import marts, staging, star
+from tallyspark.operators import joins, marts, staging, star
 from tallyspark.sources.catalog import SourceConfig, read_source
 
 
@@ -41,10 +41,21 @@ class ShopModels:
     )
     ALL = STAGING + INTERMEDIATE + TABLES
 
-    def __init__(self, spark: SparkSession, sources: SourceConfig, as_of: datetime):
+    def __init__(self, spark: SparkSession, sources: SourceConfig, as_of: datetime, hot_share: float | None = 0.01):
         self.spark = spark
         self.sources = sources
         self.as_of = utc_datetime(as_of)
+        self.hot_share = hot_share  # None disables salting of hot join keys
+
+    # hot join keys -----------------------------------------------------
+    @cached_property
+    def hot_customer_ids(self) -> list:
+        """Customer ids holding at least ``hot_share`` of the staged orders (one pruned aggregation)."""
+        return [] if self.hot_share is None else joins.hot_keys(self.stg_orders, "customer_nk_id", self.hot_share)
+
+    @cached_property
+    def hot_product_ids(self) -> list:
+        return [] if self.hot_share is None else joins.hot_keys(self.stg_orders, "product_nk_id", self.hot_share)
 
     # raw sources -------------------------------------------------------
     @cached_property
@@ -91,7 +102,13 @@ class ShopModels:
 
     @cached_property
     def int_orders_enriched(self) -> DataFrame:
-        return marts.int_orders_enriched(self.int_orders_prep, self.int_customers_prep, self.int_products_prep)
+        return marts.int_orders_enriched(
+            self.int_orders_prep,
+            self.int_customers_prep,
+            self.int_products_prep,
+            hot_customers=joins.md5_keys(self.hot_customer_ids),
+            hot_products=joins.md5_keys(self.hot_product_ids),
+        )
 
     @cached_property
     def mart_daily_revenue(self) -> DataFrame:
@@ -116,11 +133,17 @@ class ShopModels:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return star.fct_orders(self.int_orders_net, self.dim_customers, self.dim_products)
+        return star.fct_orders(
+            self.int_orders_net,
+            self.dim_customers,
+            self.dim_products,
+            hot_customers=self.hot_customer_ids,
+            hot_products=self.hot_product_ids,
+        )
 
     @cached_property
     def agg_daily_revenue(self) -> DataFrame:
-        return star.agg_daily_revenue(self.fct_orders, self.dim_customers)
+        return star.agg_daily_revenue(self.fct_orders, self.dim_customers, joins.md5_keys(self.hot_customer_ids))
 
     @cached_property
     def rpt_customer_lifetime_value(self) -> DataFrame:
@@ -133,7 +156,7 @@ class ShopModels:
 
     def with_orders(self, stg_orders: DataFrame) -> "ShopModels":
         """The same graph with another staged-orders table (for example current order versions)."""
-        other = ShopModels(self.spark, self.sources, self.as_of)
+        other = ShopModels(self.spark, self.sources, self.as_of, self.hot_share)
         other.__dict__["stg_orders"] = stg_orders
         for name in ("raw_customers", "raw_products", "stg_customers", "stg_products"):
             if name in self.__dict__:
