@@ -55,3 +55,26 @@ def salted_left_join(
     r2 = r2.withColumnRenamed(SALT, "__rsalt")
     cond = (l2[left_key] == r2[right_key]) & (l2[SALT] == r2["__rsalt"])
     return l2.join(r2, cond, "left").drop(SALT, "__rsalt")
+
+
+def will_broadcast(df: DataFrame) -> bool:
+    """Whether Spark will broadcast ``df`` as a join side: its estimated size is under the threshold.
+
+    The estimate comes from the optimised plan's statistics (file sizes scaled
+    by the projection), so no job runs. A side that is broadcast is read whole
+    by every task and cannot be skewed, so salting it would only cost.
+    """
+    threshold = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    if threshold <= 0:
+        return False
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= threshold
+
+
+def _bytes(text: str) -> int:
+    """``10485760``, ``10485760b``, ``10MB`` or ``-1`` as a number of bytes."""
+    t = str(text).strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t or 0)

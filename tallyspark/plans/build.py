@@ -118,7 +118,9 @@ def build_all(spark: SparkSession, models: ShopModels, wh: Warehouse) -> Project
     )
     t["agg_daily_revenue"] = store(
         spark,
-        star.agg_daily_revenue(t["fct_orders"], t["dim_customers"], joins.md5_keys(models.hot_customer_ids)),
+        star.agg_daily_revenue(
+            t["fct_orders"], t["dim_customers"], models._hot(t["dim_customers"].select("customer_sk_id", "country"), "customer", True)
+        ),
         wh,
         "agg_daily_revenue",
     )

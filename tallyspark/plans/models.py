@@ -57,6 +57,13 @@ class ShopModels:
     def hot_product_ids(self) -> list:
         return [] if self.hot_share is None else joins.hot_keys(self.stg_orders, "product_nk_id", self.hot_share)
 
+    def _hot(self, side: DataFrame, kind: str, hashed: bool) -> list:
+        """Hot keys to salt in a join with ``side``; none when Spark will broadcast that side anyway."""
+        if self.hot_share is None or joins.will_broadcast(side):
+            return []
+        ids = self.hot_customer_ids if kind == "customer" else self.hot_product_ids
+        return joins.md5_keys(ids) if hashed else ids
+
     # raw sources -------------------------------------------------------
     @cached_property
     def raw_orders(self) -> DataFrame:
@@ -106,8 +113,8 @@ class ShopModels:
             self.int_orders_prep,
             self.int_customers_prep,
             self.int_products_prep,
-            hot_customers=joins.md5_keys(self.hot_customer_ids),
-            hot_products=joins.md5_keys(self.hot_product_ids),
+            hot_customers=self._hot(self.int_customers_prep.select("customer_sk_id", "country_code", "subscription_plan"), "customer", True),
+            hot_products=self._hot(self.int_products_prep.select("product_sk_id", "product_category"), "product", True),
         )
 
     @cached_property
@@ -137,13 +144,15 @@ class ShopModels:
             self.int_orders_net,
             self.dim_customers,
             self.dim_products,
-            hot_customers=self.hot_customer_ids,
-            hot_products=self.hot_product_ids,
+            hot_customers=self._hot(self.dim_customers.select("customer_nk", "customer_sk_id"), "customer", False),
+            hot_products=self._hot(self.dim_products.select("product_nk", "product_sk_id"), "product", False),
         )
 
     @cached_property
     def agg_daily_revenue(self) -> DataFrame:
-        return star.agg_daily_revenue(self.fct_orders, self.dim_customers, joins.md5_keys(self.hot_customer_ids))
+        return star.agg_daily_revenue(
+            self.fct_orders, self.dim_customers, self._hot(self.dim_customers.select("customer_sk_id", "country"), "customer", True)
+        )
 
     @cached_property
     def rpt_customer_lifetime_value(self) -> DataFrame:

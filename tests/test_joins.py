@@ -29,3 +29,21 @@ def test_md5_keys_match_surrogate_keys(spark):
 
     df = spark.createDataFrame([("cus_001",), ("é-ü",)], "k string")
     assert [r[0] for r in df.select(surrogate_key(F.col("k"))).collect()] == md5_keys(["cus_001", "é-ü"])
+
+
+def test_models_with_salted_joins_match_reference_sql(spark, sf001):
+    from tallyspark.operators import marts, star
+    from tallyspark.plans import jobs
+    from tests.oracle import assert_matches
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        m = jobs.shop_models(spark, sf001)
+        assert m._hot(m.dim_customers.select("customer_nk", "customer_sk_id"), "customer", False)
+        assert_matches(m.mart_daily_revenue, sf001, marts.MART_DAILY_REVENUE_SQL)
+        assert_matches(m.mart_customer_lifetime_value, sf001, marts.MART_CUSTOMER_LIFETIME_VALUE_SQL)
+        assert_matches(m.fct_orders, sf001, star.FCT_ORDERS_SQL)
+        assert_matches(m.agg_daily_revenue, sf001, star.AGG_DAILY_REVENUE_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
