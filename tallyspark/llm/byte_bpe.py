@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -22,13 +23,17 @@ from tallyspark.llm.scans import scan_texts
 from tallyspark.llm.token_counts import RUNS, SPACE, WORDS
 
 #: Text pieces that a worker remembers the ids of; a full memory starts anew.
-CACHE = 400_000
+CACHE = 1_200_000
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token ids by their bytes, from a file of lines "base64 rank"."""
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    """Token ids by their bytes, from lines "base64 rank"."""
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line.strip())}
+
+
+def read_bytes(path: str) -> bytes:
     with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
+        return f.read()
 
 
 class MergeReplay:
@@ -111,7 +116,7 @@ class Encoder:
         cut = [self.pieces(x) for x in texts]
         if len(self.known) > CACHE:
             self.known.clear()
-        new = {p for pieces in cut for p in pieces if p not in self.known}
+        new = set().union(*cut).difference(self.known)
         if new:
             words = {p: [p] if p[1:].isalpha() and (p[0] == " " or p[0].isalpha()) else self.split.findall(p) for p in new}
             distinct = list({w for ws in words.values() for w in ws if w})
@@ -124,6 +129,18 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(ranks: bytes) -> Encoder:
+    """A worker's encoder, which it keeps from task to task together with the words it knows."""
+    return Encoder(parse_ranks(ranks))
+
+
+@lru_cache(maxsize=1)
+def names_for(ranks: bytes) -> dict[int, bytes]:
+    """Token bytes by id."""
+    return {rank: token for token, rank in parse_ranks(ranks).items()}
+
+
 def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's ``key`` and its ``token_ids``, packed as little-endian unsigned 32-bit integers.
 
@@ -131,10 +148,10 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
     tokens spelled out in a text are ordinary text. A null or empty text has no
     ids; repeated rows stay.
     """
-    table = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))
+    table = docs.sparkSession.sparkContext.broadcast(read_bytes(ranks))
 
     def make():
-        encoder = Encoder(table.value)
+        encoder = encoder_for(table.value)
         return lambda texts: [encoder([x or "" for x in texts])]
 
     return scan_texts(docs, key, text, "token_ids binary", make)
@@ -145,10 +162,10 @@ def decode(encoded: DataFrame, ranks: str, key: str = "doc_id", ids: str = "toke
 
     An id outside the vocabulary fails the job.
     """
-    table = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks))
+    table = encoded.sparkSession.sparkContext.broadcast(read_bytes(ranks))
 
     def make():
-        names = {rank: token for token, rank in table.value.items()}
-        return lambda packed: [packed, [b"".join([names[i] for i in memoryview(x or b"").cast("I")]) for x in packed]]
+        names = names_for(table.value).__getitem__
+        return lambda packed: [packed, [b"".join(map(names, memoryview(x or b"").cast("I"))) for x in packed]]
 
     return scan_texts(encoded, key, ids, "token_ids binary, decoded binary", make, kind="binary")
