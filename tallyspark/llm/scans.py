@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from tallyspark.sinks.workspace import run_directory
+
 #: A worker sees at most so many bytes of text at once, or one text if that is longer.
 SLICE_BYTES = 8 << 20
 
@@ -63,6 +65,13 @@ def scan_texts(docs: DataFrame, key: str, text: str, fields: str, make: Callable
     return docs.mapInArrow(run, types).withColumnRenamed("key", key)
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, written once as a table below the session's shared folder."""
+    path = run_directory(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """The rows of each value of ``column``, a long by which the batches are sorted."""
     held: list[pa.RecordBatch] = []

@@ -23,10 +23,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.scans import in_cells, runs_of, scan_texts
+from tallyspark.llm.scans import in_cells, runs_of, scan_texts, stored
 from tallyspark.operators.components import connected_components
 
 #: Rows in one block of a shingle's documents, and shingles in one block of a group.
@@ -57,9 +58,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
+def shingle_set(text: bytes, words: int) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; a text with fewer words is one shingle."""
-    data = np.frombuffer((text or "").encode(errors="surrogatepass").lower(), np.uint8)
+    data = np.frombuffer(text.lower(), np.uint8)
     blank = np.ones(len(data) + 2, bool)
     blank[1:-1] = (data == 32) | (data - np.uint8(9) < 5)
     edges = np.flatnonzero(blank[1:] != blank[:-1])
@@ -76,9 +77,9 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(mixed(found))
 
 
-def sketch(hashes: np.ndarray) -> bytes:
-    """The parity of the number of hashes in each of at least twice as many bins."""
-    bins = 1 << max(6, (2 * len(hashes) - 1).bit_length())
+def sketch(hashes: np.ndarray, percent: int) -> bytes:
+    """The parity of the number of hashes in each bin; there are five to ten times as many bins as similar sets may differ in."""
+    bins = 1 << max(6, (10 * len(hashes) * (100 - percent) // (100 + percent)).bit_length())
     return np.packbits(np.bincount((hashes & np.uint64(bins - 1)).astype(np.int64), minlength=bins).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
@@ -182,16 +183,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     def sets():
         def work(texts):
-            found = [shingle_set(x, words) for x in texts]
+            found = [shingle_set(x or b"", words) for x in texts]
             first = [h[: len(h) - -(-percent * len(h) // 100) + 1].view(np.int64) for h in found]
-            return [len(h) for h in found], [xxhash.xxh3_128_digest(h.tobytes()) for h in found], first, [sketch(h) for h in found]
+            return [len(h) for h in found], [xxhash.xxh3_128_digest(h.tobytes()) for h in found], first, [sketch(h, percent) for h in found]
 
         return work
 
-    read = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    scanned = scan_texts(read, "doc", "text", "size long, signature binary, first array<long>, sketch binary", sets).checkpoint()
+    read = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").cast("binary").alias("text"))
+    scanned = stored(scan_texts(read, "doc", "text", "size long, signature binary, first array<long>, sketch binary", sets, "binary"), "shingles")
     distinct = scanned.where("size > 0").groupBy("signature").agg(F.min_by(F.struct("size", "first", "sketch"), "doc").alias("set"), F.min("doc").alias("doc"))
-    distinct = distinct.select("signature", "doc", "set.*").checkpoint()
+    distinct = stored(distinct.select("signature", "doc", "set.*"), "shingle-sets")
 
     postings = distinct.select("doc", F.explode("first").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y")).where("n > 1")
@@ -202,8 +203,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     weight = maybe.join(distinct.select(F.col("doc").alias("node"), "size"), "node").groupBy("component").agg(F.sum("size").alias("weight"))
     groups = maybe.join(weight, "component").select(F.col("node").alias("doc"), "component", "weight")
-    cells = in_cells(read.join(groups, "doc"), F.col("weight"), SHINGLES, "component").select("cell", "doc", "text")
-    links = connected_components(_links(cells, lambda t: similar([shingle_set(x, words) for x in t["text"].to_pylist()], percent)))
+    packed = scan_texts(read, "doc", "text", "packed binary", lambda: lambda texts: [[zstandard.compress(x or b"") for x in texts]], "binary")
+    cells = in_cells(packed.join(groups, "doc"), F.col("weight"), SHINGLES, "component").select("cell", "doc", "packed")
+    unpacked = lambda column: [shingle_set(zstandard.decompress(x), words) for x in column.to_pylist()]
+    links = connected_components(_links(cells, lambda t: similar(unpacked(t["packed"]), percent)))
 
     known = distinct.select("signature", "doc").join(links.withColumnRenamed("node", "doc"), "doc", "left").select("signature", F.coalesce("component", "doc").alias("component"))
     return scanned.join(known, "signature", "left").select(F.col("doc").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
