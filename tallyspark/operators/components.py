@@ -25,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     direction. Rows with a null are ignored; a node linked only with itself is
     a component of its own.
     """
-    pairs = links.toDF("a", "b").dropna()
+    pairs = links.toDF("a", "b").dropna().select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     alone = pairs.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    links = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = pairs.where("a <> b")
     before = None
     while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.hash("b", "a"))).first()) != before:
         before = now
