@@ -18,7 +18,9 @@ are not compared again, so groups of copies take about linear time.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.scans import in_cells, runs_of, scan_texts, stored
+from tallyspark.llm.scans import in_cells, scan_texts, stored, text_slices
 from tallyspark.operators.components import connected_components
 
 #: Rows in one block of a shingle's documents, and shingles in one block of a group.
@@ -83,8 +85,24 @@ def sketch(hashes: np.ndarray, percent: int) -> bytes:
     return np.packbits(np.bincount((hashes & np.uint64(bins - 1)).astype(np.int64), minlength=bins).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
-def maybe_similar(sizes: np.ndarray, sketches: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
+def two_similar(sizes: Sequence[int], sketches: Sequence[bytes], percent: int) -> bool:
+    """Whether the sketches of two sets allow a similarity of ``percent``."""
+    if 100 * min(sizes) < percent * max(sizes):
+        return False
+    one, two = sorted(sketches, key=len)
+    bits = int.from_bytes(two, "little")
+    if len(two) > len(one):
+        bits = (bits ^ bits >> 8 * len(one)) & (1 << 8 * len(one)) - 1
+    return (bits ^ int.from_bytes(one, "little")).bit_count() * (100 + percent) <= sum(sizes) * (100 - percent)
+
+
+def maybe_similar(sizes: Sequence[int], sketches: Sequence[bytes], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all whose sketches allow a similarity of ``percent``."""
+    if len(sizes) <= 6:  # most groups; arrays would take longer
+        pairs = ((i, j) for i in range(len(sizes)) for j in range(i))
+        yield from ((i, j) for i, j in pairs if two_similar((sizes[i], sizes[j]), (sketches[i], sketches[j]), percent))
+        return
+    sizes = np.array(sizes)
     width = np.array([len(s) for s in sketches])
     for w in np.unique(width):
         rows = np.flatnonzero((width == w) | (width == 2 * w))
@@ -156,15 +174,21 @@ def similar(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
             found, seen = found[apart], seen[apart]
 
 
-def _links(cells: DataFrame, compare) -> DataFrame:
-    """Pairs of ``doc`` that ``compare`` finds in the table of each cell."""
+def _links(cells: DataFrame, compare: Callable[..., Iterable[tuple[int, int]]]) -> DataFrame:
+    """Pairs of ``doc`` that ``compare`` finds in each cell; it gets a list for each column after ``cell`` and ``doc``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs_of(batches, "cell"):
-            if len(group) > 1:
-                doc = group["doc"].to_numpy()
-                if len(found := np.array(list(compare(group)), np.int64).reshape(-1, 2)):
-                    yield pa.RecordBatch.from_arrays([pa.array(doc[found[:, 0]]), pa.array(doc[found[:, 1]])], names=["a", "b"])
+        rows = (row for batch in batches for part in text_slices(batch, batch.schema.names[-1]) for row in zip(*(c.to_pylist() for c in part.columns)))
+        found = []
+        for _, group in groupby(rows, itemgetter(0)):
+            _, doc, *columns = zip(*group)
+            if len(doc) > 1:
+                found += [(doc[i], doc[j]) for i, j in compare(*columns)]
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
 
     return cells.mapInArrow(run, "a long, b long")
 
@@ -199,14 +223,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     lists = shared.groupBy("n", "x", "y").agg(F.min("shingle").alias("shingle"))  # one of those with the same documents is enough
     listed = postings.join(lists.select("shingle", "n"), "shingle").join(distinct.select("doc", "size", "sketch"), "doc")
     cells = in_cells(listed, F.col("n"), SKETCHES, "shingle").select("cell", "doc", "size", "sketch")
-    maybe = connected_components(_links(cells, lambda t: maybe_similar(t["size"].to_numpy(), t["sketch"].to_pylist(), percent)))
+    maybe = connected_components(_links(cells, lambda sizes, sketches: maybe_similar(sizes, sketches, percent)))
 
     weight = maybe.join(distinct.select(F.col("doc").alias("node"), "size"), "node").groupBy("component").agg(F.sum("size").alias("weight"))
     groups = maybe.join(weight, "component").select(F.col("node").alias("doc"), "component", "weight")
     packed = scan_texts(read, "doc", "text", "packed binary", lambda: lambda texts: [[zstandard.compress(x or b"") for x in texts]], "binary")
     cells = in_cells(packed.join(groups, "doc"), F.col("weight"), SHINGLES, "component").select("cell", "doc", "packed")
-    unpacked = lambda column: [shingle_set(zstandard.decompress(x), words) for x in column.to_pylist()]
-    links = connected_components(_links(cells, lambda t: similar(unpacked(t["packed"]), percent)))
+    links = connected_components(_links(cells, lambda packed: similar([shingle_set(zstandard.decompress(x), words) for x in packed], percent)))
 
     known = distinct.select("signature", "doc").join(links.withColumnRenamed("node", "doc"), "doc", "left").select("signature", F.coalesce("component", "doc").alias("component"))
     return scanned.join(known, "signature", "left").select(F.col("doc").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
