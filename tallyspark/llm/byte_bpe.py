@@ -13,17 +13,16 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-from functools import lru_cache
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from tallyspark.llm.scans import scan_texts
+from tallyspark.llm.scans import Kept, scan_texts
 from tallyspark.llm.token_counts import RUNS, SPACE, WORDS
 
 #: Text pieces that a worker remembers the ids of; a full memory starts anew.
-CACHE = 1_200_000
+CACHE = 500_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -99,10 +98,12 @@ class MergeReplay:
 
 
 class Encoder:
-    """Encodes lists of texts to ids, packed as little-endian unsigned 32-bit integers."""
+    """Encodes lists of texts to ids, packed as little-endian unsigned 32-bit integers, by the content of a rank file."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, content: bytes):
+        ranks = parse_ranks(content)
         self.replay, self.known = MergeReplay(ranks), {}
+        self.names = {rank: token for token, rank in ranks.items()}
         self.runs, self.uneven, self.split = re.compile(RUNS), re.compile(rf" [{SPACE}]|[{SPACE}] "), regex.compile(WORDS)
 
     def pieces(self, text: str) -> list[str]:
@@ -129,18 +130,6 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
-@lru_cache(maxsize=1)
-def encoder_for(ranks: bytes) -> Encoder:
-    """A worker's encoder, which it keeps from task to task together with the words it knows."""
-    return Encoder(parse_ranks(ranks))
-
-
-@lru_cache(maxsize=1)
-def names_for(ranks: bytes) -> dict[int, bytes]:
-    """Token bytes by id."""
-    return {rank: token for token, rank in parse_ranks(ranks).items()}
-
-
 def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's ``key`` and its ``token_ids``, packed as little-endian unsigned 32-bit integers.
 
@@ -151,7 +140,7 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
     table = docs.sparkSession.sparkContext.broadcast(read_bytes(ranks))
 
     def make():
-        encoder = encoder_for(table.value)
+        encoder = Kept.get(Encoder, table.value)
         return lambda texts: [encoder([x or "" for x in texts])]
 
     return scan_texts(docs, key, text, "token_ids binary", make)
@@ -165,7 +154,7 @@ def decode(encoded: DataFrame, ranks: str, key: str = "doc_id", ids: str = "toke
     table = encoded.sparkSession.sparkContext.broadcast(read_bytes(ranks))
 
     def make():
-        names = names_for(table.value).__getitem__
+        names = Kept.get(Encoder, table.value).names.__getitem__
         return lambda packed: [packed, [b"".join(map(names, memoryview(x or b"").cast("I"))) for x in packed]]
 
     return scan_texts(encoded, key, ids, "token_ids binary, decoded binary", make, kind="binary")

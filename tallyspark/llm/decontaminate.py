@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.scans import scan_texts, words_of
+from tallyspark.llm.scans import Kept, scan_texts, words_of
 
 STEP, RADIUS, SHINGLE = 4, 7, 5
 
@@ -148,12 +148,6 @@ class ItemIndex:
         return [[{"item": k, "similarity": s, "word": -at} for k, (s, at) in sorted(found.items())] for found in best]
 
 
-@lru_cache(maxsize=1)
-def index_for(items: tuple[tuple[object, str], ...], least: float) -> ItemIndex:
-    """A worker's index, which it keeps from task to task together with the words it knows."""
-    return ItemIndex(items, least)
-
-
 def _scans(docs: DataFrame, benchmark: DataFrame, item: str, item_text: str, least: float) -> Iterator[Callable[[DataFrame, str, str], DataFrame]]:
     """One scan for each part of the benchmark that is broadcast; it takes documents, their key and text, and adds the items ``found``."""
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).cast("string").alias("text")).where("item is not null and text is not null").dropDuplicates()
@@ -163,7 +157,7 @@ def _scans(docs: DataFrame, benchmark: DataFrame, item: str, item_text: str, lea
         shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted((r.item, r.text) for r in rows)))
 
         def make(shared=shared):
-            index = index_for(shared.value, least)
+            index = Kept.get(ItemIndex, shared.value, least)
             return lambda texts: [index.scan(texts)]
 
         yield lambda docs, key, text, make=make: scan_texts(docs, key, text, f"found array<struct<item:{kind},similarity:double,word:long>>", make)

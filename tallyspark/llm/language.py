@@ -22,6 +22,10 @@ from tallyspark.llm.scans import scan_texts
 UNKNOWN = "und"
 
 BUCKET_BITS, WIDTH = 16, 8
+
+#: Characters that are scored at once.
+PORTION = 1 << 19
+
 LETTER = regex.compile(r"\p{L}")
 
 #: All bytes but letters become spaces, which subwords may begin or end with.
@@ -59,6 +63,9 @@ class LanguageModel:
         """The probability of every language for each text."""
         if not texts:
             return np.zeros((0, len(self.languages)))
+        if len(texts) > 1 and sum(map(len, texts)) > PORTION:
+            half = len(texts) // 2
+            return np.concatenate([self.scores(texts[:half]), self.scores(texts[half:])])
         hashed, starts = subwords(texts)
         sums = np.zeros((len(texts), len(self.languages)))
         for row in hashed:

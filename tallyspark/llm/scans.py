@@ -17,6 +17,22 @@ from tallyspark.sinks.workspace import run_directory
 SLICE_BYTES = 8 << 20
 
 
+class Kept:
+    """What a worker process keeps from task to task: the state of its last scan only, so that memory stays bounded."""
+
+    key = state = None
+    used = False
+
+    @classmethod
+    def get(cls, build: Callable, *args: object):
+        """``build(*args)``, or what it made for the last scan."""
+        if cls.key != (build, args):
+            cls.key = cls.state = None
+            cls.state, cls.key = build(*args), (build, args)
+        cls.used = True
+        return cls.state
+
+
 #: Bytes outside words become spaces, and A-Z become a-z; all bytes beyond ASCII belong to words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -54,7 +70,10 @@ def scan_texts(docs: DataFrame, key: str, text: str, fields: str, make: Callable
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
+        Kept.used = False
         out, work = to_arrow_schema(types), make()
+        if not Kept.used:
+            Kept.key = Kept.state = None
         for batch in batches:
             for part in text_slices(batch, "text"):
                 columns = [part.column("key"), *work(*(part.column(c).to_pylist() for c in ("text", *beside)))]

@@ -20,13 +20,12 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.scans import scan_texts
+from tallyspark.llm.scans import Kept, scan_texts
 
 #: Characters per chunk.
 CHUNK = 1 << 20
@@ -41,7 +40,7 @@ WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
 RUNS = rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 #: Entries that a worker keeps in each of its caches; a full cache starts anew.
-CACHE = 1_500_000
+CACHE = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -179,12 +178,6 @@ def chunk_map(counter: TextCounter, text: str) -> tuple[str, int, str | None]:
         end = start
 
 
-@lru_cache(maxsize=1)
-def counter_for(spec: str) -> TextCounter:
-    """A worker's counter, which it keeps from task to task together with the words it knows."""
-    return TextCounter(spec)
-
-
 def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", chunk: int = CHUNK) -> DataFrame:
     """Each document's ``key``, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
@@ -203,11 +196,11 @@ def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     chunks = docs.select(F.struct(F.col(key).alias("doc"), F.octet_length(content).cast("long").alias("n_bytes")).alias("doc"), (F.length(content) <= chunk).alias("whole"), F.posexplode(pieces).alias("pos", "piece"))
 
     def maps():
-        counter = counter_for(spec.value)
+        counter = Kept.get(TextCounter, spec.value)
         return lambda texts: zip(*(chunk_map(counter, x) for x in texts))
 
     def counts():
-        counter = counter_for(spec.value)
+        counter = Kept.get(TextCounter, spec.value)
         return lambda texts: [[counter.count(x or "") for x in texts]]
 
     short = scan_texts(chunks.where("whole"), "doc", "piece", "n_tokens long", counts)
