@@ -45,7 +45,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Token ids of every document, and whether they decode to exactly its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = docs.select(F.struct("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")).alias("row"), "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(rows, ranks, key="row"), ranks, key="row")
+    decoded = byte_bpe.round_trip(rows, ranks, key="row")
     exact = F.col("decoded") == F.col("row.text").cast("binary")
     return decoded.select("row.doc_id", "row.lang", "row.source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", exact.alias("exact"))
 

@@ -22,7 +22,7 @@ from tallyspark.llm.scans import Kept, scan_texts
 from tallyspark.llm.token_counts import RUNS, SPACE, WORDS
 
 #: Text pieces that a worker remembers the ids of; a full memory starts anew.
-CACHE = 500_000
+CACHE = 400_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -129,6 +129,10 @@ class Encoder:
                 self.known[piece] = ids[piece] if len(ws) == 1 else b"".join([ids[w] for w in ws])
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def decode(self, packed: list[bytes | None]) -> list[bytes]:
+        """The bytes that packed ids stand for."""
+        return [b"".join(map(self.names.__getitem__, memoryview(x or b"").cast("I"))) for x in packed]
+
 
 def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's ``key`` and its ``token_ids``, packed as little-endian unsigned 32-bit integers.
@@ -154,7 +158,18 @@ def decode(encoded: DataFrame, ranks: str, key: str = "doc_id", ids: str = "toke
     table = encoded.sparkSession.sparkContext.broadcast(read_bytes(ranks))
 
     def make():
-        names = Kept.get(Encoder, table.value).names.__getitem__
-        return lambda packed: [packed, [b"".join(map(names, memoryview(x or b"").cast("I"))) for x in packed]]
+        encoder = Kept.get(Encoder, table.value)
+        return lambda packed: [packed, encoder.decode(packed)]
 
     return scan_texts(encoded, key, ids, "token_ids binary, decoded binary", make, kind="binary")
+
+
+def round_trip(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one pass: each document's ``key``, its ``token_ids`` and the bytes ``decoded`` from them."""
+    table = docs.sparkSession.sparkContext.broadcast(read_bytes(ranks))
+
+    def make():
+        encoder = Kept.get(Encoder, table.value)
+        return lambda texts: [ids := encoder([x or "" for x in texts]), encoder.decode(ids)]
+
+    return scan_texts(docs, key, text, "token_ids binary, decoded binary", make)

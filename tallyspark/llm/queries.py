@@ -32,8 +32,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document with digests of its ids and of the bytes that they decode to."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.round_trip(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
     return decoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

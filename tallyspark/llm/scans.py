@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from tallyspark.sinks.workspace import run_directory
 
 #: A worker sees at most so many bytes of text at once, or one text if that is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Kept:
