@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     Documents are linked if the Jaccard similarity of their sets of
     ``words``-word shingles is ``percent`` per cent or more; the component is
-    the smallest key that links reach. Words are separated by white space, and
+    the smallest key that links reach. Words are separated by ASCII white space, and
     A-Z count as a-z. A text with fewer words is one shingle; a null or blank
     text has none and is linked with nothing. ``key`` is an integer column
     without nulls; rows that repeat a key count as copies of one document if
