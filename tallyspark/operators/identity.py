@@ -1,22 +1,16 @@
 """Identity resolution: customer ids linked through shared e-mail addresses.
 
-Ids and normalised addresses form a bipartite graph; its connected
-components are found by iterative minimum-label propagation, all in
-DataFrames: every round, each address takes the smallest label of its ids
-and each id the smallest label of its addresses. Labels only decrease, so
-the rounds stop when no label changes (after at most the graph's diameter).
-Each round's labels are checkpointed to the shared folder, which keeps the
-plan short and lets a lost executor recompute from the last round.
+Every id is linked to the smallest id that shares an address with it; the
+connected components of these links are the identities, however long the
+chains of addresses between their ids are.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from tallyspark.operators.components import connected_components
 
 
 def normalized_email(c):
@@ -24,31 +18,13 @@ def normalized_email(c):
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def connected_labels(links: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
-    """Smallest ``node`` of each node's component in the graph ``node - via - node``."""
-    links = links.select(node, via).distinct()
-    labels = links.select(node).distinct().withColumn("label", F.col(node))
-    for i in range(max_rounds):
-        via_label = links.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
-        offered = links.join(via_label, via).groupBy(node).agg(F.min("via_label").alias("offered"))
-        new = labels.join(offered, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
-        n_changed = new.where("changed").count()
-        labels = new.drop("changed")
-        log.info("identity round %d: %d labels changed", i + 1, n_changed)
-        if n_changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def resolve_identities(stg_customers: DataFrame) -> DataFrame:
     """One row per customer id with an address: its identity (smallest linked id) and the group size."""
     links = stg_customers.where(
         F.col("customer_nk_id").isNotNull() & F.col("email_address").isNotNull()
-    ).select("customer_nk_id", normalized_email(F.col("email_address")).alias("email"))
-    labels = connected_labels(links, "customer_nk_id", "email")
+    ).select("customer_nk_id", normalized_email(F.col("email_address")).alias("email")).distinct()
+    first = links.groupBy("email").agg(F.min("customer_nk_id").alias("first"))
+    labels = connected_components(links.join(first, "email").select("customer_nk_id", "first")).toDF("customer_nk_id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_size"))
     return labels.join(sizes, "label").select(
         "customer_nk_id", F.col("label").alias("identity_id"), F.col("identity_size").cast("bigint").alias("identity_size")
@@ -59,10 +35,13 @@ def revenue_by_identity(identities: DataFrame, orders_prep: DataFrame) -> DataFr
     """Lifetime orders and revenue per resolved identity (marts rules: distinct non-cancelled orders).
 
     Orders are joined to the id-to-identity map and aggregated per identity;
-    an order counts once per identity even when its rows repeat.
+    an order counts once per identity even when its rows repeat. A customer id
+    without an address is an identity of its own; orders without a customer id
+    are left out.
     """
     o = orders_prep.select("customer_nk_id", "order_nk_id", "order_status", "revenue_usd", "created_at")
-    j = o.join(identities.select("customer_nk_id", "identity_id", "identity_size"), "customer_nk_id")
+    j = o.where("customer_nk_id is not null").join(identities.select("customer_nk_id", "identity_id", "identity_size"), "customer_nk_id", "left")
+    j = j.withColumns({"identity_id": F.coalesce("identity_id", "customer_nk_id"), "identity_size": F.coalesce("identity_size", F.lit(1))})
     kept = F.col("order_status").isNotNull() & (F.col("order_status") != "cancelled")
     g = j.groupBy("identity_id").agg(
         F.max("identity_size").alias("identity_size"),

@@ -176,8 +176,8 @@ def drill(view: View, measure: str, cell: dict) -> DataFrame:
 
 
 def usd_text(c: Column) -> Column:
-    """``$1,234.50`` (``-$3.00`` for negatives); rounded half-up to cents first."""
-    r = F.round(c.cast("decimal(38,4)"), 2)
+    """``$1,234.50`` (``-$3.00`` for negatives); rounded half-up to cents, once."""
+    r = F.round(c, 2)
     body = F.format_number(F.abs(r), 2)
     return F.when(c.isNull(), F.lit(None)).when(r < 0, F.concat(F.lit("-$"), body)).otherwise(F.concat(F.lit("$"), body))
 

@@ -270,12 +270,13 @@ def spend_segments(customer_value: DataFrame, k: int = 4, seed: int = 7) -> Data
 # ---------------------------------------------------------------------------
 
 
-def _fit_and_forecast(start, days_ahead: int):
+def _fit_and_forecast(start, until, days_ahead: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date_day")
-        d = pd.to_datetime(pdf["date_day"])
-        y = pdf["revenue"].astype(float).to_numpy()
-        t0 = d.min()
+        revenue = pdf.set_index(pd.to_datetime(pdf["date_day"]))["revenue"].astype(float)
+        t0 = revenue.index.min()
+        days = pd.date_range(t0, max(revenue.index.max(), pd.Timestamp(until)), freq="D")
+        y = revenue.reindex(days, fill_value=0.0).to_numpy()  # a day without sales earned nothing
+        d = pd.Series(days)
 
         def design(dates: pd.Series) -> np.ndarray:
             t = (dates - t0).dt.days.to_numpy(dtype=float)
@@ -313,8 +314,7 @@ def forecast_daily_revenue(mart_daily_revenue: DataFrame, history_until: datetim
     series = (
         mart_daily_revenue.where(F.col("date_day") < F.lit(first_next))
         .groupBy("channel", "date_day")
-        .agg(F.sum("total_revenue_usd").cast("double").alias("revenue"))
-        .where(F.col("channel").isNotNull())
+        .agg(F.coalesce(F.sum("total_revenue_usd"), F.lit(0)).cast("double").alias("revenue"))
     )
     schema = "channel string, date_day date, forecast_revenue_usd double, lower_usd double, upper_usd double"
-    return series.groupBy("channel").applyInPandas(_fit_and_forecast(first_next, horizon), schema)
+    return series.groupBy("channel").applyInPandas(_fit_and_forecast(first_next, min(end, first_next - timedelta(days=1)), horizon), schema)

@@ -43,7 +43,8 @@ def ingest_change_batches(
             .parquet(path)
         )
         log_batches(spark, path, group, None)
-    return spark.read.parquet(path).select(*CHANGE_COLUMNS)
+    stored = spark.read.parquet(path)  # folder names give batch_id the narrowest type that fits
+    return stored.withColumn("batch_id", stored["batch_id"].cast("bigint")).select(*CHANGE_COLUMNS)
 
 
 # Reference SQL (DuckDB): one row per change record; redelivered copies are identical rows.

@@ -47,6 +47,13 @@ def test_made_up_links(spark):
     assert got["c3"] == ("c1", 3) and "c5" not in got
 
 
+def test_long_chain_is_one_identity(spark):
+    # made-up customers, each sharing one address with the next
+    rows = [(f"c{i:03}", f"{j}@x.com") for i in range(400) for j in (i, i + 1)]
+    df = spark.createDataFrame(rows, "customer_nk_id string, email_address string")
+    assert {(r.identity_id, r.identity_size) for r in identity.resolve_identities(df).collect()} == {("c000", 400)}
+
+
 def test_shop_customers(spark, sf01):
     stg = jobs.shop_models(spark, sf01).stg_customers
     rows = [(r.customer_nk_id, r.email_address) for r in stg.collect()]
