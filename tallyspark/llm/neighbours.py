@@ -7,9 +7,11 @@ keeps the best. An audit compares a few vectors with all others; the rounds go
 on until the graph connects nearly all links that the audit sees, or stops
 improving.
 
-A vector whose list holds nothing but links is saturated: it may have more
-links than the list is long. Its list grows to all vectors that links connect
-it to, and these are compared exactly, in blocks of bounded size.
+A list holds a vector's best links and, beside them, its best other neighbours,
+so a vector with many copies still sees past these. No link that is found is
+lost when lists are cut: what the links of a group connect is kept apart from
+the lists. Links are then counted exactly among all vectors that they connect,
+in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -25,9 +27,12 @@ from pyspark.sql import Window
 from tallyspark.llm.scans import in_cells, runs_of
 from tallyspark.operators.components import connected_components
 
-#: Neighbours per vector while searching; vectors compared at once; groupings by hyperplanes in every round.
+#: Links and other neighbours listed per vector while searching; vectors compared at once; groupings by hyperplanes in every round.
 LIST, GROUP, PLANES = 8, 512, 6
 
+#: Columns of the pairs that a search finds.
+EDGES = "a long, b long, cosine double, joined boolean"
+
 #: Vectors that are audited, and the share of their links that the graph must connect.
 AUDITED, RECALL = 500, 0.995
 
@@ -51,19 +56,41 @@ def _per_cell(cells: DataFrame, fields: str, work: Callable[[pa.Table], list[np.
     return cells.mapInArrow(run, fields)
 
 
-def _nearest(group: pa.Table) -> list[np.ndarray]:
-    """Each vector's best neighbours within the group."""
-    ids, x = group["id"].to_numpy(), unit_vectors(group["vector"])
-    k = min(LIST, len(ids) - 1)
-    if k < 1:
-        return [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-    cosine = x @ x.T
-    cosine[ids[:, None] == ids] = -2
-    best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    found = np.take_along_axis(cosine, best, 1).ravel()
-    a, b = np.repeat(ids, k), ids[best.ravel()]
-    real = found > -2
-    return [a[real], b[real], found[real]]
+def _lowest(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest id that each vector reaches by links within the group."""
+    low = ids.copy()
+    some = np.flatnonzero(linked.any(1))
+    links = linked[np.ix_(some, some)]
+    while len(some):
+        new = np.minimum(low[some], np.where(links, low[some], np.iinfo(np.int64).max).min(1))
+        if (new == low[some]).all():
+            break
+        low[some] = new
+    return low
+
+
+def _nearest(least: float) -> Callable[[pa.Table], list[np.ndarray]]:
+    def work(group: pa.Table) -> list[np.ndarray]:
+        """Each vector's best links and best other neighbours within the group, and (``joined``) the smallest vector that links reach there."""
+        ids, x = group["id"].to_numpy(), unit_vectors(group["vector"])
+        cosine = x @ x.T
+        cosine[ids[:, None] == ids] = -2
+        linked = cosine >= least
+        low = _lowest(ids, linked)
+        apart = low != ids
+        a, b, found = [ids[apart]], [low[apart]], [np.full(apart.sum(), -2.0)]
+        k = min(LIST, len(ids) - 1)
+        for part in (np.where(linked, cosine, -2), np.where(linked, -2, cosine)) if k else ():
+            best = np.argpartition(-part, k - 1, axis=1)[:, :k]
+            value = np.take_along_axis(part, best, 1).ravel()
+            real = value > -2
+            a.append(np.repeat(ids, k)[real])
+            b.append(ids[best.ravel()][real])
+            found.append(value[real])
+        joined = np.arange(sum(map(len, a))) < len(a[0])
+        return [np.concatenate(a), np.concatenate(b), np.concatenate(found), joined]
+
+    return work
 
 
 def _grouped(rows: DataFrame, seed: int, *key: str) -> DataFrame:
@@ -74,13 +101,14 @@ def _grouped(rows: DataFrame, seed: int, *key: str) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell")
 
 
-def _best(edges: DataFrame) -> DataFrame:
-    """The ``LIST`` best neighbours of each vector."""
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("rank", rank).where(F.col("rank") <= LIST).drop("rank")
+def _best(edges: DataFrame, least: float) -> DataFrame:
+    """The ``LIST`` best links and the ``LIST`` best other neighbours of each vector, and all pairs that links join."""
+    rank = F.row_number().over(Window.partitionBy("a", F.col("cosine") >= least).orderBy(F.desc("cosine"), "b"))
+    pairs = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("joined").alias("joined"))
+    return pairs.withColumn("listed", (rank <= LIST) & (F.col("cosine") > -2)).where("listed or joined")
 
 
-def _by_planes(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
+def _by_planes(vectors: DataFrame, bits: int, seed: int, least: float) -> DataFrame:
     """Neighbours among vectors on the same side of ``bits`` random hyperplanes, for several sets of these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,14 +122,14 @@ def _by_planes(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(list(codes.astype(np.int64)), pa.list_(pa.int64()))], names=["id", "codes"])
 
     codes = vectors.mapInArrow(run, "id long, codes array<long>").select("id", F.explode("codes").alias("code"))
-    return _per_cell(_grouped(codes.join(vectors, "id"), seed, "code", "dimension"), "a long, b long, cosine double", _nearest)
+    return _per_cell(_grouped(codes.join(vectors, "id"), seed, "code", "dimension"), EDGES, _nearest(least))
 
 
-def _descend(edges: DataFrame, vectors: DataFrame, seed: int) -> DataFrame:
+def _descend(edges: DataFrame, vectors: DataFrame, seed: int, least: float) -> DataFrame:
     """Neighbours among the neighbours of each vector, in either direction."""
     forth, back = edges.select(F.col("a").alias("hub"), F.col("b").alias("id")), edges.select(F.col("b").alias("hub"), F.col("a").alias("id"))
     near = forth.unionByName(back).distinct()
-    return _per_cell(_grouped(near.join(vectors, "id"), seed, "hub"), "a long, b long, cosine double", _nearest)
+    return _per_cell(_grouped(near.join(vectors, "id"), seed, "hub"), EDGES, _nearest(least))
 
 
 def _audit(vectors: DataFrame, components: DataFrame, least: float) -> float:
@@ -161,12 +189,12 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
     vectors = rows.where(usable(F.col("vector"))).withColumn("dimension", F.size("vector").cast("long")).checkpoint()
     bits = max(1, round(np.log2(max(vectors.count(), 2) / GROUP * 2)))
 
-    edges = _best(_by_planes(vectors, bits, seed=0)).checkpoint()
+    edges = _best(_by_planes(vectors, bits, 0, least), least).checkpoint()
     before, seed = -1.0, 1
     while True:
-        found = edges.unionByName(_by_planes(vectors, bits, seed)).unionByName(_descend(edges, vectors, seed))
-        edges = _best(found).checkpoint()
-        components = connected_components(edges.where(F.col("cosine") >= least).select("a", "b")).checkpoint()
+        found = edges.drop("listed").unionByName(_by_planes(vectors, bits, seed, least)).unionByName(_descend(edges.where("listed"), vectors, seed, least))
+        edges = _best(found, least).checkpoint()
+        components = connected_components(edges.where("joined").select("a", "b")).checkpoint()
         recall = _audit(vectors, components, least)
         if recall >= RECALL or recall <= before:
             break

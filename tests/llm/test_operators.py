@@ -133,6 +133,16 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert neighbours.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_links_between_groups_of_copies(spark):
+    rng = np.random.default_rng(4)
+    one, two = np.linalg.qr(rng.normal(size=(16, 2)))[0].T
+    other = 0.92 * one + np.sqrt(1 - 0.92**2) * two
+    x = np.concatenate([np.tile(one, (12, 1)), np.tile(other, (12, 1)), rng.normal(size=(40, 16))])
+    table = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.near_duplicate_vectors(table).collect()}
+    assert all(found[i] == (23, 0) for i in range(24))
+
+
 def test_secrets_in_layers():
     # All credentials here are made up for the test.
     secret = "password = hunter2hunter2"
