@@ -3,9 +3,10 @@
 Random hyperplanes put similar vectors into common groups, where each finds its
 first neighbours. Every round then compares the neighbours of each vector with
 one another, since neighbours of neighbours are likely to be neighbours, and
-keeps the best. An audit compares a few vectors with all others; the rounds go
-on until the graph connects nearly all links that the audit sees, or stops
-improving.
+keeps the best. There are at least so many rounds that the hyperplanes alone
+would bring nearly all pairs together. After these an audit compares one vector
+of each of many groups with all others, and the rounds go on until nearly all
+links that it sees are connected.
 
 A list holds a vector's best links and, beside them, its best other neighbours,
 so a vector with many copies still sees past these. No link that is found is
@@ -33,8 +34,11 @@ LIST, GROUP, PLANES = 8, 512, 6
 #: Columns of the pairs that a search finds.
 EDGES = "a long, b long, cosine double, joined boolean"
 
-#: Vectors that are audited, and the share of their links that the graph must connect.
-AUDITED, RECALL = 500, 0.995
+#: The share of links that must be connected, on average over the audited vectors that have any.
+RECALL = 0.995
+
+#: Vectors audited at first, how many of them should have links, and how many are audited at most to find these.
+AUDITED, LINKED, MOST = 500, 200, 8000
 
 
 def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -132,28 +136,56 @@ def _descend(edges: DataFrame, vectors: DataFrame, seed: int, least: float) -> D
     return _per_cell(_grouped(near.join(vectors, "id"), seed, "hub"), EDGES, _nearest(least))
 
 
+def _rounds(bits: int, least: float) -> int:
+    """Rounds after which a pair of cosine ``least`` was on the same side of all planes of a set with probability ``RECALL``."""
+    together = (1 - np.arccos(min(max(least, 0.0), 1.0)) / np.pi) ** bits
+    return 1 if together >= RECALL else int(np.ceil(np.log(1 - RECALL) / np.log1p(-together) / PLANES))
+
+
 def _audit(vectors: DataFrame, components: DataFrame, least: float) -> float:
-    """The share of a few vectors' links, found by comparing them with all vectors, that lie within a component."""
-    some = vectors.orderBy(F.xxhash64("id")).limit(AUDITED).toArrow()
+    """The average share of a vector's links that lie within its component, over one vector of each of many components.
+
+    The vectors are compared with all others. Those without links do not count,
+    so more are taken if few have any. A large component counts as one vector,
+    whatever its number of links.
+    """
+    inner = components.where("node <> component").select(F.col("node").alias("id"))
+    first = vectors.join(inner, "id", "left_anti").orderBy(F.xxhash64("id"))
+    one, two = components.toDF("a", "one"), components.toDF("b", "two")
+    connected = F.coalesce((F.col("one") == F.col("two")).cast("double"), F.lit(0.0))
+    size = AUDITED
+    while True:
+        some = first.limit(size).toArrow()
+        links = _links_of(some, vectors, least).join(one, "a", "left").join(two, "b", "left")
+        seen, share = links.groupBy("b").agg(F.avg(connected).alias("share")).agg(F.count("*"), F.avg("share")).first()
+        if seen >= LINKED or len(some) < size or size >= MOST:
+            return 1.0 if share is None else share
+        size = MOST
+
+
+def _links_of(some: pa.Table, vectors: DataFrame, least: float) -> DataFrame:
+    """The links between all vectors ``a`` and a few, ``b``."""
     dimension = some["dimension"].to_numpy()
-    sample = {int(d): (some["id"].to_numpy()[dimension == d], unit_vectors(some.filter(pa.array(dimension == d))["vector"])) for d in np.unique(dimension)}
+    sample = []
+    for d in np.unique(dimension):
+        part = some.filter(pa.array(dimension == d))
+        ids, x = part["id"].to_numpy(), unit_vectors(part["vector"])
+        sample += [(int(d), ids[at : at + AUDITED], x[at : at + AUDITED]) for at in range(0, len(ids), AUDITED)]
     shared = vectors.sparkSession.sparkContext.broadcast(sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dimension = batch.column("dimension").to_numpy()
-            for d, (ids, x) in shared.value.items():
-                part = batch.filter(pa.array(dimension == d))
-                if len(part):
-                    own = part.column("id").to_numpy()
-                    i, j = np.nonzero(unit_vectors(part.column("vector")) @ x.T >= least)
-                    apart = own[i] != ids[j]
-                    yield pa.RecordBatch.from_arrays([pa.array(own[i][apart]), pa.array(ids[j][apart])], names=["a", "b"])
+            own = {int(d): batch.filter(pa.array(dimension == d)) for d in np.unique(dimension)}
+            own = {d: (part.column("id").to_numpy(), unit_vectors(part.column("vector"))) for d, part in own.items()}
+            for d, ids, x in shared.value:
+                if d in own:
+                    others, y = own[d]
+                    i, j = np.nonzero(y @ x.T >= least + 1e-9)  # rounding may decide otherwise elsewhere on the very edge
+                    apart = others[i] != ids[j]
+                    yield pa.RecordBatch.from_arrays([pa.array(others[i][apart]), pa.array(ids[j][apart])], names=["a", "b"])
 
-    links = vectors.mapInArrow(run, "a long, b long")
-    one, two = components.toDF("a", "one"), components.toDF("b", "two")
-    found = links.join(one, "a", "left").join(two, "b", "left").agg(F.avg(F.coalesce((F.col("one") == F.col("two")).cast("double"), F.lit(0.0)))).first()[0]
-    return 1.0 if found is None else found
+    return vectors.mapInArrow(run, "a long, b long")
 
 
 def _counts(least: float) -> Callable[[pa.Table], list[np.ndarray]]:
@@ -190,15 +222,16 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
     bits = max(1, round(np.log2(max(vectors.count(), 2) / GROUP * 2)))
 
     edges = _best(_by_planes(vectors, bits, 0, least), least).checkpoint()
-    before, seed = -1.0, 1
+    rounds, seed = _rounds(bits, least), 1
     while True:
         found = edges.drop("listed").unionByName(_by_planes(vectors, bits, seed, least)).unionByName(_descend(edges.where("listed"), vectors, seed, least))
         edges = _best(found, least).checkpoint()
+        seed += 1
+        if seed < rounds:
+            continue
         components = connected_components(edges.where("joined").select("a", "b")).checkpoint()
-        recall = _audit(vectors, components, least)
-        if recall >= RECALL or recall <= before:
+        if _audit(vectors, components, least) >= RECALL:
             break
-        before, seed = recall, seed + 1
 
     sizes = components.groupBy("component").agg(F.count("*").alias("n"))
     linked = components.join(sizes, "component").join(vectors, F.col("node") == F.col("id")).select("id", "vector", "component", "n")

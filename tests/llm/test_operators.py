@@ -143,6 +143,18 @@ def test_links_between_groups_of_copies(spark):
     assert all(found[i] == (23, 0) for i in range(24))
 
 
+def test_audit_sees_missed_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    pairs = np.repeat(rng.normal(size=(20, 32)), 2, axis=0)
+    x = np.concatenate([np.tile(rng.normal(size=32), (300, 1)), pairs])
+    vectors = spark.createDataFrame([(i, v, 32) for i, v in enumerate(x.tolist())], "id long, vector array<double>, dimension long")
+    large = [(i, 0) for i in range(300)]
+    missed = spark.createDataFrame(large, "node long, component long")
+    assert neighbours._audit(vectors, missed, 0.9) == pytest.approx(1 / 41)
+    whole = spark.createDataFrame(large + [(i, i - i % 2) for i in range(300, 340)], "node long, component long")
+    assert neighbours._audit(vectors, whole, 0.9) == 1.0
+
+
 def test_secrets_in_layers():
     # All credentials here are made up for the test.
     secret = "password = hunter2hunter2"
