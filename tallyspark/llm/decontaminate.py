@@ -1,18 +1,16 @@
-"""Benchmark passages in training documents, by SimHash and exact checks.
-
-Windows of each document, about as long as the benchmark's items, get 64-bit
-SimHash fingerprints of their words, heavier for longer words. Document
-windows start at every fourth word and item windows at the four words that
-these can meet, so a passage is always compared in step. Fingerprints are cut
-into four blocks: of two within ``RADIUS`` bits, one block differs by one bit
-at most, and an index of the items' blocks and of their one-bit neighbours
-finds all such pairs. An exact weighted similarity of five-word shingles then
-decides.
+"""Benchmark passages in training documents, by rare shingles and exact checks.
+
+A passage counts if a window of the document, as long as the item, has a
+weighted similarity of five-word shingles of ``least`` or more. Such a window
+can lack only a small part of the item's weight. So of each item a few shingles
+are indexed that together weigh more than that part: every such window holds
+one of them. All windows around a shingle that is found are then compared
+exactly, and no passage is missed, wherever words were changed, added or lost.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -23,10 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.scans import Kept, scan_texts, words_of
 
-STEP, RADIUS, SHINGLE = 4, 7, 5
-
-#: Lengths of windows in words; an item takes the longest that fits into it wherever it starts.
-SIZES = (4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 256, 512, 1024)
+SHINGLE = 5
 
 #: Items that are broadcast at once; a larger benchmark is searched in several passes.
 ITEMS = 20_000
@@ -34,20 +29,15 @@ ITEMS = 20_000
 #: Words whose hashes a worker remembers; a full memory starts anew.
 CACHE = 500_000
 
+#: Bits of a hash by which most shingles of a document are ruled out.
+FILTER = 22
 
-class Words(dict):
-    """Numbers words and holds for each the signed weight of every fingerprint bit; number 0 stands for no word."""
 
-    def __init__(self):
-        self.bits = np.zeros((1024, 64), np.int8)
+class Words(dict):
+    """The hash of each word."""
 
     def __missing__(self, word: bytes) -> int:
-        n = len(self) + 1
-        if n == len(self.bits):
-            self.bits = np.concatenate([self.bits, np.zeros_like(self.bits)])
-        raw = np.frombuffer(xxhash.xxh3_64_digest(word), np.uint8)
-        self.bits[n] = (np.unpackbits(raw).astype(np.int8) * 2 - 1) * min(len(word), 9)
-        self[word] = n
+        self[word] = n = xxhash.xxh3_64_intdigest(word)
         return n
 
 
@@ -66,10 +56,60 @@ def similarity(a: Counter, b: Counter) -> float:
     return common / (a.total() + b.total() - common) if common else 0.0
 
 
-def fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """Fingerprints of all windows of ``size`` words; ``sums`` are running sums over every fourth word."""
-    n = size // STEP
-    return np.packbits(sums[n:] > sums[:-n], axis=1).view(np.uint64).ravel()
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, given the words' hashes."""
+    n = max(len(words) - size + 1, 0)
+    total = np.zeros(n, np.uint64)
+    for i in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
+    return total ^ (total >> np.uint64(29))
+
+
+class Item:
+    """A benchmark item; its shingles have five words, or all words of a shorter item."""
+
+    def __init__(self, key: object, words: list[bytes]):
+        self.key, self.length, self.size = key, len(words), min(len(words), SHINGLE)
+        self.weights = shingle_weights(words)
+        self.total = self.weights.total()
+
+    def telling(self, held: Counter, least: float) -> list[tuple]:
+        """Shingles, those of few items first, one of which is in any window of similarity ``least``."""
+        chosen, weight = [], 0
+        for shingle in sorted(self.weights, key=lambda s: (held[s], -self.weights[s], s)):
+            if weight > (1 - least) * self.total + 1e-6:
+                break
+            chosen.append(shingle)
+            weight += self.weights[shingle]
+        return chosen
+
+    def best_window(self, doc: list[bytes], first: int, last: int, least: float) -> tuple[float, int]:
+        """The highest similarity of the windows that start from ``first`` to ``last``, and minus the first such start."""
+        span = self.length - self.size + 1
+        shingles = [tuple(doc[i : i + self.size]) for i in range(first, min(last + span, len(doc) - self.size + 1))]
+        sizes = [sum(map(len, s)) for s in shingles]
+        if sum(n for s, n in zip(shingles, sizes) if s in self.weights) < least * self.total - 1e-6:
+            return 0.0, -first
+        held: Counter = Counter()
+        common = total = 0
+        best = 0.0, -first
+        for i, (shingle, n) in enumerate(zip(shingles + [()] * (span - 1), sizes + [0] * (span - 1))):
+            total += n
+            if shingle in self.weights:
+                held[shingle] += n
+                common += n if held[shingle] <= self.weights[shingle] else 0
+            start = i - span + 1
+            if start < 0:
+                continue
+            if start > last - first:
+                break
+            best = max(best, (common / (self.total + total - common), -first - start))
+            gone = shingles[start]
+            total -= sizes[start]
+            if gone in self.weights:
+                common -= sizes[start] if held[gone] <= self.weights[gone] else 0
+                held[gone] -= sizes[start]
+        return best
 
 
 class ItemIndex:
@@ -77,75 +117,52 @@ class ItemIndex:
 
     def __init__(self, items: tuple[tuple[object, str], ...], least: float):
         self.least, self.words = least, Words()
-        self.items = [(key, w, shingle_weights(w)) for key, w in ((k, words_of(x)) for k, x in items)]
-        by_size = defaultdict(list)
-        for n, (_, words, _) in enumerate(self.items):
-            if sizes := [s for s in SIZES if s + STEP - 1 <= len(words)]:
-                for shift in range(STEP):
-                    sums = self.sums([words[shift : shift + sizes[-1]]])[0]
-                    by_size[sizes[-1]].append((fingerprints(sums, sizes[-1])[0], n, shift))
-        self.blocks = {}
-        for size, found in by_size.items():
-            prints = np.array([x[0] for x in found], np.uint64)
-            near = np.array([0, *(1 << np.arange(16))], np.uint16)
-            tables = []
-            for values in prints.view(np.uint16).reshape(-1, 4).T:
-                keys = (values[:, None] ^ near).ravel()
-                order = np.argsort(keys, kind="stable")
-                tables.append((np.searchsorted(keys[order], np.arange(65537)), order // len(near)))
-            self.blocks[size] = prints, np.array([x[1:] for x in found]), tables
-
-    def sums(self, docs: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """Running sums of the bits' weights over every fourth word of all documents, and where each document starts in them."""
-        if len(self.words) > CACHE:
-            self.words = Words()
-        numbers: list[int] = []
-        starts = []
-        for words in docs:
-            starts.append(len(numbers) // STEP)
-            numbers += map(self.words.__getitem__, words)
-            numbers += [0] * (-len(numbers) % STEP)
-        number = np.array(numbers, np.int32)
-        total = np.zeros((len(number) // STEP + 1, 64), np.int32)
-        for at in range(0, len(number), 1 << 16):  # small steps stay in the processor's cache
-            part = number[at : at + (1 << 16)]
-            steps = self.words.bits[part[::STEP]].astype(np.int16)
-            for i in range(1, STEP):
-                steps += self.words.bits[part[i::STEP]]
-            total[at // STEP + 1 : at // STEP + 1 + len(steps)] = steps
-        return np.cumsum(total, axis=0, out=total), np.array(starts)
-
-    def pairs(self, total: np.ndarray) -> set[tuple[int, int, int]]:
-        """Windows (by number), items and shifts whose fingerprints are within the radius."""
-        close = set()
-        for size, (prints, owners, tables) in self.blocks.items():
-            if len(total) <= size // STEP:
-                continue
-            own = fingerprints(total, size)
-            for (bounds, rows), values in zip(tables, own.view(np.uint16).reshape(-1, 4).T):
-                first = bounds[values]
-                count = bounds[values.astype(np.int32) + 1] - first
-                hit = np.flatnonzero(count)
-                window = np.repeat(hit, count[hit])
-                inner = np.arange(len(window)) - np.repeat(np.cumsum(count[hit]) - count[hit], count[hit])
-                row = rows[first[window] + inner]
-                near = np.bitwise_count(own[window] ^ prints[row]) <= RADIUS
-                close.update(zip(window[near].tolist(), *owners[row[near]].T.tolist()))
-        return close
+        self.items = [Item(k, w) for k, w in ((k, words_of(x)) for k, x in items) if w]
+        held = Counter(s for item in self.items for s in item.weights)
+        self.tables = {}
+        for size in {item.size for item in self.items}:
+            found = [(s, n) for n, item in enumerate(self.items) if item.size == size for s in item.telling(held, least)]
+            hashes = np.concatenate([shingle_hashes(self.hashes(s), size) for s, _ in found])
+            order = np.argsort(hashes, kind="stable")
+            some = np.zeros(1 << FILTER, bool)
+            some[hashes >> np.uint64(64 - FILTER)] = True
+            self.tables[size] = some, hashes[order], np.array([n for _, n in found])[order]
+
+    def hashes(self, words: list[bytes] | tuple[bytes, ...]) -> np.ndarray:
+        return np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
+
+    def places(self, doc: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Items and places in the document where one of their indexed shingles stands, in order."""
+        words = self.hashes(doc)
+        for size, (some, hashes, owners) in self.tables.items():
+            own = shingle_hashes(words, size)
+            at = np.flatnonzero(some[own >> np.uint64(64 - FILTER)])
+            first, end = np.searchsorted(hashes, own[at]), np.searchsorted(hashes, own[at], side="right")
+            for i in np.flatnonzero(end > first):
+                for n in owners[first[i] : end[i]]:
+                    yield int(n), int(at[i])
 
     def scan(self, texts: list[str | None]) -> list[list[dict]]:
         """The items found in each text."""
-        docs = [words_of(x) for x in texts]
-        total, starts = self.sums(docs)
-        best: list[dict] = [{} for _ in docs]
-        for window, n, shift in self.pairs(total):
-            doc = int(np.searchsorted(starts, window, side="right")) - 1
-            key, words, weights = self.items[n]
-            start = max(STEP * (window - int(starts[doc])) - shift, 0)
-            share = similarity(weights, shingle_weights(docs[doc][start : start + len(words)]))
-            if share >= self.least:
-                best[doc][key] = max(best[doc].get(key, (0.0, 0)), (share, -start))
-        return [[{"item": k, "similarity": s, "word": -at} for k, (s, at) in sorted(found.items())] for found in best]
+        return [self.scan_words(words_of(x)) for x in texts]
+
+    def scan_words(self, doc: list[bytes]) -> list[dict]:
+        if len(self.words) > CACHE:
+            self.words = Words()
+        ranges: dict[int, list[list[int]]] = {}  # by item: first and last starts of windows to compare
+        for n, at in self.places(doc):
+            first, known = max(at - self.items[n].length + self.items[n].size, 0), ranges.setdefault(n, [])
+            if known and first <= known[-1][1] + 1:
+                known[-1][1] = at
+            else:
+                known.append([first, at])
+        best: dict = {}
+        for n, known in ranges.items():
+            item = self.items[n]
+            found = max(item.best_window(doc, first, last, self.least) for first, last in known)
+            if found[0] >= self.least:
+                best[item.key] = max(best.get(item.key, (0.0, 0)), found)
+        return [{"item": k, "similarity": s, "word": -at} for k, (s, at) in sorted(best.items())]
 
 
 def _scans(docs: DataFrame, benchmark: DataFrame, item: str, item_text: str, least: float) -> Iterator[Callable[[DataFrame, str, str], DataFrame]]:
@@ -168,9 +185,9 @@ def find_benchmark_items(
 ) -> DataFrame:
     """``key``, ``item``, ``similarity`` and first ``word`` of each benchmark item in each document, at its best place.
 
-    Words are runs of letters and digits, whatever their case. Items of fewer
-    than seven words, which any text may hold by chance, and null texts match
-    nothing. Repeated documents give repeated rows.
+    Words are runs of letters and digits, whatever their case. Items of up to
+    five words match exactly; null texts and items without words match nothing.
+    Repeated documents give repeated rows.
     """
     found = reduce(DataFrame.unionByName, (scan(docs, key, text) for scan in _scans(docs, benchmark, item, item_text, least)))
     return found.select(key, F.explode("found").alias("found")).select(key, F.col("found.item").alias(item), "found.similarity", "found.word")

@@ -186,6 +186,30 @@ def test_benchmark_items(spark, corpus):
     assert decontaminate.drop_contaminated(corpus[1], benchmark).count() == corpus[1].count()
 
 
+def test_edited_benchmark_items_match_all_windows():
+    # The edits are made up for the test.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 8)))
+    items = [(n, " ".join(word() for _ in range(size))) for n, size in enumerate([1, 3, 5, 6, 9, 20, 40, 59, 59, 90] * 2)] + [(20, "ab cd " * 20)]
+    docs = []
+    for _ in range(600):
+        words = rng.choice(items)[1].split()
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(words) + 1)
+            words[at : at + rng.randint(0, 2)] = [word() for _ in range(rng.randint(0, 2))]
+        words = words[rng.choice([0, 0, 5]) :]
+        docs.append(" ".join([word() for _ in range(rng.randint(0, 9))] + words + [word() for _ in range(rng.randint(0, 9))]))
+    weights = [(n, len(x.split()), decontaminate.shingle_weights(x.encode().split())) for n, x in items]
+    found = decontaminate.ItemIndex(tuple(items), 0.8).scan(docs)
+    for doc, own in zip(docs, found):
+        w, want = doc.encode().split(), []
+        for n, size, item in weights:
+            share, at = max(((decontaminate.similarity(item, decontaminate.shingle_weights(w[i : i + size])), -i) for i in range(len(w))), default=(0, 0))
+            want += [{"item": n, "similarity": share, "word": -at}] if share >= 0.8 else []
+        assert own == want
+    assert sum(x["similarity"] < 1 for own in found for x in own) > 50
+
+
 def test_language_on_held_out_texts(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     model = language.train(docs.where("doc_id % 4 <> 2"))
