@@ -17,6 +17,7 @@ import bz2
 import lzma
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,8 @@ URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,5});|&#([0-9]{1,6});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![^\s\"'<,;)])")
+
 Spans = Callable[[int, int], tuple[int, int]]
 
 
@@ -63,23 +66,21 @@ def unicode_piece(m: re.Match) -> tuple[str, list[int]]:
 
 
 def unescaped(text: str, escapes: re.Pattern, piece: Callable) -> Iterator[tuple[str, Spans]]:
-    """One layer for each run without white space that holds escapes."""
-    for run in re.finditer(r"\S+", text):
-        if not escapes.search(run[0]):
-            continue
-        out, edges, at = [], [], 0
-        for m in escapes.finditer(run[0]):
-            out.append(run[0][at : m.start()])
-            edges += range(at, m.start())
-            chars, widths = piece(m)
-            out.append(chars)
-            at = m.start()
-            for width in widths:
-                edges.append(at)
-                at += width
-        out.append(run[0][at:])
-        edges += range(at, len(run[0]) + 1)
-        yield "".join(out), lambda a, b, edges=edges, start=run.start(): (start + edges[a], start + edges[b])
+    """The whole text with its escapes decoded, so that names stay beside their values; nothing if it has none."""
+    out, edges, at = [], array("q"), 0
+    for m in escapes.finditer(text):
+        out.append(text[at : m.start()])
+        edges.extend(range(at, m.start()))
+        chars, widths = piece(m)
+        out.append(chars)
+        at = m.start()
+        for width in widths:
+            edges.append(at)
+            at += width
+    if out:
+        out.append(text[at:])
+        edges.extend(range(at, len(text) + 1))
+        yield "".join(out), lambda a, b: (edges[a], edges[b])
 
 
 def unpacked(raw: bytes) -> bytes | None:
@@ -96,30 +97,64 @@ def unpacked(raw: bytes) -> bytes | None:
     return None
 
 
+def wrapped_lines(text: str, first: re.Match) -> list[tuple[int, int]]:
+    """Where the lines of a base64 run stand that starts with ``first``: all between the first and the last are equally long."""
+    spans, width = [first.span()], 0
+    while text[spans[-1][1] - 1] != "=" and (m := NEXT_LINE.match(text, spans[-1][1])):
+        length = m.end(1) - m.start(1)
+        if width and length > width:
+            break
+        spans.append(m.span(1))
+        if width and length < width:
+            break
+        width = length
+    return spans
+
+
+def decode_run(text: str, spans: list[tuple[int, int]]) -> tuple[str, Spans] | None:
+    """The text, or compressed text, in a base64 run of one or more lines; None if it holds neither."""
+    code = "".join(text[a:b] for a, b in spans).rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        raw = base64.b64decode(code[: len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
+    except binascii.Error:
+        return None
+    whole = False
+    while (inner := unpacked(raw)) is not None:
+        raw, whole = inner, True
+    try:
+        layer = raw.decode()
+    except UnicodeDecodeError:
+        return None
+    if whole:
+        return layer, lambda a, b: (spans[0][0], spans[-1][1])
+    if not layer.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
+        return None
+    at = array("q", [0])
+    for c in layer:
+        at.append(at[-1] + len(c.encode()))
+    places = array("q")
+    for a, b in spans:
+        places.extend(range(a, b))
+    return layer, lambda a, b: (places[min(at[a] * 4 // 3, len(places) - 1)], places[max(min(-(-at[b] * 4 // 3), len(places)) - 1, 0)] + 1)
+
+
 def decoded_base64(text: str) -> Iterator[tuple[str, Spans]]:
-    """One layer for each base64 run that holds text or compressed text."""
+    """One layer for each base64 run that holds text or compressed text; a run may be wrapped over lines."""
+    done = tried = 0
     for run in BASE64.finditer(text):
-        code = run[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            raw = base64.b64decode(code[: len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
-        except binascii.Error:
-            continue
-        whole = False
-        while (inner := unpacked(raw)) is not None:
-            raw, whole = inner, True
-        try:
-            layer = raw.decode()
-        except UnicodeDecodeError:
-            continue
-        if not whole and not layer.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
+        if run.start() < done:
             continue
-        if whole:
-            yield layer, lambda a, b, m=run: m.span()
-        else:
-            at = [0]
-            for c in layer:
-                at.append(at[-1] + len(c.encode()))
-            yield layer, lambda a, b, at=at, m=run: (m.start() + at[a] * 4 // 3, min(m.end(), m.start() + -(-at[b] * 4 // 3)))
+        found = None
+        if run.start() >= tried:
+            spans = wrapped_lines(text, run)
+            tried = spans[-1][0]
+            # A long word before the run, or a short one after it, may look like one of its lines.
+            for part in (spans, spans[:-1], spans[1:], spans[1:-1]):
+                if len(part) > 1 and (found := decode_run(text, part)):
+                    done = part[-1][1]
+                    break
+        if found := found or decode_run(text, [run.span()]):
+            yield found
 
 
 def layers_in(text: str) -> Iterator[tuple[str, Spans]]:

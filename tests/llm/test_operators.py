@@ -167,6 +167,22 @@ def test_secrets_in_layers():
     assert secrets.scan_layers("token=short AKIA123 deadbeef") == []
 
 
+def test_secrets_beside_escapes_and_in_wrapped_lines():
+    # All credentials here are made up for the test.
+    for text in ("token = ab%2Bcdefghijklmn", '"token": "ab\\u002Fcdefghijklmn"'):
+        found = [s for s in secrets.scan_layers(f"see {text}") if s["hidden"]]
+        assert [(s["kind"], s["end"]) for s in found] == [("assign", 4 + len(text.rstrip('"')))]
+    rng = random.Random(1)
+    plain = " ".join("".join(rng.choices("ghijklmnop", k=15)) for _ in range(9)) + " password = hunter2hunter2 " + "so it goes on " * 9
+    for raw in (plain.encode(), gzip.compress(plain.encode())):
+        for width in (64, 76):
+            code = base64.b64encode(raw).decode()
+            lines = "\n".join(code[i : i + width] for i in range(0, len(code), width))
+            for text in (lines, f"see\n{lines}\nthere", f"internationalisation\n{lines}\n"):
+                found = secrets.scan_layers(text)
+                assert [(s["kind"], s["hidden"]) for s in found] == [("assign", True)]
+
+
 def test_licences(spark):
     texts = ["Released under the MIT License.", "Licensed under CC BY-NC 4.0.", "mit; LICENSE", None, "", "no licence here"]
     found = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
