@@ -4,9 +4,9 @@ A worklist holds the layers of a text still to be read, at first the text
 itself. Each layer is scanned for secrets and for encoded runs: URL escapes,
 Unicode escapes, base64, and compressed data inside base64. Every run that
 decodes to text joins the worklist as a layer of its own, until no new layer
-appears; a layer seen before is not read again, so cycles end. Each layer maps
-its positions back to the text, so a secret is reported where it stands in the
-document.
+appears; a layer seen before at the same place is not read again, so cycles
+end. Each layer maps its positions back to the text, so a secret is reported
+where it stands in the document.
 """
 
 from __future__ import annotations
@@ -169,18 +169,18 @@ def layers_in(text: str) -> Iterator[tuple[str, Spans]]:
 def scan_layers(text: str) -> list[dict]:
     """All secrets of a text and of the layers in it, by place; ``hidden`` is false for those that stand plainly."""
     plain = set(secrets_in(text))
-    hidden, seen = set(), {text}
+    hidden, seen = set(), {(0, len(text), text)}
     work: list[tuple[str, Spans]] = [(text, lambda a, b: (a, b))]
     while work:
         layer, place = work.pop()
         for inner, inside in layers_in(layer):
-            if inner in seen:
-                continue
-            seen.add(inner)
 
             def outer(a: int, b: int, inside=inside, place=place) -> tuple[int, int]:
                 return place(*inside(a, b))
 
+            if not inner or (layer_at := (*outer(0, len(inner)), inner)) in seen:
+                continue
+            seen.add(layer_at)
             for start, kind, end in secrets_in(inner):
                 a, b = outer(start, end)
                 hidden.add((a, kind, b))

@@ -183,6 +183,13 @@ def test_secrets_beside_escapes_and_in_wrapped_lines():
                 assert [(s["kind"], s["hidden"]) for s in found] == [("assign", True)]
 
 
+def test_repeated_encoded_secrets_are_all_listed():
+    # The credential here is made up for the test.
+    code = base64.b64encode(b"password = hunter2hunter2").decode()
+    found = secrets.scan_layers(f"{code} and {quote(code)} and {code}")
+    assert len(found) == 3 and len({s["start"] for s in found}) == 3
+
+
 def test_licences(spark):
     texts = ["Released under the MIT License.", "Licensed under CC BY-NC 4.0.", "mit; LICENSE", None, "", "no licence here"]
     found = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
