@@ -3,9 +3,9 @@
 Each template is a known notice. The words of all templates are weighed by how
 few documents hold them. A file is searched for every template's rarest words
 only; where they stand, their distances from the template's start are
-intersected, and a place where enough of them agree is a candidate. There the
-template's share of matching words is measured and its key phrases are
-verified.
+intersected, and a place where enough of them nearly agree is a candidate. There
+the template's share of words that match in order is measured, a few words more
+or less between them allowed, and its key phrases are verified.
 """
 
 from __future__ import annotations
@@ -26,13 +26,23 @@ NOTICES = [
     ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "the mit license", "released under the mit license"),
     ("apache", "apache license", "licensed under the apache license version 2 0"),
+    ("apache", "apache 2 0", "licensed under apache 2 0"),
+    ("gpl", "gnu general public license", "licensed under the gnu general public license"),
     ("gpl", "gnu general public license", "this work is licensed under the gnu general public license version 3"),
     ("gpl", "gnu general public license", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("lgpl", "gnu lesser general public license", "licensed under the gnu lesser general public license version"),
+    ("lgpl", "gnu lesser general public license", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("bsd", "bsd license", "released under the bsd license"),
     ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc", "licensed under cc by", "licensed under cc by nc 4 0"),
-    ("cc", "creative commons", "this work is licensed under a creative commons attribution 4 0 international license"),
+    *(("cc", f"cc {kind}", f"licensed under cc {kind} 4 0") for kind in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")),
+    *(
+        ("cc", "creative commons", f"licensed under a creative commons attribution {kind}4 0 international license")
+        for kind in ("", "sharealike ", "noderivatives ", "noncommercial ", "noncommercial sharealike ", "noncommercial noderivatives ")
+    ),
+    ("cc", "cc0", "licensed under cc0 1 0"),
+    ("mpl", "mozilla public license", "licensed under the mozilla public license version 2 0"),
+    ("isc", "isc license", "released under the isc license"),
     ("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("unlicense", "public domain", "this is free and unencumbered software released into the public domain"),
 ]
@@ -40,6 +50,20 @@ NOTICES = [
 #: Words of a notice that are looked up, and the share of a notice's weight that must match.
 RARE, LEAST = 4, 0.8
 
+#: Places by which a notice's words may be out of step.
+DRIFT = 3
+
+
+def matched(notice: list[bytes], there: list[bytes], weights: dict[bytes, float]) -> float:
+    """The greatest weight of words of ``notice`` that stand in ``there`` in the same order."""
+    best = [0.0] * (len(there) + 1)
+    for word in notice:
+        before = 0.0
+        for i, other in enumerate(there, 1):
+            before, best[i] = best[i], before + weights[word] if word == other else max(best[i], best[i - 1])
+    return best[-1]
+
+
 def document_frequencies(docs: DataFrame, text: str) -> dict[bytes, int]:
     """How many documents hold each word of the notices."""
     wanted = frozenset(w for _, _, notice in NOTICES for w in notice.encode().split())
@@ -77,13 +101,12 @@ class NoticeIndex:
                         phrases.append({"label": label, "word": start})
                 votes.update((n, at - i) for n, i in self.postings.get(word, ()))
         best, labels = float(bool(phrases)), set()
-        for (n, start), found in votes.items():
+        for n, start in votes:
             label, need, notice = self.notices[n]
-            if found < self.least[n]:
+            if sum(votes[n, start + i] for i in range(-DRIFT, DRIFT + 1)) < self.least[n]:
                 continue
-            there = words[max(start, 0) : start + len(notice)]
-            whole = sum(self.weights[w] for w in notice)
-            share = sum(self.weights[w] for w, x in zip(notice[max(-start, 0) :], there) if w == x) / whole
+            there = words[max(start - DRIFT, 0) : max(start + len(notice) + DRIFT, 0)]
+            share = matched(notice, there, self.weights) / sum(self.weights[w] for w in notice)
             if share >= LEAST and any(there[i : i + len(need)] == need for i in range(len(there))):
                 labels.add(label)
                 best = max(best, share)

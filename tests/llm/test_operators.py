@@ -209,6 +209,19 @@ def test_benchmark_items(spark, corpus):
     assert decontaminate.drop_contaminated(corpus[1], benchmark).count() == corpus[1].count()
 
 
+def test_variants_of_licence_notices(spark):
+    texts = {
+        "Licensed under CC BY 4.0.": "cc",
+        "Licensed under CC BY-SA 4.0": "cc",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc",
+        "Redistribution and use of this in source and binary forms, with or without any modification, are permitted provided that the following conditions are met": "bsd",
+        "Permission is hereby granted, free of charge, to any person obtaining copy of this software and the associated documentation files": "mit",
+    }
+    rows = [*enumerate([*texts, *["nothing is licensed under this"] * 20])]
+    found = {r.doc_id: r.notices for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [found[i] for i in range(len(rows))] == [[x] for x in texts.values()] + [[]] * 20
+
+
 def test_edited_benchmark_items_match_all_windows():
     # The edits are made up for the test.
     rng = random.Random(3)
