@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import byte_bpe, decontaminate, language, licenses, lines, neighbours, secrets, shingles, substrings, token_counts
+from tallyspark.llm import byte_bpe, decontaminate, language, licenses, lines, negatives, neighbours, resampling, secrets, shingles, substrings, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +108,23 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by how its words resemble those of the benchmark, and the rank of the tenth that is drawn."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; the labels of every seventh are moved on by one, as after a mistaken annotation."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(_table(spark, data_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents, held out by a checksum of their ids, are never learned from."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, data_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

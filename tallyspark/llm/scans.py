@@ -84,6 +84,36 @@ def scan_texts(docs: DataFrame, key: str, text: str, fields: str, make: Callable
     return docs.mapInArrow(run, types).withColumnRenamed("key", key)
 
 
+def gather_texts(docs: DataFrame, text: str, fields: str, work: Callable[[Iterator[list[list]]], Iterable[list]], *beside: str) -> DataFrame:
+    """What tasks gather from all their texts: rows of ``fields`` that ``work`` yields, as one column for each field.
+
+    ``work`` takes a task's slices, each the list of texts (null: None) and a
+    list for each column ``beside``, and may yield rows at any time.
+    """
+    docs = docs.select(F.col(text).cast("string").alias("text"), *beside)
+    types = _parse_datatype_string(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = ([part.column(c).to_pylist() for c in ("text", *beside)] for batch in batches for part in text_slices(batch, "text"))
+        for columns in work(slices):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=types.names)
+
+    return docs.mapInArrow(run, types)
+
+
+def word_portions(text: str | None, limit: int = 1 << 20) -> Iterator[bytes]:
+    """A text for splitting into words: UTF-8 in lower case, a space for each byte outside words, in portions that cut no word.
+
+    Portions hold about ``limit`` bytes, or one word if that is longer.
+    """
+    data = (text or "").encode(errors="surrogatepass").translate(WORD_BYTES)
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + limit) if start + limit < len(data) else -1
+        yield data[start : end if end >= 0 else len(data)]
+        start = end if end >= 0 else len(data)
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows``, written once as a table below the session's shared folder."""
     path = run_directory(rows.sparkSession, name)
