@@ -126,5 +126,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = _table(spark, data_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out).select("doc_id", "toxic")
+    labels = labels.hint("merge")  # labels grow with the documents, so they are never sent whole to every worker
     model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
