@@ -173,3 +173,19 @@ def round_trip(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "te
         return lambda texts: [ids := encoder([x or "" for x in texts]), encoder.decode(ids)]
 
     return scan_texts(docs, key, text, "token_ids binary, decoded binary", make)
+
+
+def encode_checked(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``encode``, and whether the ids decode to ``exact``ly the text's bytes; the texts themselves stay in the workers."""
+    table = docs.sparkSession.sparkContext.broadcast(read_bytes(ranks))
+
+    def make():
+        encoder = Kept.get(Encoder, table.value)
+
+        def work(texts: list[str | None]) -> list[list]:
+            ids = encoder([x or "" for x in texts])
+            return [ids, [encoder.decode([i])[0] == (x or "").encode() for i, x in zip(ids, texts)]]
+
+        return work
+
+    return scan_texts(docs, key, text, "token_ids binary, exact boolean", make)

@@ -71,6 +71,7 @@ def test_token_counts_and_ids(corpus, empty):
     for found in (byte_bpe.round_trip(docs, ranks), byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)):
         found = found.collect()
         assert {r.doc_id: bytes(r.token_ids) for r in found} == ids and {r.doc_id: bytes(r.decoded) for r in found} == text
+    assert {r.doc_id: (bytes(r.token_ids), r.exact) for r in byte_bpe.encode_checked(docs, ranks).collect()} == {i: (x, True) for i, x in ids.items()}
     assert byte_bpe.round_trip(empty, ranks).count() == 0
 
 
