@@ -42,12 +42,11 @@ def decontaminate_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to exactly its text."""
+    """Token ids of every document, and whether they decode to exactly its text; a null text has no ids."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = docs.select(F.struct("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text")).alias("row"), "text")
-    decoded = byte_bpe.round_trip(rows, ranks, key="row")
-    exact = F.col("decoded") == F.col("row.text").cast("binary")
-    return decoded.select("row.doc_id", "row.lang", "row.source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", exact.alias("exact"))
+    rows = docs.select(F.struct("doc_id", "lang", "source").alias("row"), "text")
+    encoded = byte_bpe.encode_checked(rows, ranks, key="row")
+    return encoded.select("row.*", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "exact")
 
 
 STAGES = [
