@@ -24,8 +24,8 @@ from tallyspark.operators.quality import checks_sql
 from tallyspark.operators.staging import with_ctes
 from tallyspark.operators.quality import DECLARED_CHECKS, checks_for, run_checks
 from tallyspark.plans.models import ShopModels
-from tallyspark.sinks.incremental import _drop_partitions
-from tallyspark.sinks.tables import layout, publish_view, write_table
+from tallyspark.sinks.journal import SWAP, Journal, finish_open_swap, stage_rows
+from tallyspark.sinks.tables import publish_view, write_table
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,7 @@ LAYERS = {
     "mart_customer_lifetime_value": "marts",
     "agg_daily_revenue": "reports",
     "rpt_customer_lifetime_value": "reports",
+    "run_results": "checks",
 }
 
 # Physical layout of the stored models: (partition column, cluster keys, balance).
@@ -119,7 +120,7 @@ def build_all(spark: SparkSession, models: ShopModels, wh: Warehouse) -> Project
     t["agg_daily_revenue"] = store(
         spark,
         star.agg_daily_revenue(
-            t["fct_orders"], t["dim_customers"], models._hot(t["dim_customers"].select("customer_sk_id", "country"), "customer", True)
+            t["fct_orders"], t["dim_customers"], models.hot_customers(t["dim_customers"])
         ),
         wh,
         "agg_daily_revenue",
@@ -160,38 +161,18 @@ def backfill_daily_revenue(
     pushed to the order scan); a day's revenue and distinct counts only
     involve that day's rows, so the restricted build equals the full build
     on those days. Only the range's day partitions are rewritten; a day that
-    no longer has rows is dropped. The mart's checks run on the new days.
+    no longer has rows is dropped. A backfill that stopped while it replaced
+    days is completed by the next one. The mart's checks run on the new days.
     """
     lo, hi = _day_start(first_day), _day_start(last_day + timedelta(days=1))
     in_range = models.stg_orders.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
     sub = models.with_orders(in_range)
-    fresh = marts.mart_daily_revenue(sub.int_orders_enriched)
-    stage_cols = fresh.columns
-    before = {
-        r[0]
-        for r in spark.read.parquet(path)
-        .where((F.col("date_day") >= F.lit(first_day)) & (F.col("date_day") <= F.lit(last_day)))
-        .select("date_day")
-        .distinct()
-        .collect()
-    }
-    from tallyspark.sinks.workspace import remove_own_path, run_directory
-
-    stage = run_directory(spark, "backfill-stage")
-    fresh.write.mode("overwrite").parquet(stage)
-    try:
-        staged = spark.read.parquet(stage)
-        now = {r[0] for r in staged.select("date_day").distinct().collect()}
-        if now:
-            arranged, _ = layout(staged, "date_day", cluster_by=("channel", "country"))
-            arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_day").parquet(path)
-        emptied = sorted(before - now)
-        if emptied:
-            schema = staged.drop("date_day").schema
-            _drop_partitions(spark, path, "date_day", schema, emptied)
-    finally:
-        remove_own_path(spark, stage)
-    table = spark.read.parquet(path).select(*stage_cols)
+    fresh, journal = marts.mart_daily_revenue(sub.int_orders_enriched), Journal(spark, path)
+    finish_open_swap(journal, path, "date_day", ("channel", "country"), "hash")
+    stage_rows(journal, fresh)
+    journal.start(SWAP, partitions=[first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)])
+    finish_open_swap(journal, path, "date_day", ("channel", "country"), "hash")
+    table = spark.read.parquet(path).select(*fresh.columns)
     replaced = table.where((F.col("date_day") >= F.lit(first_day)) & (F.col("date_day") <= F.lit(last_day)))
     rows = report_checks(run_checks({"mart_daily_revenue": replaced}, checks_for("mart_daily_revenue")), "backfill")
     return replaced, rows

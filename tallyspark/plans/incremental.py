@@ -1,4 +1,4 @@
-"""Incremental load of the order fact from the daily change extracts.
+"""Loads of the order fact from the snapshot and the daily change extracts.
 
 The first run creates the full fact. Each later run applies the change
 batches not yet applied, in ascending batch order: a batch's rows are
@@ -11,6 +11,12 @@ Pending batches are applied ``batches_per_merge`` at a time (all at once by
 default). :func:`tallyspark.sinks.incremental.apply_batches` reproduces the
 batch-by-batch marks exactly, and of an order loaded by several batches the
 last one wins, so grouping changes only the number of merges, not the result.
+
+Rows behind the mark are skipped for good, so the fact drifts from the truth.
+:func:`refresh_fact` rebuilds it whole from every order's current version.
+
+A run that stops, wherever it does, is completed by the next one: the fact's
+journal says whether it was being written whole or which merge was under way.
 """
 
 from __future__ import annotations
@@ -23,19 +29,13 @@ from tallyspark.operators.history import _VERSION_CTES, STAGED_CHANGES_SQL
 from tallyspark.operators.staging import STAGING_CTES, with_ctes
 from tallyspark.operators.star import STAR_CTES
 from tallyspark.operators.star import FCT_COLUMNS
+from tallyspark.operators import history
+from tallyspark.operators.quality import checks_for, run_checks
+from tallyspark.plans.build import report_checks
 from tallyspark.plans.models import ShopModels
-from tallyspark.sinks.incremental import (
-    apply_batches,
-    high_water_mark,
-    latest_batch_rows,
-    log_batches,
-    logged_mark,
-    merge_table,
-    new_rows,
-    pending_batches,
-)
+from tallyspark.sinks.incremental import apply_batches, high_water_mark, latest_batch_rows, merge_table, new_rows, pending_batches
+from tallyspark.sinks.journal import CREATE, REFRESH, Journal, finish_open_swap
 from tallyspark.sinks.tables import write_table
-from tallyspark.sinks.workspace import path_exists
 
 CREATED_AT = "created_at"
 UPDATE_CURSOR = "update_time"
@@ -71,6 +71,38 @@ def change_fact_rows(models: ShopModels, staged: DataFrame) -> DataFrame:
     return star.fct_orders(net, models.dim_customers, models.dim_products, extra=("batch_id", "change_id"))
 
 
+#: The fact's partition column and the keys that its files are sorted by.
+FACT_LAYOUT = ("order_date", ("customer_sk_id",))
+
+
+def delivered_batches(raw_changes: DataFrame) -> list[int]:
+    return sorted(r[0] for r in raw_changes.select("batch_id").distinct().collect())
+
+
+def _write_fact(spark: SparkSession, fact: DataFrame, path: str, cursor: str, kind: str = CREATE, batches=()) -> None:
+    """Replace the whole fact, old partitions included; until that is complete the journal asks for it again."""
+    journal = Journal(spark, path)
+    journal.start(kind, batches)
+    write_table(fact, path, partition_by=FACT_LAYOUT[0], cluster_by=FACT_LAYOUT[1], balance="rebalance")
+    journal.finish(high_water_mark(spark.read.parquet(path), cursor_expr(cursor)))
+
+
+def complete_fact(spark: SparkSession, models: ShopModels, raw_changes: DataFrame, path: str, cursor: str = CREATED_AT) -> None:
+    """Carries out what a stopped run has left open, or creates the fact from the snapshot if there is none."""
+    journal = Journal(spark, path)
+    finish_open_swap(journal, path, *FACT_LAYOUT)
+    if journal.open and journal.open.kind == REFRESH:
+        refresh_fact(spark, models, raw_changes, path, cursor)
+    elif not journal.complete:
+        _write_fact(spark, models.fct_orders, path, cursor)
+
+
+def check_fact(models: ShopModels, fact: DataFrame) -> list:
+    """Runs the fact's declared checks and logs those that fail."""
+    tables = {"fct_orders": fact, "dim_customers": models.dim_customers, "dim_products": models.dim_products}
+    return report_checks(run_checks(tables, checks_for("fct_orders")), "fct_orders")
+
+
 def load_fact_incrementally(
     spark: SparkSession,
     models: ShopModels,
@@ -79,33 +111,42 @@ def load_fact_incrementally(
     cursor: str = CREATED_AT,
     batches_per_merge: int | None = None,
 ) -> DataFrame:
-    """Create or update the order-date-partitioned fact at ``path``; returns it read back.
+    """Create or update the order-date-partitioned fact at ``path`` and check it; returns it read back.
 
-    Restartable: batches already logged as applied are skipped, so a load
-    stopped part way resumes at the first batch not yet applied.
+    A load that stopped is completed first. Batches already applied are skipped.
     """
-    if not path_exists(spark, path):
-        write_table(models.fct_orders, path, partition_by="order_date", cluster_by=("customer_sk_id",), balance="rebalance")
-    available = [r[0] for r in raw_changes.select("batch_id").distinct().collect()]
-    pending = pending_batches(spark, path, available)
+    complete_fact(spark, models, raw_changes, path, cursor)
+    journal = Journal(spark, path)
+    pending = pending_batches(journal, delivered_batches(raw_changes))
     step = batches_per_merge or max(len(pending), 1)
     staged = last_change_per_batch(staged_changes(raw_changes))
-    mark = logged_mark(spark, path) if pending else None
-    if pending and mark is None:
-        mark = high_water_mark(spark.read.parquet(path), cursor_expr(cursor))
+    mark = journal.mark
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
         rows = change_fact_rows(models, staged.where(F.col("batch_id").isin(group)))
-        annotated = apply_batches(rows, mark, cursor_expr(cursor), n_batches=len(group))
+        annotated = apply_batches(rows, mark, cursor_expr(cursor))
         loaded = latest_batch_rows(annotated.where(F.col("loads")), "order_sk_id")
-        stats = merge_table(
-            spark, loaded.select(*FCT_COLUMNS), path, "order_sk_id", "order_date", ("customer_sk_id",), cursor_expr(cursor)
-        )
-        after = stats.get("max_cursor")
-        mark_after = mark if after is None else (after if mark is None else max(mark, after))
-        log_batches(spark, path, group, mark, mark_after)
-        mark = mark_after
-    return spark.read.parquet(path).select(*FCT_COLUMNS)
+        mark = merge_table(spark, loaded.select(*FCT_COLUMNS), path, "order_sk_id", *FACT_LAYOUT, cursor_expr(cursor), group, mark)
+    fact = spark.read.parquet(path).select(*FCT_COLUMNS)
+    if pending:
+        check_fact(models, fact)
+    return fact
+
+
+def refresh_fact(spark: SparkSession, models: ShopModels, raw_changes: DataFrame, path: str, cursor: str = CREATED_AT) -> DataFrame:
+    """Full refresh: replace the fact at ``path`` by one built from the current version of every order received so far.
+
+    What the fact held before has no influence. Orders and statuses that the
+    high-water mark has skipped are mended, and later loads go on after the
+    last batch delivered. The fact is checked and returned read back.
+    """
+    batches = delivered_batches(raw_changes)
+    known = staged_changes(raw_changes.where(F.col("batch_id") <= batches[-1])) if batches else None  # a batch that arrives meanwhile is left to the next load
+    current = history.latest_versions(history.versions(models.stg_orders, known)).select(*staging.STG_ORDER_COLUMNS)
+    _write_fact(spark, models.with_orders(current).fct_orders, path, cursor, REFRESH, batches)
+    fact = spark.read.parquet(path).select(*FCT_COLUMNS)
+    check_fact(models, fact)
+    return fact
 
 
 def skipped_change_rows(stg_orders: DataFrame, raw_changes: DataFrame) -> DataFrame:
@@ -189,10 +230,22 @@ def _incremental_sql(cursor: str) -> str:
     return with_ctes(_incremental_ctes(cursor), "SELECT * FROM fct_loaded")
 
 
+FULL_REFRESH_FCT_ORDERS_SQL = with_ctes(
+    {
+        **_VERSION_CTES,
+        "stg_orders_current": f"SELECT {', '.join(staging.STG_ORDER_COLUMNS)} FROM current_state",
+        **{k: v.replace("FROM stg_orders", "FROM stg_orders_current") for k, v in STAR_CTES.items() if k not in STAGING_CTES},
+    },
+    f"SELECT {_FACT_COLS} FROM fct_orders",
+)
+
 LOAD_FCT_ORDERS_INCREMENTAL_SQL = _incremental_sql("created_at")
 LOAD_FCT_ORDERS_BY_UPDATE_CURSOR_SQL = _incremental_sql("coalesce(updated_at, created_at)")
 
 
+# The daily report over the loaded fact in place of the full one.
+NIGHTLY_DAILY_REVENUE_SQL = with_ctes(_incremental_ctes("created_at"), star.AGG_DAILY_REVENUE_BODY.replace("fct_orders", "fct_loaded"))
+
 INCREMENTAL_VS_CURRENT_STATE_SQL = with_ctes(
     {
         **_incremental_ctes("created_at"),

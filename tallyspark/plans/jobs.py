@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import analysis, approx, history, identity, marts, metrics, quality, views
 from tallyspark.operators import models as models_
 from tallyspark.operators.quality import STAGING_ROLES, run_checks
-from tallyspark.plans import build, incremental
+from tallyspark.plans import build, incremental, nightly
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks.workspace import run_directory
 from tallyspark.sources import changes
@@ -242,6 +242,24 @@ def load_fct_orders_by_update_cursor(spark: SparkSession, data_dir: str) -> Data
     return incremental.load_fact_incrementally(spark, m, m.raw_order_changes, path, cursor=incremental.UPDATE_CURSOR)
 
 
+def full_refresh_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact after incremental loads, replaced whole by one from every order's current version."""
+    m = shop_models(spark, data_dir)
+    path = warehouse(spark, "fct-refresh").path("fct_orders")
+    incremental.load_fact_incrementally(spark, m, m.raw_order_changes, path)
+    return incremental.refresh_fact(spark, m, m.raw_order_changes, path)
+
+
+def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue after three nights on one warehouse: the snapshot, the first half of the change batches, then the rest."""
+    m, wh = shop_models(spark, data_dir), warehouse(spark, "nightly")
+    batches = incremental.delivered_batches(m.raw_order_changes)
+    for last in (0, len(batches) // 2, len(batches)):
+        delivered = m.raw_order_changes.where(F.col("batch_id").isin(batches[:last]))
+        tables = nightly.nightly_run(spark, m, delivered, wh)
+    return tables["agg_daily_revenue"]
+
+
 def late_order_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     m = shop_models(spark, data_dir)
     return incremental.skipped_change_rows(m.stg_orders, m.raw_order_changes)

@@ -64,6 +64,10 @@ class ShopModels:
         ids = self.hot_customer_ids if kind == "customer" else self.hot_product_ids
         return joins.md5_keys(ids) if hashed else ids
 
+    def hot_customers(self, dim_customers: DataFrame) -> list:
+        """Hot surrogate keys of a fact's join with the customer dimension."""
+        return self._hot(dim_customers.select("customer_sk_id", "country"), "customer", True)
+
     # raw sources -------------------------------------------------------
     @cached_property
     def raw_orders(self) -> DataFrame:
@@ -151,7 +155,7 @@ class ShopModels:
     @cached_property
     def agg_daily_revenue(self) -> DataFrame:
         return star.agg_daily_revenue(
-            self.fct_orders, self.dim_customers, self._hot(self.dim_customers.select("customer_sk_id", "country"), "customer", True)
+            self.fct_orders, self.dim_customers, self.hot_customers(self.dim_customers)
         )
 
     @cached_property

@@ -1,5 +1,5 @@
 """Sinks: named views, replaced tables, partitioned and clustered layout,
-high-water-mark selection and partition-level merges."""
+high-water-mark selection, and partition-level merges that survive a stop."""
 
 from tallyspark.sinks.tables import publish_view, read_table, table_exists, write_table
 from tallyspark.sinks.incremental import apply_batches, merge_table, new_rows, pending_batches

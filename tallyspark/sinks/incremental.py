@@ -10,29 +10,20 @@
   per-batch maxima, and the whole run needs one pass instead of one job
   chain per batch.
 * :func:`merge_table` upserts by key into a partitioned Parquet table. It
-  rewrites only the partitions holding loaded rows or matched keys, stages
-  their new content in the shared folder before the swap (a table cannot be
-  overwritten while it is read), swaps with dynamic partition overwrite, and
-  lets Spark drop any partition a moved key leaves empty.
-* Applied batches are logged in ``<table>/_applied_batches`` after each swap,
-  so a restarted load resumes at the first batch not yet applied. Applying a
-  batch twice changes nothing, because its rows no longer clear the mark.
+  rewrites only the partitions holding loaded rows or matched keys and drops
+  those that a moved key leaves empty. Their new content is staged, and the
+  batches and the mark after them are journaled, before the table changes
+  (:mod:`tallyspark.sinks.journal`), so a merge stopped at any point is
+  completed by the next run with the same result.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import date, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.sinks.tables import layout
-from tallyspark.sinks.workspace import path_exists, remove_own_path, run_directory
-
-LOG_DIR = "_applied_batches"
-# A per-batch table larger than this is joined back by shuffle rather than broadcast.
-MAX_BROADCAST_BATCHES = 100_000
+from tallyspark.sinks.journal import SWAP, Journal, finish_open_swap, stage_rows
+from tallyspark.sinks.workspace import remove_own_path, run_directory
 
 
 def _col(c: Column | str) -> Column:
@@ -73,7 +64,6 @@ def apply_batches(
     target_mark: int | None,
     cursor: Column | str,
     batch_col: str = "batch_id",
-    n_batches: int | None = None,
 ) -> DataFrame:
     """Annotate candidate rows of several batches with their batch's mark and whether they load.
 
@@ -87,9 +77,7 @@ def apply_batches(
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     prior = F.max("__batch_max").over(earlier)
     mark = prior if target_mark is None else F.greatest(F.lit(target_mark), prior)
-    marks = per_batch.select(batch_col, mark.alias("__mark"))
-    if n_batches is not None and n_batches <= MAX_BROADCAST_BATCHES:
-        marks = F.broadcast(marks)
+    marks = F.broadcast(per_batch.select(batch_col, mark.alias("__mark")))  # one row per delivered extract
     if target_mark is not None:
         # Batches absent from ``rows`` still see the target's mark.
         fill = F.coalesce(F.col("__mark"), F.lit(target_mark))
@@ -106,23 +94,6 @@ def latest_batch_rows(loaded: DataFrame, key: str, batch_col: str = "batch_id")
     return loaded.withColumn("__last", F.max(batch_col).over(w)).where(F.col(batch_col) == F.col("__last")).drop("__last")
 
 
-def _drop_partitions(spark: SparkSession, path: str, partition_by: str, data_schema, values: list) -> None:
-    """Remove emptied partitions through Spark: a static-partition overwrite with no rows."""
-    name = f"tallyspark_merge_{uuid.uuid4().hex[:12]}"
-    view = f"{name}_empty"
-    spark.createDataFrame([], data_schema).createOrReplaceTempView(view)
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        cols = ", ".join(f"`{f.name}`" for f in data_schema.fields)
-        for v in values:
-            lit = f"DATE'{v.isoformat()}'" if isinstance(v, (date, datetime)) else repr(str(v))
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_by}` = {lit}) SELECT {cols} FROM {view}")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(view)
-
-
 def merge_table(
     spark: SparkSession,
     batch: DataFrame,
@@ -131,86 +102,39 @@ def merge_table(
     partition_by: str,
     cluster_by=(),
     cursor: Column | str | None = None,
-) -> dict:
+    batches=(),
+    mark: int | None = None,
+) -> int | None:
     """Upsert ``batch`` into the partitioned Parquet table at ``path`` by ``key``.
 
     Every target row whose key occurs in the batch is replaced by the batch's
     rows of that key; other rows stay; nothing else is deleted. The batch is
     computed once and staged, so its plan is not re-run for each use.
-    Returns the touched and dropped partitions and, when ``cursor`` is
-    given, the batch's largest cursor (epoch microseconds). Single writer;
-    not atomic across partitions, but the staged copy is complete before the
-    swap starts.
+    ``batches`` are journaled as applied. Returns the high-water mark after the
+    merge: the larger of ``mark`` and the batch's largest ``cursor``, in epoch
+    microseconds.
     """
+    journal = Journal(spark, path)
+    finish_open_swap(journal, path, partition_by, cluster_by)
     target = spark.read.parquet(path)
-    columns = target.columns
-    stage = run_directory(spark, "merge-stage")
+    stage = run_directory(spark, "merge-batch")
     try:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{stage}/batch")
-        staged_batch = spark.read.parquet(f"{stage}/batch").select(*columns)
-        stats: dict = {"touched": [], "dropped": [], "max_cursor": None}
+        batch.select(*target.columns).write.parquet(stage)
+        rows = spark.read.parquet(stage)
         if cursor is not None:
-            stats["max_cursor"] = staged_batch.agg(F.max(F.unix_micros(_col(cursor)))).first()[0]
-        batch_keys = staged_batch.select(key).distinct()
-        hit_parts = target.join(batch_keys, key, "left_semi").select(partition_by)
-        touched = sorted(r[0] for r in staged_batch.select(partition_by).union(hit_parts).distinct().collect())
-        if not touched:
-            return stats
-        kept = target.where(F.col(partition_by).isin(touched)).join(batch_keys, key, "left_anti")
-        kept.unionByName(staged_batch).write.mode("overwrite").parquet(f"{stage}/content")
-        staged = spark.read.parquet(f"{stage}/content")
-        present = {r[0] for r in staged.select(partition_by).distinct().collect()}
-        emptied = [v for v in touched if v not in present]
-        if present:
-            arranged, _ = layout(staged, partition_by, cluster_by=cluster_by, balance="rebalance")
-            (
-                arranged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition_by)
-                .parquet(path)
-            )
-        if emptied:
-            data_schema = target.drop(partition_by).schema
-            _drop_partitions(spark, path, partition_by, data_schema, emptied)
-        stats.update(touched=touched, dropped=emptied)
-        return stats
+            mark = max((m for m in (mark, high_water_mark(rows, cursor)) if m is not None), default=None)
+        keys = rows.select(key).distinct()
+        hit = target.join(keys, key, "left_semi").select(partition_by)
+        touched = sorted(r[0] for r in rows.select(partition_by).union(hit).distinct().collect())
+        kept = target.where(F.col(partition_by).isin(touched)).join(keys, key, "left_anti")
+        stage_rows(journal, kept.unionByName(rows))
     finally:
         remove_own_path(spark, stage)
+    journal.start(SWAP, batches, mark, touched)
+    finish_open_swap(journal, path, partition_by, cluster_by)
+    return mark
 
 
-def applied_batches(spark: SparkSession, path: str) -> set[int]:
-    """Batch ids already applied to the table at ``path``."""
-    log = f"{path}/{LOG_DIR}"
-    if not path_exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
-
-
-def pending_batches(spark: SparkSession, path: str, available: list[int]) -> list[int]:
+def pending_batches(journal: Journal, available: list[int]) -> list[int]:
     """Available batch ids not yet applied, ascending."""
-    done = applied_batches(spark, path)
-    return sorted(b for b in set(available) if b not in done)
-
-
-def log_batches(spark: SparkSession, path: str, batch_ids: list[int], mark_micros: int | None, mark_after: int | None = None) -> None:
-    """Record batches as applied (after their swap finished), with the marks before and after them."""
-    rows = [(int(b), mark_micros, mark_after) for b in batch_ids]
-    df = spark.createDataFrame(rows, "batch_id bigint, mark_micros bigint, mark_after_micros bigint").withColumn(
-        "applied_at", F.current_timestamp()
-    )
-    df.coalesce(1).write.mode("append").parquet(f"{path}/{LOG_DIR}")
-
-
-def logged_mark(spark: SparkSession, path: str) -> int | None:
-    """The high-water mark after the last logged merge, or None when no merge is logged.
-
-    Reading the mark from the (tiny) log avoids scanning the table's cursor
-    column on every run; the first incremental run scans once.
-    """
-    log = f"{path}/{LOG_DIR}"
-    if not path_exists(spark, log):
-        return None
-    df = spark.read.parquet(log)
-    if "mark_after_micros" not in df.columns:
-        return None
-    return df.agg(F.max("mark_after_micros")).first()[0]
+    return sorted(set(available) - journal.batches)

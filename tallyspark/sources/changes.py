@@ -3,8 +3,8 @@
 Each extract batch lands in its own ``batch_id`` partition of a raw table.
 Redelivered records (same ``change_id``, identical rows) are dropped within
 the batch; a batch partition is written with dynamic partition overwrite, so
-re-ingesting it replaces it with the same rows, and committed batches are
-logged after their write, so a restarted run skips them. Grouping batches
+re-ingesting it replaces it with the same rows, and stored batches are
+journaled after their write, so a restarted run skips them. Grouping batches
 into runs does not change the result.
 """
 
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.sinks.incremental import log_batches, pending_batches
+from tallyspark.sinks.incremental import pending_batches
+from tallyspark.sinks.journal import Journal
 from tallyspark.sinks.tables import layout
 from tallyspark.sources.schemas import RAW_ORDER_CHANGES
 
@@ -30,7 +31,8 @@ def ingest_change_batches(
     Returns the raw table read back, columns in declared order.
     """
     available = [r[0] for r in changes.select("batch_id").distinct().collect()]
-    pending = pending_batches(spark, path, available)
+    journal = Journal(spark, path)
+    pending = pending_batches(journal, available)
     step = batches_per_run or max(len(pending), 1)
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
@@ -42,7 +44,7 @@ def ingest_change_batches(
             .partitionBy("batch_id")
             .parquet(path)
         )
-        log_batches(spark, path, group, None)
+        journal.note(group)
     stored = spark.read.parquet(path)  # folder names give batch_id the narrowest type that fits
     return stored.withColumn("batch_id", stored["batch_id"].cast("bigint")).select(*CHANGE_COLUMNS)
 

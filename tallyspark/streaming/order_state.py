@@ -16,8 +16,13 @@ The change table (one ``batch_id`` partition per extract) is read with
   recomputed from the state and only those day partitions are replaced;
 * optionally a lateness bound drops versions whose change time falls more
   than the bound behind the largest change time of earlier extract batches
-  (an event-time watermark); dropped versions are appended to a report
-  table with the watermark they missed.
+  (an event-time watermark); dropped versions are kept in a report table
+  with the watermark they missed.
+
+A micro-batch first journals the days to refresh and stages the new state, then
+swaps the state, then the days. The watermark after it is part of the state's
+journal. Whatever a stop leaves open is completed before anything else, and a
+micro-batch that comes again after its state was swapped is skipped.
 
 The initial state is the order snapshot.
 """
@@ -26,23 +31,27 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.time import utc_date
+from tallyspark.functions.time import timestamp_literal, utc_date
 from tallyspark.operators import history, marts
 from tallyspark.operators.staging import STG_ORDER_COLUMNS, stg_orders
 from tallyspark.plans.models import ShopModels
-from tallyspark.sinks.incremental import _drop_partitions, apply_batches
-from tallyspark.sinks.tables import layout
-from tallyspark.sinks.workspace import path_exists, remove_own_path, run_directory
+from tallyspark.sinks.incremental import apply_batches
+from tallyspark.sinks.journal import CREATE, NOTE, SWAP, Journal, finish_open_swap, stage_rows
+from tallyspark.sinks.tables import write_table
 from tallyspark.sources.schemas import RAW_ORDER_CHANGES
 
 log = logging.getLogger(__name__)
 
 BUCKET = "key_bucket"
 
+#: The keys that the revenue table's files are sorted by.
+CLUSTER = ("channel", "country")
+
 
 def _bucket(col: str, n: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
@@ -69,112 +78,89 @@ class OrderStateStream:
 
     # -- initial state -------------------------------------------------
     def _initialise(self) -> None:
-        if path_exists(self.spark, self.state_path):
-            return
-        snap = history.latest_versions(history.versions(self.models.stg_orders, None))
-        snap.withColumn(BUCKET, _bucket("order_nk_id", self.buckets)).write.mode("overwrite").partitionBy(
-            BUCKET
-        ).parquet(self.state_path)
-        if self.lateness_micros is not None:
+        """Stores the snapshot's state and revenue, unless both are complete."""
+        state = Journal(self.spark, self.state_path)
+        if not state.complete:
+            state.start(CREATE)
+            snap = history.latest_versions(history.versions(self.models.stg_orders, None))
+            snap = snap.withColumn(BUCKET, _bucket("order_nk_id", self.buckets))
+            snap.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.state_path)
             # the snapshot's latest change time is the first watermark base
-            self.models.stg_orders.agg(F.max(F.unix_micros(history.change_time())).alias("t")).write.mode(
-                "overwrite"
-            ).parquet(f"{self.state_path}/_max_change_time")
-        if self.revenue_path is not None:
-            state = self.spark.read.parquet(self.state_path)
-            mart = marts.mart_daily_revenue(self.models.with_orders(state.select(*STG_ORDER_COLUMNS)).int_orders_enriched)
-            arranged, _ = layout(mart, "date_day", cluster_by=("channel", "country"))
-            arranged.write.mode("overwrite").partitionBy("date_day").parquet(self.revenue_path)
+            state.finish(self.models.stg_orders.agg(F.max(F.unix_micros(history.change_time()))).first()[0])
+        if self.revenue_path is not None and not (revenue := Journal(self.spark, self.revenue_path)).complete:
+            revenue.start(CREATE)
+            rows = self.spark.read.parquet(self.state_path).select(*STG_ORDER_COLUMNS)
+            write_table(marts.mart_daily_revenue(self.models.with_orders(rows).int_orders_enriched), self.revenue_path, "date_day", cluster_by=CLUSTER)
+            revenue.finish()
 
     # -- one micro-batch -----------------------------------------------
-    def _watermark(self, staged: DataFrame) -> DataFrame:
-        """Split off versions behind the watermark; returns the on-time ones."""
-        mark_log = f"{self.state_path}/_max_change_time"
-        prior = None
-        if path_exists(self.spark, mark_log):
-            prior = self.spark.read.parquet(mark_log).agg(F.max("t")).first()[0]
+    def _split_late(self, staged: DataFrame, prior: int | None, epoch_id: int) -> DataFrame:
+        """Reports versions behind the watermark and returns the others; a repeated micro-batch replaces its own report."""
         annotated = apply_batches(staged, prior, history.change_time())
         watermark = F.timestamp_micros(F.unix_micros(F.col("mark")) - F.lit(self.lateness_micros))
-        late = history.change_time() < watermark
-        annotated = annotated.withColumn("watermark", watermark).withColumn("late", F.coalesce(late, F.lit(False)))
+        annotated = annotated.withColumn("watermark", watermark).withColumn("late", F.coalesce(history.change_time() < watermark, F.lit(False)))
         if self.late_path is not None:
             annotated.where("late").select(
                 "change_id", "batch_id", "order_nk_id", "order_status", "created_at", "updated_at",
-                history.change_time().alias("change_time"), "watermark",
-            ).write.mode("append").parquet(self.late_path)
-        batch_max = staged.agg(F.max(F.unix_micros(history.change_time())).alias("t"))
-        batch_max.where(F.col("t").isNotNull()).write.mode("append").parquet(mark_log)
+                history.change_time().alias("change_time"), "watermark", F.lit(epoch_id).alias("micro_batch"),
+            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("micro_batch").parquet(self.late_path)
         return annotated.where(~F.col("late")).drop("mark", "loads", "watermark", "late")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """Merges one micro-batch into the state and refreshes the days that it touches."""
         spark = self.spark
-        staged = stg_orders(batch, keep=("change_id", "batch_id"))
+        self._complete()
+        journal = Journal(spark, self.state_path)
+        if epoch_id in journal.batches:
+            return
+        staged, mark = stg_orders(batch, keep=("change_id", "batch_id")), journal.mark
+        latest = staged.agg(F.max(F.unix_micros(history.change_time()))).first()[0]
+        if latest is None:
+            return
         if self.lateness_micros is not None:
-            staged = self._watermark(staged)
-        updates = history.latest_versions(history.versions(None, staged)).withColumn(
-            BUCKET, _bucket("order_nk_id", self.buckets)
-        )
+            staged = self._split_late(staged, mark, epoch_id)
+        updates = history.latest_versions(history.versions(None, staged)).withColumn(BUCKET, _bucket("order_nk_id", self.buckets))
         touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        state = spark.read.parquet(self.state_path)
-        old = state.where(F.col(BUCKET).isin(touched))
-        merged = self._merge(old, updates)
-        days: list = []
+        old = spark.read.parquet(self.state_path).where(F.col(BUCKET).isin(touched))
         if self.revenue_path is not None:
             # the old and the new day of every changed order, taken before the swap
-            changed = updates.select("order_nk_id")
-            old_days = old.join(changed, "order_nk_id", "left_semi").select(utc_date("created_at").alias("d"))
-            new_days = updates.select(utc_date("created_at").alias("d"))
-            days = sorted(r[0] for r in old_days.union(new_days).distinct().collect() if r[0] is not None)
-        stage = run_directory(spark, "state-stage")
-        merged.write.mode("overwrite").parquet(stage)
-        try:
-            staged_state = spark.read.parquet(stage)
-            staged_state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-                self.state_path
-            )
-        finally:
-            remove_own_path(spark, stage)
-        self._refresh_days(days)
-        log.info("epoch %d merged %d buckets", epoch_id, len(touched))
+            before = old.join(updates.select("order_nk_id"), "order_nk_id", "left_semi")
+            days = before.select(utc_date("created_at").alias("d")).union(updates.select(utc_date("created_at").alias("d"))).distinct()
+            Journal(spark, self.revenue_path).start(NOTE, [epoch_id], partitions=sorted(r[0] for r in days.collect() if r[0] is not None))
+        stage_rows(journal, self._merge(old, updates))
+        journal.start(SWAP, [epoch_id], max(latest, mark if mark is not None else latest), touched)
+        self._complete()
+        log.info("micro-batch %d merged %d buckets", epoch_id, len(touched))
+
+    def _complete(self) -> None:
+        """Carries out what the journals of the state and the revenue have open, in this order."""
+        finish_open_swap(Journal(self.spark, self.state_path), self.state_path, BUCKET)
+        if self.revenue_path is None:
+            return
+        journal = Journal(self.spark, self.revenue_path)
+        if journal.open and journal.open.kind == NOTE:
+            epoch, days = journal.open.batches, [date.fromisoformat(d) for d in journal.open.partitions]
+            if days and set(epoch) <= Journal(self.spark, self.state_path).batches:  # else the micro-batch comes again and names its days anew
+                stage_rows(journal, self._revenue_of(days))
+                journal.start(SWAP, epoch, partitions=days)
+        finish_open_swap(journal, self.revenue_path, "date_day", CLUSTER, "hash")
 
     def _merge(self, old: DataFrame, updates: DataFrame) -> DataFrame:
         rows = old.drop("order_sk_id", BUCKET).unionByName(updates.drop("order_sk_id", BUCKET))
         best = history.latest_versions(rows)
         return best.withColumn(BUCKET, _bucket("order_nk_id", self.buckets))
 
-    def _refresh_days(self, days: list) -> None:
-        if not days:
-            return
-        spark = self.spark
-        state = spark.read.parquet(self.state_path).select(*STG_ORDER_COLUMNS)
-        in_days = state.where(utc_date("created_at").isin(days))
-        fresh = marts.mart_daily_revenue(self.models.with_orders(in_days).int_orders_enriched)
-        stage = run_directory(spark, "revenue-stage")
-        fresh.write.mode("overwrite").parquet(stage)
-        try:
-            staged = spark.read.parquet(stage)
-            present = {r[0] for r in staged.select("date_day").distinct().collect()}
-            if present:
-                arranged, _ = layout(staged, "date_day", cluster_by=("channel", "country"))
-                arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                    "date_day"
-                ).parquet(self.revenue_path)
-            stored = {
-                r[0]
-                for r in spark.read.parquet(self.revenue_path).where(F.col("date_day").isin(days)).select("date_day").distinct().collect()
-            }
-            emptied = sorted(stored - present)
-            if emptied:
-                _drop_partitions(spark, self.revenue_path, "date_day", staged.drop("date_day").schema, emptied)
-        finally:
-            remove_own_path(spark, stage)
+    def _revenue_of(self, days: list[date]) -> DataFrame:
+        """Daily revenue of some days by the current state; the range of days reaches the scan as bounds on the creation time."""
+        first, last = (timestamp_literal(datetime.combine(d, time(0), tzinfo=timezone.utc)) for d in (min(days), max(days) + timedelta(days=1)))
+        state = self.spark.read.parquet(self.state_path).select(*STG_ORDER_COLUMNS).where((F.col("created_at") >= first) & (F.col("created_at") < last))
+        return marts.mart_daily_revenue(self.models.with_orders(state.where(utc_date("created_at").isin(days))).int_orders_enriched)
 
     # -- run ---------------------------------------------------------------
     def run(self) -> None:
         """Process every change file available now, then stop (restartable from the checkpoint)."""
         self._initialise()
+        self._complete()
         reader = self.spark.readStream.schema(RAW_ORDER_CHANGES)
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)

@@ -6,9 +6,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from tallyspark.plans import incremental
+import pytest
+
+from tallyspark.plans import build, incremental, jobs, nightly
 from tallyspark.plans.models import ShopModels
+from tallyspark.sinks import incremental as merges
+from tallyspark.sinks import journal
 from tallyspark.sinks.workspace import run_directory
+from tests.oracle import assert_matches
 from tests.sample_shop import SAMPLE_AS_OF, sample_sources
 
 
@@ -92,3 +97,123 @@ def test_late_rows_report(spark):
     late = incremental.skipped_change_rows(m.stg_orders, m.raw_order_changes)
     got = sorted((r.change_id, str(r.mark)) for r in late.collect())
     assert [c for c, _ in got] == [2, 3, 4]
+
+
+class Stopped(Exception):
+    """Stands for a job that is stopped."""
+
+
+def stop_at(monkeypatch, module, name, call=1):
+    """Lets the given call of a function end the job, as a stop would."""
+    real, calls = getattr(module, name), []
+
+    def stopping(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == call:
+            raise Stopped(name)
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, stopping)
+
+
+def swap_one_day_only(monkeypatch):
+    """Ends the job after it has replaced one of several days."""
+    real = journal.layout
+
+    def one_day(df, part, **kwargs):
+        first = df.agg(F.min(part)).first()[0]
+        arranged, col = real(df.where(F.col(part) == first), part, **kwargs)
+        spark, path = df.sparkSession, df.inputFiles()[0].split("/_staged/")
+        target = f"{path[0]}/{path[1].split('/')[0]}"
+        arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(target)
+        raise Stopped(spark.sparkContext.appName)
+
+    monkeypatch.setattr(journal, "layout", one_day)
+
+
+@pytest.fixture(scope="module")
+def clean_loads(spark):
+    """The fact after undisturbed loads, by cursor."""
+    m = models_with_changes(spark)
+    return {c: rows(load(spark, m, run_directory(spark, "t-inc") + "/fct", c)) for c in (incremental.CREATED_AT, incremental.UPDATE_CURSOR)}
+
+
+@pytest.mark.parametrize(
+    "stop,cursor",
+    [*((s, incremental.CREATED_AT) for s in ("create", "stage", "journal", "one day", "drop", "log")), ("one day", incremental.UPDATE_CURSOR)],
+)
+def test_stopped_load_is_completed_by_the_next(spark, monkeypatch, clean_loads, cursor, stop):
+    m, clean = models_with_changes(spark), clean_loads[cursor]
+    path = run_directory(spark, "t-inc") + "/fct"
+    with monkeypatch.context() as patch:
+        if stop == "create":
+            stop_at(patch, incremental, "high_water_mark")
+        else:
+            load(spark, m, path, cursor, batches=[1])
+            if stop == "one day":
+                swap_one_day_only(patch)
+            elif stop == "log":
+                stop_at(patch, journal.Journal, "finish")
+            else:
+                module, name = {"stage": (merges, "stage_rows"), "journal": (journal.Journal, "start"), "drop": (journal, "drop_partitions")}[stop]
+                stop_at(patch, module, name)
+        per_merge = 1 if stop == "drop" else None  # an order moves between days only when batches are merged one by one
+        with pytest.raises(Stopped):
+            load(spark, m, path, cursor, per_merge)
+    assert rows(load(spark, m, path, cursor)) == clean
+    assert spark.read.parquet(journal.Journal(spark, path).staged).count() == 0 if stop != "create" else True
+
+
+def test_full_refresh_mends_what_the_mark_skipped(spark, monkeypatch):
+    m = models_with_changes(spark)
+    path = run_directory(spark, "t-refresh") + "/fct"
+    load(spark, m, path, batches=[1, 2])
+    with monkeypatch.context() as patch:
+        stop_at(patch, incremental, "write_table")
+        with pytest.raises(Stopped):
+            incremental.refresh_fact(spark, m, m.raw_order_changes, path)
+    by_load = rows(load(spark, m, path))  # the next load completes the refresh
+    refreshed = incremental.refresh_fact(spark, m, m.raw_order_changes, path)
+    found = {r.order_nk: r.status for r in refreshed.collect()}
+    assert rows(refreshed) == by_load == rows(incremental.refresh_fact(spark, m, m.raw_order_changes, path))
+    assert (found["ord_004"], found["ord_013"], found["ord_014"], len(found)) == ("delivered", "cancelled", "pending", 16)
+    assert rows(load(spark, m, path)) == by_load  # all batches count as applied
+
+
+def test_full_refresh_leaves_no_old_row_or_day(spark):
+    m = models_with_changes(spark)
+    path = run_directory(spark, "t-refresh") + "/fct"
+    load(spark, m, path)
+    fewer = m.with_orders(m.stg_orders.where("order_nk_id > 'ord_006'"))
+    found = incremental.refresh_fact(spark, fewer, m.raw_order_changes.where("false"), path)
+    assert {r.order_nk for r in found.collect()} == {f"ord_{i:03}" for i in range(7, 13)}
+    assert len([d for d in os.listdir(path.replace("file:", "")) if d.startswith("order_date=")]) == 6
+
+
+def test_full_refresh_and_nightly_run_match_sql(spark, sf001):
+    assert_matches(jobs.full_refresh_fct_orders(spark, sf001), sf001, incremental.FULL_REFRESH_FCT_ORDERS_SQL)
+    assert_matches(jobs.nightly_warehouse_run(spark, sf001), sf001, incremental.NIGHTLY_DAILY_REVENUE_SQL)
+
+
+def test_nightly_runs_share_one_warehouse(spark, monkeypatch):
+    m = models_with_changes(spark)
+    changes = lambda *b: m.raw_order_changes.where(F.col("batch_id").isin(*b)) if b else m.raw_order_changes.where("false")
+    stored = lambda wh: {n: rows(spark.read.parquet(wh.path(n))) for n in nightly.TABLES}
+    clean, wh = (build.Warehouse(run_directory(spark, "t-nightly")) for _ in range(2))
+    for batches in ([], [1, 2, 3, 4]):
+        nightly.nightly_run(spark, m, changes(*batches), clean)
+    nightly.nightly_run(spark, m, changes(), wh)
+    with monkeypatch.context() as patch:
+        swap_one_day_only(patch)
+        with pytest.raises(Stopped):
+            nightly.nightly_run(spark, m, changes(1, 2, 3), wh)
+    with monkeypatch.context() as patch:
+        stop_at(patch, nightly, "store", 3)
+        with pytest.raises(Stopped):
+            nightly.nightly_run(spark, m, changes(1, 2, 3), wh)
+    nightly.nightly_run(spark, m, changes(1, 2, 3, 4), wh)
+    assert stored(wh) == stored(clean)
+    nightly.nightly_run(spark, m, changes(1, 2, 3, 4), wh)  # nothing new
+    assert stored(wh) == stored(clean)
+    kept = spark.read.parquet(wh.path("run_results"))
+    assert kept.select("checked_at").distinct().count() == 3 and {r.model for r in kept.select("model").distinct().collect()} == set(nightly.TABLES)
