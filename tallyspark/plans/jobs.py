@@ -14,10 +14,10 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import analysis, approx, history, identity, marts, metrics, quality, views
+from tallyspark.operators import analysis, approx, baskets, growth, history, identity, lifecycle, marts, metrics, quality, staging, views
 from tallyspark.operators import models as models_
 from tallyspark.operators.quality import STAGING_ROLES, run_checks
-from tallyspark.plans import build, incremental, nightly
+from tallyspark.plans import build, incremental, nightly, quarantine
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks.workspace import run_directory
 from tallyspark.sources import changes
@@ -564,6 +564,46 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(history.status_history(m.stg_orders, incremental.staged_changes(m.raw_order_changes)))
 
 
+def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders open at each day's end, July to September 2025."""
+    m = shop_models(spark, data_dir)
+    return lifecycle.open_orders_daily(m.stg_orders, incremental.staged_changes(m.raw_order_changes), date(2025, 7, 1), date(2025, 9, 30))
+
+
+def revenue_settling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the revenue of each day of July and August 2025 moved after it was first known."""
+    m = shop_models(spark, data_dir)
+    changes = staging.stg_orders(m.raw_order_changes, keep=("change_id", "extracted_at"))
+    return lifecycle.revenue_settling_report(m.stg_orders, changes, date(2025, 7, 1), date(2025, 8, 31))
+
+
+def _current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = shop_models(spark, data_dir)
+    return history.current_order_state(m.stg_orders, incremental.staged_changes(m.raw_order_changes))
+
+
+def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the customers won through each channel brought in their first 90 days."""
+    return growth.acquisition_channel_value(_current_orders(spark, data_dir))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue changes by customer movement."""
+    return growth.monthly_revenue_bridge(_current_orders(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that at least 0.2% of all buyers bought both."""
+    return baskets.products_bought_together(shop_models(spark, data_dir).stg_orders)
+
+
+def quarantine_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judges the whole change feed and returns the rules that records held back break."""
+    m = shop_models(spark, data_dir)
+    path = f"{run_directory(spark, 'quarantine')}/quality/judged_order_changes"
+    return quarantine.broken_rules(quarantine.quarantine_changes(spark, m.raw_order_changes, m.stg_customers, m.stg_products, path))
+
+
 # ---------------------------------------------------------------------------
 # Sink and report operators on their own
 # ---------------------------------------------------------------------------

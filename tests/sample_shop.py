@@ -85,3 +85,11 @@ def sample_sources(spark: SparkSession, orders=ORDERS, customers=CUSTOMERS, prod
         changes_df(spark, changes).createOrReplaceTempView(f"{prefix}_changes")
         cfg["raw.order_changes"] = Source("", RAW_ORDER_CHANGES, table=f"{prefix}_changes")
     return SourceConfig(cfg)
+
+
+def sample_folder(spark: SparkSession, directory, changes) -> str:
+    """The rows as Parquet extracts in a folder, for jobs and reference SQL that read one."""
+    tables = {"shop_orders": orders_df(spark), "shop_customers": customers_df(spark), "shop_products": products_df(spark), "order_changes": changes_df(spark, changes)}
+    for name, rows in tables.items():
+        rows.toPandas().to_parquet(f"{directory}/{name}.parquet", coerce_timestamps="us")
+    return str(directory)

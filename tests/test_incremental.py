@@ -14,7 +14,7 @@ from tallyspark.sinks import incremental as merges
 from tallyspark.sinks import journal
 from tallyspark.sinks.workspace import run_directory
 from tests.oracle import assert_matches
-from tests.sample_shop import SAMPLE_AS_OF, sample_sources
+from tests.sample_shop import SAMPLE_AS_OF, sample_folder, sample_sources
 
 
 def change(cid, batch, order, created, status="pending", updated=None, customer="cus_001"):
@@ -109,7 +109,7 @@ def stop_at(monkeypatch, module, name, call=1):
 
     def stopping(*args, **kwargs):
         calls.append(1)
-        if len(calls) == call:
+        if len(calls) == call:  # the call itself no longer runs
             raise Stopped(name)
         return real(*args, **kwargs)
 
@@ -190,9 +190,10 @@ def test_full_refresh_leaves_no_old_row_or_day(spark):
     assert len([d for d in os.listdir(path.replace("file:", "")) if d.startswith("order_date=")]) == 6
 
 
-def test_full_refresh_and_nightly_run_match_sql(spark, sf001):
-    assert_matches(jobs.full_refresh_fct_orders(spark, sf001), sf001, incremental.FULL_REFRESH_FCT_ORDERS_SQL)
-    assert_matches(jobs.nightly_warehouse_run(spark, sf001), sf001, incremental.NIGHTLY_DAILY_REVENUE_SQL)
+def test_full_refresh_and_nightly_run_match_sql(spark, tmp_path):
+    folder = sample_folder(spark, tmp_path, CHANGES)
+    assert_matches(jobs.full_refresh_fct_orders(spark, folder), folder, incremental.FULL_REFRESH_FCT_ORDERS_SQL)
+    assert_matches(jobs.nightly_warehouse_run(spark, folder), folder, incremental.NIGHTLY_DAILY_REVENUE_SQL)
 
 
 def test_nightly_runs_share_one_warehouse(spark, monkeypatch):

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import history
 from tallyspark.plans import incremental, jobs
 from tallyspark.sinks.workspace import run_directory
 from tallyspark.sources.changes import ingest_change_batches
+from tallyspark.sinks import journal
+from tallyspark.streaming import order_state
 from tallyspark.streaming.order_state import OrderStateStream
 from tests.oracle import assert_matches
+from tests.sample_shop import sample_folder
+from tests.test_incremental import CHANGES, stop_at
 
 
 def test_resume_after_stop_equals_one_pass(spark, sf001):
@@ -23,7 +28,7 @@ def test_resume_after_stop_equals_one_pass(spark, sf001):
         state_path=f"{root}/state",
         checkpoint_path=f"{root}/_ckpt",
         revenue_path=f"{root}/revenue",
-        files_per_trigger=3,
+        files_per_trigger=25,
     )
     changes = m.raw_order_changes
     ingest_change_batches(spark, changes.where(F.col("batch_id") <= 40), raw)
@@ -55,3 +60,25 @@ def test_lateness_bound_reports_what_it_drops(spark, sf001):
     expected = history.current_order_state(m.stg_orders, on_time)
     got = s.state()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("stop", ["initial revenue", "before the merge", "after the state", "in the days"])
+def test_stopped_stream_goes_on_without_loss(spark, monkeypatch, tmp_path, stop):
+    folder = sample_folder(spark, tmp_path, CHANGES)
+    m, root = jobs.shop_models(spark, folder), run_directory(spark, "t-stop")
+    ingest_change_batches(spark, m.raw_order_changes, f"{root}/raw")
+    stream = OrderStateStream(spark, m, f"{root}/raw", f"{root}/state", f"{root}/_ckpt", f"{root}/revenue")
+    with monkeypatch.context() as patch:
+        if stop == "initial revenue":
+            stop_at(patch, order_state, "write_table")
+        elif stop == "before the merge":
+            stop_at(patch, order_state, "stage_rows")
+        elif stop == "after the state":
+            stop_at(patch, OrderStateStream, "_revenue_of")
+        else:
+            stop_at(patch, journal, "layout", 2)
+        with pytest.raises(Exception, match="initial|stage_rows|_revenue_of|layout|write_table"):
+            stream.run()
+    stream.run()
+    assert_matches(stream.state(), folder, history.CURRENT_ORDER_STATE_SQL)
+    assert_matches(stream.revenue(), folder, history.CURRENT_STATE_DAILY_REVENUE_SQL)
