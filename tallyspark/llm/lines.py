@@ -78,9 +78,14 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     All columns and rows stay; a text that has lost every line is empty. A
     column ``lines_dropped`` of the input is replaced.
     """
-    gone = repeated_lines(docs, key, text, min_words).groupBy(F.col(key).alias("_doc")).agg(F.collect_list("line").alias("_gone"))
-    lines = F.split(F.col(text), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    rest = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    joined = docs.drop("lines_dropped").join(gone, F.col(key) == F.col("_doc"), "left")
-    return joined.withColumns({text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(rest), "lines_dropped": F.coalesce(F.size("_gone"), F.lit(0))}).drop("_doc", "_gone")
+    gone = repeated_lines(docs, key, text, min_words).groupBy(F.col(key).alias("doc")).agg(F.collect_list("line").alias("gone"))
+    joined = docs.select(F.struct(*docs.columns).alias("row")).join(gone, F.col("row").getField(key) == F.col("doc"), "left")
+    value, whole = F.col("row").getField(text), F.col("gone").isNull()
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    shorter = F.transform(F.array(F.split(value, "\n")), rest)[0]  # bound to a variable, the text is split once, not for every line
+    columns = [F.when(whole, value).otherwise(shorter).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns if c != "lines_dropped"]
+    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_dropped"))
