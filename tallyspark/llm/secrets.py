@@ -19,6 +19,8 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from hashlib import sha256
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -32,8 +34,10 @@ KEYWORDS = ("password", "passwd", "secret", "token", "api")
 #: Kinds of secrets in the order in which they are listed at one position.
 KINDS = ("assign", "access", "hex")
 
-URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,5});|&#([0-9]{1,6});")
+#: Escapes; one that was itself escaped again and again is decoded to its end at once.
+URL = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+URL_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+UNICODE = re.compile(r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,5});|&#([0-9]{1,6});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![^\s\"'<,;)])")
@@ -53,11 +57,14 @@ def secrets_in(text: str) -> Iterator[tuple[int, int, int]]:
 
 def url_piece(m: re.Match) -> tuple[str, list[int]]:
     """The characters of escaped bytes, and how many source characters each takes."""
-    raw = bytes.fromhex(m[0].replace("%", ""))
+    escapes = list(URL_BYTE.finditer(m[0]))
+    raw, widths = bytes(int(e[1], 16) for e in escapes), [len(e[0]) for e in escapes]
     try:
-        return (chars := raw.decode()), [3 * len(c.encode()) for c in chars]
+        chars = raw.decode()
     except UnicodeDecodeError:
-        return raw.decode("latin-1"), [3] * len(raw)
+        return raw.decode("latin-1"), widths
+    ends = list(accumulate(len(c.encode()) for c in chars))
+    return chars, [sum(widths[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 def unicode_piece(m: re.Match) -> tuple[str, list[int]]:
@@ -118,20 +125,22 @@ def decode_run(text: str, spans: list[tuple[int, int]]) -> tuple[str, Spans] | N
         raw = base64.b64decode(code[: len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
     except binascii.Error:
         return None
-    whole = False
-    while (inner := unpacked(raw)) is not None:
-        raw, whole = inner, True
+    seen: set[bytes] = set()
+    while (inner := unpacked(raw)) is not None and (digest := sha256(inner).digest()) not in seen:  # data can unpack to itself
+        seen.add(digest)
+        raw = inner
+    encoding = "utf-8"
+    if 3 * raw.count(0) > len(raw):
+        encoding = "utf-16-le" if raw[1::2].count(0) >= raw[::2].count(0) else "utf-16-be"
     try:
-        layer = raw.decode()
+        layer = raw.decode(encoding)
     except UnicodeDecodeError:
         return None
-    if whole:
+    if seen:
         return layer, lambda a, b: (spans[0][0], spans[-1][1])
-    if not layer.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
-        return None
     at = array("q", [0])
     for c in layer:
-        at.append(at[-1] + len(c.encode()))
+        at.append(at[-1] + len(c.encode(encoding)))
     places = array("q")
     for a, b in spans:
         places.extend(range(a, b))
@@ -170,13 +179,16 @@ def scan_layers(text: str) -> list[dict]:
     """All secrets of a text and of the layers in it, by place; ``hidden`` is false for those that stand plainly."""
     plain = set(secrets_in(text))
     hidden, seen = set(), {(0, len(text), text)}
-    work: list[tuple[str, Spans]] = [(text, lambda a, b: (a, b))]
+    work: list[tuple[str, tuple[Spans, ...]]] = [(text, ())]
     while work:
-        layer, place = work.pop()
+        layer, around = work.pop()
         for inner, inside in layers_in(layer):
+            places = (inside, *around)
 
-            def outer(a: int, b: int, inside=inside, place=place) -> tuple[int, int]:
-                return place(*inside(a, b))
+            def outer(a: int, b: int, places=places) -> tuple[int, int]:
+                for place in places:
+                    a, b = place(a, b)
+                return a, b
 
             if not inner or (layer_at := (*outer(0, len(inner)), inner)) in seen:
                 continue
@@ -184,7 +196,7 @@ def scan_layers(text: str) -> list[dict]:
             for start, kind, end in secrets_in(inner):
                 a, b = outer(start, end)
                 hidden.add((a, kind, b))
-            work.append((inner, outer))
+            work.append((inner, places))
     found = sorted([(*x, False) for x in plain] + [(*x, True) for x in hidden - plain])
     return [{"kind": KINDS[kind], "start": a, "end": b, "hidden": h} for a, kind, b, h in found]
 

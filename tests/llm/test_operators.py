@@ -254,3 +254,31 @@ def test_language_on_held_out_texts(spark, sf01):
     assert found.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.95
     assert model.predict([None, "", "12 !"]) == (["und"] * 3, [0.0] * 3, [False] * 3)
     assert language.train(docs.limit(0)).predict(["text"])[0] == ["und"]
+
+
+def test_secrets_in_deep_and_odd_layers(spark):
+    """The credentials are made up for the test."""
+    secret = "password = hunter2hunter2"
+    packed = lambda raw: base64.b64encode(raw).decode()
+    deep = "".join("%" + "25" * 100_000 + f"{b:02x}" if c == "=" else c for c, b in zip(secret, secret.encode()))
+    escaped = secret.replace("=", "\\" + "u005c" * 100_000 + "u003d")
+    for text in (deep, escaped, packed(f"\u00a0\f{secret}".encode()), packed(secret.encode("utf-16-le")), packed(secret.encode("utf-16"))):
+        found = [s for s in secrets.scan_layers(text) if s["kind"] == "assign"]
+        assert found and all(s["hidden"] and 0 <= s["start"] < s["end"] <= len(text) for s in found)
+    rows = [(1, secret, "x"), (1, secret, "x"), (2, None, "y"), (3, "", "z")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, secrets string")
+    assert sorted((r.doc_id, len(r.secrets)) for r in secrets.find_secrets(table).collect()) == [(1, 1), (1, 1), (2, 0), (3, 0)]
+    assert secrets.find_secrets(table.limit(0)).count() == 0
+
+
+def test_data_that_unpacks_to_itself(monkeypatch):
+    monkeypatch.setattr(secrets, "unpacked", lambda raw: raw)
+    assert secrets.scan_layers(base64.b64encode(b"plain text, no secret").decode()) == []
+
+
+def test_deleting_lines_keeps_columns_of_any_name(spark):
+    passage = "\n".join(f"line {i} " + "word " * 10 for i in range(8))
+    table = spark.createDataFrame([(1, passage, "a", 1), (2, "own\n" + passage + "\nend", "b", 2), (3, None, "c", 3)], "doc_id long, text string, doc string, gone int")
+    found = {r.doc_id: r for r in lines.drop_repeated_lines(table).collect()}
+    assert (found[1].text, found[2].text, found[3].text) == (passage, "own\nend", None)
+    assert [(r.doc, r.gone, r.lines_dropped) for _, r in sorted(found.items())] == [("a", 1, 0), ("b", 2, 8), ("c", 3, 0)]
