@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import safe_ratio
 from tallyspark.functions.time import days_between, month_start, timestamp_literal, utc_date, utc_datetime
+from tallyspark.operators.joins import key_salts, salted_join
 from tallyspark.operators.marts import (
     ACTIVE_WINDOW,
     MART_CUSTOMER_LIFETIME_VALUE_BODY,
@@ -149,7 +150,7 @@ def monthly_revenue_by_signup_cohort(fct: DataFrame, dim_customers: DataFrame) -
     """Revenue, order rows and buying customers per signup month and order month (star)."""
     f = fct.where(not_cancelled(F.col("status"))).select("customer_sk_id", "order_date", "amount_usd")
     c = dim_customers.select("customer_sk_id", F.col("created_at").alias("signed_up_at"))
-    j = f.join(c, "customer_sk_id", "left")
+    j = salted_join(f, c, "customer_sk_id", "customer_sk_id", key_salts(f, "customer_sk_id"))
     g = j.groupBy(
         month_start(utc_date(F.col("signed_up_at"))).alias("signup_month"), month_start("order_date").alias("order_month")
     ).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.money import cents_to_usd
 from tallyspark.functions.time import month_start, utc_date
 from tallyspark.operators.history import _VERSION_CTES
-from tallyspark.operators.joins import hot_keys, salted_left_join
+from tallyspark.operators.joins import key_salts, salted_join
 from tallyspark.operators.marts import not_cancelled
 from tallyspark.operators.staging import with_ctes
 
@@ -25,15 +25,15 @@ def _bought(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("customer_nk_id").isNotNull() & not_cancelled(F.col("order_status"))).withColumn("usd", usd)
 
 
-def acquisition_channel_value(orders: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def acquisition_channel_value(orders: DataFrame) -> DataFrame:
     """New customers by month and channel of their first order, with repeat buyers and revenue of their first 90 days.
 
-    Orders meet their customer's first one in a join whose hot customers are
+    Orders meet their customer's first one in a join whose large customers are
     spread over many partitions.
     """
     bought = _bought(orders)
     first = bought.groupBy("customer_nk_id").agg(F.min(F.struct("created_at", "order_nk_id", "acquisition_channel")).alias("first"))
-    joined = salted_left_join(bought.select("customer_nk_id", "created_at", "usd"), first, "customer_nk_id", "customer_nk_id", hot_keys(bought, "customer_nk_id", hot_share))
+    joined = salted_join(bought.select("customer_nk_id", "created_at", "usd"), first, "customer_nk_id", "customer_nk_id", key_salts(bought, "customer_nk_id"))
     early = joined.where(F.unix_micros("created_at") < F.unix_micros("first.created_at") + FIRST_DAYS * 86_400_000_000)
     customers = early.groupBy("customer_nk_id", "first").agg(F.count("*").alias("n"), F.sum("usd").alias("usd"))
     month = month_start(utc_date(F.col("first.created_at"))).alias("acquisition_month")

@@ -1,80 +1,74 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-:func:`hot_keys` finds the keys holding at least ``share`` of a column's
-rows with one partially aggregated pass over that column only (so at most
-``1 / share`` keys qualify). :func:`salted_left_join` then spreads each hot
-key's rows over ``salts`` join partitions: a hot row gets a salt from a hash
-of its own values, and the other side's rows of hot keys are replicated once
-per salt (a handful of rows), while all other keys join with salt 0. Every
-left row still meets exactly the right rows of its key, so the result equals
-the plain left join, with one scan and one shuffle per side.
+:func:`key_salts` counts the rows of each key in one partially aggregated pass
+over that column and says over how many join partitions each large key should
+spread, so that no part of it exceeds half of an even partition.
+:func:`salted_join` then gives each row of such a key a salt from a hash of its
+values and repeats the other side's rows of that key once per salt; all other
+keys join with salt 0. Rows without a key match nothing and are always spread
+over all partitions. Every left row still meets exactly the right rows of its
+key, so the result equals the plain join, with one shuffle per side.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Non-NULL values of ``key`` holding at least ``share`` of all rows."""
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def key_salts(df: DataFrame, key: str) -> dict:
+    """Salts for each non-NULL value of ``key`` with more than half of an even partition's rows.
+
+    The number is a power of two that follows the key's share. Fewer than twice
+    as many keys as there are shuffle partitions can qualify.
+    """
+    width = 2 * _partitions(df)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    rows = counts.where(F.col(key).isNotNull() & (F.col("__n") >= F.lit(share * total))).collect()
-    return [r[0] for r in rows]
+    total = counts.agg(F.sum("__n")).scalar()
+    parts = F.col("__n") * F.lit(width) / total
+    rows = counts.where(F.col(key).isNotNull()).select(key, parts.alias("__parts")).where("__parts > 1").collect()
+    return {value: 1 << (int(n - 1e-9)).bit_length() for value, n in rows}
 
 
-def md5_keys(values: list) -> list[str]:
-    """Surrogate keys (MD5 hex of the UTF-8 text) of natural key values."""
-    return [hashlib.md5(str(v).encode("utf-8")).hexdigest() for v in values]
+def md5_keys(salts: dict) -> dict:
+    """The same salts by surrogate key (MD5 hex of the natural key's UTF-8 text)."""
+    return {hashlib.md5(str(v).encode("utf-8")).hexdigest(): n for v, n in salts.items()}
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot: list | None, salts: int = 32
+def _salts_of(key: str, salts: dict) -> Column:
+    """The number of salts of a row's key; one set lookup for each of the few different numbers."""
+    found = F.lit(1)
+    for n in sorted(set(salts.values())):
+        found = F.when(F.col(key).isin([v for v, m in salts.items() if m == n]), F.lit(n)).otherwise(found)
+    return found
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, salts: dict | None = None, how: str = "left", spread_by=()
 ) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON left_key = right_key, with hot keys spread over ``salts`` partitions.
+    """``left`` joined with ``right`` ON left_key = right_key, with large keys and rows without a key spread out.
 
-    With no hot keys this is the plain join. The right key column is kept
-    under its own name unless both names are equal (then one column).
-    """
-    same = left_key == right_key
-    if not hot:
-        return left.join(right, left_key, "left") if same else left.join(right, left[left_key] == right[right_key], "left")
-    is_hot_l = F.col(left_key).isin(*hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    l2 = left.withColumn(SALT, F.when(is_hot_l, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
-    is_hot_r = F.col(right_key).isin(*hot)
-    fan = F.when(is_hot_r, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    r2 = right.withColumn(SALT, F.explode(fan))
-    if same:
-        return l2.join(r2, [left_key, SALT], "left").drop(SALT)
-    r2 = r2.withColumnRenamed(SALT, "__rsalt")
-    cond = (l2[left_key] == r2[right_key]) & (l2[SALT] == r2["__rsalt"])
-    return l2.join(r2, cond, "left").drop(SALT, "__rsalt")
-
-
-def will_broadcast(df: DataFrame) -> bool:
-    """Whether Spark will broadcast ``df`` as a join side: its estimated size is under the threshold.
-
-    The estimate comes from the optimised plan's statistics (file sizes scaled
-    by the projection), so no job runs. A side that is broadcast is read whole
-    by every task and cannot be skewed, so salting it would only cost.
+    ``how`` is ``left``, ``left_semi`` or ``left_anti``. ``salts`` comes from
+    :func:`key_salts`. ``spread_by`` names columns of ``left`` that tell the rows
+    of one key apart (default: all), so that no others are read for it. The right
+    key column is kept under its own name unless both names are equal.
     """
-    threshold = _bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
-    if threshold <= 0:
-        return False
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= threshold
-
-
-def _bytes(text: str) -> int:
-    """``10485760``, ``10485760b``, ``10MB`` or ``-1`` as a number of bytes."""
-    t = str(text).strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t or 0)
+    salts = salts or {}
+    row = F.xxhash64(*[F.col(c) for c in (spread_by or left.columns)])
+    n = F.when(F.col(left_key).isNull(), F.lit(_partitions(left))).otherwise(_salts_of(left_key, salts))
+    left = left.withColumn(SALT, F.pmod(row, n).cast("int"))
+    # always exploded: Spark would fold a constant salt, and with it the spreading, out of the join's keys
+    right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salts_of(right_key, salts) - 1)))
+    if left_key == right_key:
+        return left.join(right, [left_key, SALT], how).drop(SALT)
+    right = right.withColumnRenamed(SALT, "__rsalt")
+    cond = (left[left_key] == right[right_key]) & (left[SALT] == right["__rsalt"])
+    return left.join(right, cond, how).drop(SALT, "__rsalt")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import surrogate_key
-from tallyspark.operators.joins import salted_left_join
+from tallyspark.operators.joins import salted_join
 from tallyspark.functions.money import USD, cents_to_usd, safe_ratio
 from tallyspark.functions.time import days_between, timestamp_literal, utc_date, utc_datetime
 from tallyspark.operators.staging import STAGING_CTES, utc_date_sql, with_ctes
@@ -103,19 +103,23 @@ def int_customers_prep(stg_customers: DataFrame, stg_orders: DataFrame, as_of: d
     )
 
 
+#: Columns that tell orders apart and that every mart reads anyway.
+ROW = ("order_nk_id", "created_at")
+
+
 def int_orders_enriched(
     orders_prep: DataFrame,
     customers_prep: DataFrame,
     products_prep: DataFrame,
-    hot_customers: list | None = None,
-    hot_products: list | None = None,
+    customer_salts: dict | None = None,
+    product_salts: dict | None = None,
 ) -> DataFrame:
     """Each prepared order with customer country and plan and product category.
 
     Only the three attribute columns and the join keys are read from the two
-    dimension-like tables, so the scans are pruned to them. Surrogate keys
-    listed as hot are salted across join partitions
-    (:func:`tallyspark.operators.joins.salted_left_join`).
+    dimension-like tables, so the scans are pruned to them. The salts, by
+    surrogate key, spread the orders of large keys over join partitions
+    (:func:`tallyspark.operators.joins.salted_join`).
     """
     o = orders_prep.select(
         "order_sk_id",
@@ -129,8 +133,8 @@ def int_orders_enriched(
     )
     c = customers_prep.select("customer_sk_id", "country_code", "subscription_plan")
     p = products_prep.select("product_sk_id", "product_category")
-    j = salted_left_join(o, c, "customer_sk_id", "customer_sk_id", hot_customers)
-    j = salted_left_join(j, p, "product_sk_id", "product_sk_id", hot_products)
+    j = salted_join(o, c, "customer_sk_id", "customer_sk_id", customer_salts, spread_by=ROW)
+    j = salted_join(j, p, "product_sk_id", "product_sk_id", product_salts, spread_by=ROW)
     return j.select(
         "order_sk_id",
         "customer_sk_id",

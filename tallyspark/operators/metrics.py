@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import month_start, quarter_start, utc_date, week_start
+from tallyspark.operators.joins import key_salts, salted_join
 
 
 
@@ -203,7 +204,8 @@ def join_related(fact: DataFrame, relationships: dict[str, tuple[DataFrame, str,
     ``relationships`` maps a dimension name to ``(table, fact key, dimension
     key)``; ``used`` lists qualified attributes ``dimension.column``. The
     attribute becomes column ``dimension_column``. Repeated dimension keys
-    multiply fact rows, as a left join does.
+    multiply fact rows, as a left join does. Large fact keys spread over join
+    partitions.
     """
     out = fact
     by_dim: dict[str, list[str]] = {}
@@ -213,5 +215,5 @@ def join_related(fact: DataFrame, relationships: dict[str, tuple[DataFrame, str,
     for d, cols in by_dim.items():
         table, fk, pk = relationships[d]
         right = table.select(F.col(pk).alias(f"__{d}_key"), *[F.col(c).alias(f"{d}_{c}") for c in cols])
-        out = out.join(right, out[fk] == right[f"__{d}_key"], "left").drop(f"__{d}_key")
+        out = salted_join(out, right, fk, f"__{d}_key", key_salts(fact, fk)).drop(f"__{d}_key")
     return out

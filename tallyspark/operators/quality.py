@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.joins import key_salts, salted_join
+
 # ---------------------------------------------------------------------------
 # Single checks: the violating rows
 # ---------------------------------------------------------------------------
@@ -42,11 +44,10 @@ def accepted_values(df: DataFrame, column: str, values) -> DataFrame:
 
 
 def relationships(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent row."""
+    """Child rows whose non-NULL key matches no parent row; the rows of a large key spread over join partitions."""
     keys = parent.select(F.col(field_name).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("__parent_key"), "left_anti"
-    )
+    present = child.where(F.col(column).isNotNull())
+    return salted_join(present, keys, column, "__parent_key", key_salts(present, column), "left_anti")
 
 
 def expression_is_true(df: DataFrame, expression: str) -> DataFrame:

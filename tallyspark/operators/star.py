@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import surrogate_key
-from tallyspark.operators.joins import salted_left_join
+from tallyspark.operators.joins import salted_join
 from tallyspark.functions.money import USD, cents_to_usd, safe_ratio
 from tallyspark.functions.time import days_between, timestamp_literal, utc_date, utc_datetime
 from tallyspark.operators.marts import _sk, not_cancelled
@@ -94,20 +94,20 @@ def fct_orders(
     dim_customers: DataFrame,
     dim_products: DataFrame,
     extra=(),
-    hot_customers: list | None = None,
-    hot_products: list | None = None,
+    customer_salts: dict | None = None,
+    product_salts: dict | None = None,
 ) -> DataFrame:
     """Order fact: dimension keys looked up by natural key, one row per joined row.
 
     Only the natural and surrogate key columns of each dimension are read.
     NULL ids never match (plain equality), giving NULL keys. ``extra`` names
-    columns of ``orders_net`` carried through after the fact columns. Natural
-    keys listed as hot are salted across join partitions.
+    columns of ``orders_net`` carried through after the fact columns. The
+    salts, by natural key, spread the orders of large keys over join partitions.
     """
     c = dim_customers.select(F.col("customer_nk").alias("customer_id"), F.col("customer_sk_id"))
     p = dim_products.select(F.col("product_nk").alias("product_id"), F.col("product_sk_id"))
-    j = salted_left_join(orders_net, c, "customer_id", "customer_id", hot_customers)
-    j = salted_left_join(j, p, "product_id", "product_id", hot_products)
+    j = salted_join(orders_net, c, "customer_id", "customer_id", customer_salts, spread_by=("order_id", "created_at"))
+    j = salted_join(j, p, "product_id", "product_id", product_salts, spread_by=("order_id", "created_at"))
     return j.select(
         surrogate_key(F.col("order_id")).alias("order_sk_id"),
         F.col("order_id").alias("order_nk"),
@@ -123,16 +123,16 @@ def fct_orders(
     )
 
 
-def agg_daily_revenue(fct: DataFrame, dim_customers: DataFrame, hot_customers: list | None = None) -> DataFrame:
+def agg_daily_revenue(fct: DataFrame, dim_customers: DataFrame, customer_salts: dict | None = None) -> DataFrame:
     """Star daily revenue per day, channel and country over non-cancelled fact rows (row counts).
 
-    ``hot_customers`` lists surrogate keys to salt in the customer join.
+    ``customer_salts``, by surrogate key, spread large customers in the join.
     """
     f = fct.select("customer_sk_id", "order_date", "status", "amount_usd", "channel").where(
         not_cancelled(F.col("status"))
     )
     c = dim_customers.select("customer_sk_id", "country")
-    g = salted_left_join(f, c, "customer_sk_id", "customer_sk_id", hot_customers).groupBy(
+    g = salted_join(f, c, "customer_sk_id", "customer_sk_id", customer_salts).groupBy(
         F.col("order_date").alias("date_day"), "channel", "country"
     ).agg(F.sum("amount_usd").alias("total_revenue_usd"), F.count(F.lit(1)).alias("order_count"))
     return g.select(

@@ -120,7 +120,7 @@ def build_all(spark: SparkSession, models: ShopModels, wh: Warehouse) -> Project
     t["agg_daily_revenue"] = store(
         spark,
         star.agg_daily_revenue(
-            t["fct_orders"], t["dim_customers"], models.hot_customers(t["dim_customers"])
+            t["fct_orders"], t["dim_customers"], joins.md5_keys(models.customer_salts)
         ),
         wh,
         "agg_daily_revenue",

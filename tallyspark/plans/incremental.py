@@ -68,7 +68,9 @@ def last_change_per_batch(staged: DataFrame) -> DataFrame:
 def change_fact_rows(models: ShopModels, staged: DataFrame) -> DataFrame:
     """Fact rows of staged change rows, built exactly like the full fact, keeping batch and change ids."""
     net = star.int_orders_net(staged, keep=("change_id", "batch_id"))
-    return star.fct_orders(net, models.dim_customers, models.dim_products, extra=("batch_id", "change_id"))
+    return star.fct_orders(
+        net, models.dim_customers, models.dim_products, ("batch_id", "change_id"), models.customer_salts, models.product_salts
+    )
 
 
 #: The fact's partition column and the keys that its files are sorted by.

@@ -41,32 +41,21 @@ class ShopModels:
     )
     ALL = STAGING + INTERMEDIATE + TABLES
 
-    def __init__(self, spark: SparkSession, sources: SourceConfig, as_of: datetime, hot_share: float | None = 0.01):
+    def __init__(self, spark: SparkSession, sources: SourceConfig, as_of: datetime):
         self.spark = spark
         self.sources = sources
         self.as_of = utc_datetime(as_of)
-        self.hot_share = hot_share  # None disables salting of hot join keys
 
-    # hot join keys -----------------------------------------------------
+    # large join keys ---------------------------------------------------
     @cached_property
-    def hot_customer_ids(self) -> list:
-        """Customer ids holding at least ``hot_share`` of the staged orders (one pruned aggregation)."""
-        return [] if self.hot_share is None else joins.hot_keys(self.stg_orders, "customer_nk_id", self.hot_share)
+    def customer_salts(self) -> dict:
+        """Over how many join partitions the orders of each large customer spread."""
+        return joins.key_salts(self.stg_orders, "customer_nk_id")
 
     @cached_property
-    def hot_product_ids(self) -> list:
-        return [] if self.hot_share is None else joins.hot_keys(self.stg_orders, "product_nk_id", self.hot_share)
-
-    def _hot(self, side: DataFrame, kind: str, hashed: bool) -> list:
-        """Hot keys to salt in a join with ``side``; none when Spark will broadcast that side anyway."""
-        if self.hot_share is None or joins.will_broadcast(side):
-            return []
-        ids = self.hot_customer_ids if kind == "customer" else self.hot_product_ids
-        return joins.md5_keys(ids) if hashed else ids
-
-    def hot_customers(self, dim_customers: DataFrame) -> list:
-        """Hot surrogate keys of a fact's join with the customer dimension."""
-        return self._hot(dim_customers.select("customer_sk_id", "country"), "customer", True)
+    def product_salts(self) -> dict:
+        """Over how many join partitions the orders of each large product spread."""
+        return joins.key_salts(self.stg_orders, "product_nk_id")
 
     # raw sources -------------------------------------------------------
     @cached_property
@@ -117,8 +106,8 @@ class ShopModels:
             self.int_orders_prep,
             self.int_customers_prep,
             self.int_products_prep,
-            hot_customers=self._hot(self.int_customers_prep.select("customer_sk_id", "country_code", "subscription_plan"), "customer", True),
-            hot_products=self._hot(self.int_products_prep.select("product_sk_id", "product_category"), "product", True),
+            joins.md5_keys(self.customer_salts),
+            joins.md5_keys(self.product_salts),
         )
 
     @cached_property
@@ -148,15 +137,13 @@ class ShopModels:
             self.int_orders_net,
             self.dim_customers,
             self.dim_products,
-            hot_customers=self._hot(self.dim_customers.select("customer_nk", "customer_sk_id"), "customer", False),
-            hot_products=self._hot(self.dim_products.select("product_nk", "product_sk_id"), "product", False),
+            customer_salts=self.customer_salts,
+            product_salts=self.product_salts,
         )
 
     @cached_property
     def agg_daily_revenue(self) -> DataFrame:
-        return star.agg_daily_revenue(
-            self.fct_orders, self.dim_customers, self.hot_customers(self.dim_customers)
-        )
+        return star.agg_daily_revenue(self.fct_orders, self.dim_customers, joins.md5_keys(self.customer_salts))
 
     @cached_property
     def rpt_customer_lifetime_value(self) -> DataFrame:
@@ -168,10 +155,13 @@ class ShopModels:
         return getattr(self, name)
 
     def with_orders(self, stg_orders: DataFrame) -> "ShopModels":
-        """The same graph with another staged-orders table (for example current order versions)."""
-        other = ShopModels(self.spark, self.sources, self.as_of, self.hot_share)
+        """The same graph with another staged-orders table (for example current order versions).
+
+        Large keys counted so far are not counted again: they only balance the joins.
+        """
+        other = ShopModels(self.spark, self.sources, self.as_of)
         other.__dict__["stg_orders"] = stg_orders
-        for name in ("raw_customers", "raw_products", "stg_customers", "stg_products"):
+        for name in ("raw_customers", "raw_products", "stg_customers", "stg_products", "customer_salts", "product_salts"):
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]
         return other

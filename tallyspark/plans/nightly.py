@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import star
+from tallyspark.operators.joins import md5_keys
 from tallyspark.operators.quality import checks_for, run_checks
 from tallyspark.plans.build import Warehouse, report_checks, store
 from tallyspark.plans.incremental import complete_fact, load_fact_incrementally
@@ -40,7 +41,7 @@ def nightly_run(spark: SparkSession, models: ShopModels, raw_changes: DataFrame,
     tables = {name: store(spark, models.model(name), wh, name) for name in ("dim_customers", "dim_products")}
     tables["fct_orders"] = fact = spark.read.parquet(path).select(*star.FCT_COLUMNS)
     customers = tables["dim_customers"]
-    tables["agg_daily_revenue"] = store(spark, star.agg_daily_revenue(fact, customers, models.hot_customers(customers)), wh, "agg_daily_revenue")
+    tables["agg_daily_revenue"] = store(spark, star.agg_daily_revenue(fact, customers, md5_keys(models.customer_salts)), wh, "agg_daily_revenue")
     tables["rpt_customer_lifetime_value"] = store(spark, star.rpt_customer_lifetime_value(fact, customers, models.as_of), wh, "rpt_customer_lifetime_value")
     results = run_checks(tables, [c for name in TABLES for c in checks_for(name)]).withColumn("checked_at", F.current_timestamp())
     results.coalesce(1).write.mode("append").parquet(wh.path("run_results"))

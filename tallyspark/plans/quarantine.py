@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.joins import hot_keys, salted_left_join
+from tallyspark.operators.joins import key_salts, salted_join
 from tallyspark.operators.quality import CHANNELS, ORDER_STATUSES
 from tallyspark.sinks.incremental import pending_batches
 from tallyspark.sinks.journal import SWAP, Journal
@@ -21,11 +21,11 @@ from tallyspark.sources.changes import CHANGE_COLUMNS
 ACCEPTED, HELD_BACK = "accepted", "quarantined"
 
 
-def judge(changes: DataFrame, stg_customers: DataFrame, stg_products: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def judge(changes: DataFrame, stg_customers: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Every change record once, unchanged, with the ``rules`` that it breaks. NULL breaks only the not-null rules."""
     rows = changes.dropDuplicates(["change_id"])
     for column, known in (("customer_id", stg_customers.select(F.col("customer_nk_id").alias("customer_id"))), ("product_id", stg_products.select(F.col("product_nk_id").alias("product_id")))):
-        rows = salted_left_join(rows, known.distinct().withColumn(f"known_{column}", F.lit(True)), column, column, hot_keys(changes, column, hot_share))
+        rows = salted_join(rows, known.distinct().withColumn(f"known_{column}", F.lit(True)), column, column, key_salts(changes, column), spread_by=["change_id"])
     broken = {f"{c} not_null": F.col(c).isNull() for c in ("order_id", "customer_id", "product_id")}
     for column, values in (("status", ORDER_STATUSES), ("channel", CHANNELS)):
         broken[f"{column} accepted_values"] = ~F.lower(column).isin(*values)

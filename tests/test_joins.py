@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tallyspark.operators.joins import hot_keys, md5_keys, salted_left_join
+import pytest
+from pyspark.sql import functions as F
+
+from tallyspark.operators.joins import key_salts, md5_keys, salted_join
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -12,23 +15,41 @@ def test_salted_join_equals_plain_join(spark):
         "id int, k string",
     )
     right = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4)], "k string, v int")
-    assert hot_keys(left, "k", 0.5) == ["a"]
+    assert key_salts(left, "k") == {"a": 16}  # 99% of the rows; the session has 8 join partitions
     plain = sorted(map(tuple, left.join(right, "k", "left").select("id", "k", "v").collect()))
-    salted = sorted(map(tuple, salted_left_join(left, right, "k", "k", ["a", "b"], salts=7).select("id", "k", "v").collect()))
+    salted = sorted(map(tuple, salted_join(left, right, "k", "k", {"a": 7, "b": 2}).select("id", "k", "v").collect()))
     assert salted == plain
     r2 = right.withColumnRenamed("k", "rk")
     plain2 = sorted(map(tuple, left.join(r2, left.k == r2.rk, "left").select("id", "k", "rk", "v").collect()))
-    salted2 = sorted(map(tuple, salted_left_join(left, r2, "k", "rk", ["a"], salts=5).select("id", "k", "rk", "v").collect()))
+    salted2 = sorted(map(tuple, salted_join(left, r2, "k", "rk", {"a": 5}).select("id", "k", "rk", "v").collect()))
     assert salted2 == plain2
+    for how in ("left_semi", "left_anti"):
+        found = salted_join(left, r2, "k", "rk", {"a": 5}, how, ["id"])
+        assert sorted(map(str, found.collect())) == sorted(map(str, left.join(r2, left.k == r2.rk, how).collect()))
 
 
-def test_md5_keys_match_surrogate_keys(spark):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("key", ["big", None])
+def test_no_join_task_holds_all_rows_of_a_large_or_missing_key(spark, key):
+    left = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, F.lit(key)).otherwise(F.col("id").cast("string")).alias("k"))
+    right = spark.createDataFrame([("big", 1), ("7", 2)], "k string, v int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = salted_join(left, right, "k", "k", key_salts(left, "k"), spread_by=["id"])
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*").alias("n")).collect()
+        assert sum(r.n for r in tasks) == 4000 and max(r.n for r in tasks) < 1200
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+
 
+def test_md5_keys_match_surrogate_keys(spark):
     from tallyspark.functions.keys import surrogate_key
 
     df = spark.createDataFrame([("cus_001",), ("é-ü",)], "k string")
-    assert [r[0] for r in df.select(surrogate_key(F.col("k"))).collect()] == md5_keys(["cus_001", "é-ü"])
+    assert [r[0] for r in df.select(surrogate_key(F.col("k"))).collect()] == list(md5_keys({"cus_001": 2, "é-ü": 4}))
 
 
 def test_models_with_salted_joins_match_reference_sql(spark, sf001):
@@ -40,7 +61,7 @@ def test_models_with_salted_joins_match_reference_sql(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         m = jobs.shop_models(spark, sf001)
-        assert m._hot(m.dim_customers.select("customer_nk", "customer_sk_id"), "customer", False)
+        assert m.customer_salts
         assert_matches(m.mart_daily_revenue, sf001, marts.MART_DAILY_REVENUE_SQL)
         assert_matches(m.mart_customer_lifetime_value, sf001, marts.MART_CUSTOMER_LIFETIME_VALUE_SQL)
         assert_matches(m.fct_orders, sf001, star.FCT_ORDERS_SQL)
