@@ -6,8 +6,8 @@ not duplicate training rows); Spark ML fits and scores in parallel; fitted
 pipelines are saved so scoring can rerun without training.
 
 * cancellation: logistic regression on what is known when an order is
-  placed, including the customer's cancellation rate over the training
-  period (leave-one-out on training rows, so a row never sees its own label);
+  placed; no order's status is among the features, neither its own nor that
+  of the customer's other orders;
 * repeat purchase: logistic regression on recency, frequency and spend,
   trained on an earlier cutoff whose outcome is known and applied at the
   requested cutoff;
@@ -74,7 +74,6 @@ _CANCEL_NUMERIC = [
     "price_ratio",
     "product_active",
     "tenure_days",
-    "customer_cancel_rate",
     "log_customer_orders",
     "hour",
     "weekday",
@@ -82,16 +81,12 @@ _CANCEL_NUMERIC = [
 
 
 def _order_features(orders: DataFrame, customers: DataFrame, products: DataFrame, history: DataFrame, training: bool) -> DataFrame:
-    """Order-time features; ``history`` holds per-customer (n, cancels) of the training period."""
+    """Order-time features; ``history`` holds each customer's number of orders in the training period."""
     o = orders.join(customers, "customer_nk_id", "left").join(products, "product_nk_id", "left")
     o = o.join(history, "customer_nk_id", "left")
     n = F.coalesce(F.col("hist_n"), F.lit(0))
-    k = F.coalesce(F.col("hist_cancels"), F.lit(0))
-    if training:  # leave the row's own outcome out of its customer's rate
+    if training:  # a scored order is not among its customer's counted ones either
         n = n - 1
-        k = k - F.col("label")
-    prior, weight = 0.12, 10.0
-    rate = (k + F.lit(prior * weight)) / (n + F.lit(weight))
     amount = F.col("amount_cents").cast("double")
     return o.select(
         "*",
@@ -101,7 +96,6 @@ def _order_features(orders: DataFrame, customers: DataFrame, products: DataFrame
         F.coalesce(amount / F.when(F.col("unit_price_cents") > 0, F.col("unit_price_cents").cast("double")), F.lit(1.0)).alias("price_ratio"),
         F.coalesce(F.col("product_active").cast("double"), F.lit(1.0)).alias("product_active_f"),
         F.coalesce(days_between(utc_date("created_at"), utc_date("signed_up_at")).cast("double"), F.lit(0.0)).alias("tenure_days"),
-        rate.cast("double").alias("customer_cancel_rate"),
         F.log1p(F.greatest(n, F.lit(0)).cast("double")).alias("log_customer_orders"),
         utc_hour(F.col("created_at")).cast("double").alias("hour"),
         F.dayofweek(utc_date("created_at")).cast("double").alias("weekday"),
@@ -126,18 +120,15 @@ def train_cancellation_model(
     train = stg_orders.where((F.col("created_at") < cut) & F.col("order_status").isin(*FINAL_STATUSES)).withColumn(
         "label", (F.col("order_status") == "cancelled").cast("double")
     )
-    history = _cancel_history(stg_orders, cut)
+    history = _order_history(stg_orders, cut)
     feats = _order_features(train, _customers_once(stg_customers), _products_once(stg_products), history, True)
     model = _classifier(_CANCEL_CATEGORICAL, _CANCEL_NUMERIC).fit(feats)
     model.write().overwrite().save(model_path)
     return model
 
 
-def _cancel_history(stg_orders: DataFrame, cut) -> DataFrame:
-    final = stg_orders.where((F.col("created_at") < cut) & F.col("order_status").isin(*FINAL_STATUSES))
-    return final.groupBy("customer_nk_id").agg(
-        F.count(F.lit(1)).alias("hist_n"), F.count_if(F.col("order_status") == "cancelled").alias("hist_cancels")
-    )
+def _order_history(stg_orders: DataFrame, cut) -> DataFrame:
+    return stg_orders.where(F.col("created_at") < cut).groupBy("customer_nk_id").agg(F.count(F.lit(1)).alias("hist_n"))
 
 
 def score_cancellations(
@@ -153,7 +144,7 @@ def score_cancellations(
     model = PipelineModel.load(model_path)
     lo, hi = timestamp_literal(utc_datetime(score_from)), timestamp_literal(utc_datetime(score_until))
     recent = stg_orders.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
-    history = _cancel_history(stg_orders, timestamp_literal(utc_datetime(train_before)))
+    history = _order_history(stg_orders, timestamp_literal(utc_datetime(train_before)))
     feats = _order_features(recent, _customers_once(stg_customers), _products_once(stg_products), history, False)
     scored = _probability(model.transform(feats))
     return scored.groupBy("order_nk_id").agg(F.avg("p").alias("cancel_probability")).select(

@@ -19,9 +19,10 @@ def load_seed(
     such as ``yes`` loads and an unknown word fails. Without a schema the
     types are inferred, which costs an extra pass over the file.
 
-    Seeds are small reference tables, so quoted fields may span lines by
-    default (``multi_line``); that makes each file one task, which is why large
-    extracts should arrive as Parquet instead.
+    ``path`` is a file or a folder of files, each with its own header. Quoted
+    fields may span lines by default (``multi_line``), which makes each file one
+    task: deliver a large export as a folder of many files, or turn this off
+    where no field holds a line break, and Spark splits large files too.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST").option("multiLine", multi_line)
     reader = reader.option("quote", '"').option("escape", '"').option("nullValue", "")

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tallyspark.operators import models
 from tallyspark.operators.models import purchase_labels
 from tallyspark.plans import jobs
 
@@ -32,6 +33,18 @@ def test_cancellation_model_quality(spark, sf01):
     assert scores.where("cancel_probability < 0 or cancel_probability > 1").count() == 0
 
 
+def test_no_status_is_among_the_cancellation_features(spark, sf001):
+    m = jobs.shop_models(spark, sf001)
+    cut = F.lit(datetime(2025, 1, 1, tzinfo=timezone.utc))
+
+    def features(status):
+        orders = m.stg_orders.withColumn("order_status", F.lit(status)).withColumn("label", F.lit(float(status == "cancelled")))
+        tables = models._customers_once(m.stg_customers), models._products_once(m.stg_products), models._order_history(orders, cut)
+        return models._order_features(orders.where(F.col("created_at") < cut), *tables, True).select("order_nk_id", *models._CANCEL_CATEGORICAL, *models._CANCEL_NUMERIC)
+
+    assert sorted(map(str, features("cancelled").collect())) == sorted(map(str, features("delivered").collect()))
+
+
 def test_repeat_purchase_model_quality(spark, sf01):
     m = jobs.shop_models(spark, sf01)
     scores = jobs.customer_repeat_purchase_model(spark, sf01)

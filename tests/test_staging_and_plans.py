@@ -95,6 +95,26 @@ def test_seed_loader_fails_on_malformed_record(spark, tmp_path):
     assert rows[1]["name"] is None and rows[1]["unit_price_cents"] is None and rows[1]["is_active"] is None
 
 
+def test_seed_folder_loads_in_several_tasks(spark, tmp_path):
+    from tallyspark.sources.schemas import SEED_PRODUCTS
+    from tallyspark.sources.seeds import load_seed
+
+    header = "product_id,name,category,unit_price_cents,is_active\n"
+    for i in range(3):  # made-up exports; every name spans two lines
+        (tmp_path / f"{i}.csv").write_text(header + "".join(f'p{i}-{j},"two\nlines",food,{j},no\n' for j in range(50)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500b")
+    try:
+        seed = load_seed(spark, str(tmp_path), SEED_PRODUCTS)
+        assert seed.rdd.getNumPartitions() == 3
+        assert seed.where("name = 'two\nlines'").select("product_id").distinct().count() == 150
+        (tmp_path / "3.csv").write_text(header + "p4,C,food,abc,no\n")
+        with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+            load_seed(spark, str(tmp_path), SEED_PRODUCTS).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_recommended_settings_scale_with_input():
     from tallyspark.plans.settings import GIB, recommended_settings
 
