@@ -3,12 +3,18 @@
 A text is the mean of the embeddings of its subwords (hashed runs of three and
 four bytes), which a linear softmax maps to languages. Both are trained
 together by stochastic gradient descent on a bounded sample of labelled texts.
-Some of that sample is held back to set the temperature of the probabilities
-and the score below which a prediction is rejected.
+
+The softmax only compares the learned languages with one another, so a text in
+none of them may still get a high score. The model therefore also keeps how
+often each subword stood in the learned languages, and rejects a text whose
+subwords are on average too rare in all of them; one that mixes learned
+languages stays. Some of the sample is held back to set the temperature of the
+probabilities and both limits of rejection.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,25 +29,38 @@ UNKNOWN = "und"
 
 BUCKET_BITS, WIDTH = 16, 8
 
-#: Characters that are scored at once.
+#: Subwords that are scored at once.
 PORTION = 1 << 19
 
+#: Up to about so many subwords, chance decides how rare a text's subwords are on average; beyond, its topic does.
+STEADY = 500
+
+#: By how much a text may exceed the rarity of those held back.
+SLACK = 1.5
+
 LETTER = regex.compile(r"\p{L}")
 
 #: All bytes but letters become spaces, which subwords may begin or end with.
 LETTER_BYTES = bytes(b if 97 <= b <= 122 or b >= 128 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
 
-def subwords(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the subwords of all texts, in two rows (three and four bytes), and where each text starts."""
-    raw = [b" " + x.lower().encode(errors="surrogatepass").translate(LETTER_BYTES) + b"   " for x in texts]
-    data = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint32)
-    three = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16)
-    four = three | data[3:] << np.uint32(24)
+def subwords(texts: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Buckets of the subwords of all texts in portions: which texts each is of, where these start in it, and the buckets in two rows (three and four bytes)."""
+    raw = [b"   " + x.lower().encode(errors="surrogatepass").translate(LETTER_BYTES) for x in texts]
+    starts = np.cumsum([0, *map(len, raw)])
+    whole = np.frombuffer(b"".join([*raw, b"   "]), np.uint8)
     shift = np.uint32(32 - BUCKET_BITS)
-    hashed = np.stack([three * np.uint32(2654435761) >> shift, four * np.uint32(2246822519) >> shift])
-    starts = np.cumsum([0, *map(len, raw[:-1])])
-    return np.pad(hashed, ((0, 0), (0, 3)), mode="edge"), starts
+    for start in range(0, int(starts[-1]), PORTION):
+        end = min(start + PORTION, int(starts[-1]))
+        data = whole[start : end + 3].astype(np.uint32)
+        three = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16)
+        four = three | data[3:] << np.uint32(24)
+        part = slice(int(np.searchsorted(starts, start, side="right")) - 1, int(np.searchsorted(starts, end)))
+        yield part, np.maximum(starts[part] - start, 0), np.stack([three * np.uint32(2654435761) >> shift, four * np.uint32(2246822519) >> shift])
+
+
+#: The bucket of four bytes without a letter.
+BLANK = 0x20202020 * 2246822519 % (1 << 32) >> 32 - BUCKET_BITS
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -51,35 +70,43 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``logits`` holds what each bucket adds to each language; a prediction with a score under ``least`` is rejected."""
+    """``logits`` holds what each bucket adds to each language, ``rarity`` how rare it is in the language that has most of it (minus the logarithm of its share).
+
+    A prediction is rejected if its score is under ``least``, or if the text's
+    subwords are rarer than ``usual`` by more than ``most``.
+    Short texts may exceed it by more, as chance weighs more in them.
+    """
 
     languages: list[str]
     logits: np.ndarray
     bias: np.ndarray
+    rarity: np.ndarray
+    usual: float = np.inf
     temperature: float = 1.0
     least: float = 0.0
+    most: float = np.inf
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """The probability of every language for each text."""
-        if not texts:
-            return np.zeros((0, len(self.languages)))
-        if len(texts) > 1 and sum(map(len, texts)) > PORTION:
-            half = len(texts) // 2
-            return np.concatenate([self.scores(texts[:half]), self.scores(texts[half:])])
-        hashed, starts = subwords(texts)
+    def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the probability of every language, how rare its subwords are on average, and how much that average tells."""
         sums = np.zeros((len(texts), len(self.languages)))
-        for row in hashed:
-            sums += np.add.reduceat(self.logits[row], starts, axis=0)
-        lengths = np.diff([*starts, hashed.shape[1]])
-        return softmax((sums / (2 * lengths[:, None]) + self.bias) / self.temperature)
+        rare, lengths, letters = np.zeros((3, len(texts)))
+        for part, starts, (three, four) in subwords(texts):
+            for row in (three, four):
+                sums[part] += np.add.reduceat(self.logits[row], starts, axis=0)
+            rare[part] += np.add.reduceat(self.rarity[four], starts)
+            lengths[part] += np.diff([*starts, len(four)])
+            letters[part] += np.add.reduceat(four != BLANK, starts, dtype=np.int64)
+        letters = np.maximum(letters, 1)
+        return softmax((sums / (2 * np.maximum(lengths, 1)[:, None]) + self.bias) / self.temperature), rare / letters, np.sqrt(letters * STEADY / (letters + STEADY))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
         """Languages, scores, and whether each prediction is accepted."""
         known = [i for i, x in enumerate(texts) if x and LETTER.search(x)]
         languages, found, accepted = [UNKNOWN] * len(texts), [0.0] * len(texts), [False] * len(texts)
-        for i, p in zip(known, self.scores([texts[i] for i in known])):
-            languages[i], found[i] = self.languages[p.argmax()], float(p.max())
-            accepted[i] = found[i] >= self.least
+        for i, p, rare, weight in zip(known, *self.scores([texts[i] for i in known])):
+            best = p.argmax()
+            languages[i], found[i] = self.languages[best], float(p[best])
+            accepted[i] = bool(found[i] >= self.least and (rare - self.usual) * weight <= self.most)
         return languages, found, accepted
 
 
@@ -90,9 +117,13 @@ def fit(texts: list[str], labels: list[str], epochs: int = 5, rate: float = 0.5,
     table, out = rng.normal(0, 0.1, (1 << BUCKET_BITS, WIDTH)), np.zeros((WIDTH, len(languages)))
     bias, want = np.zeros(len(languages)), np.array([languages.index(x) for x in labels], int)
     held = np.arange(len(texts)) % 5 == 4
-    bags = []
-    for x, h in zip(texts, held):
-        bags.append(None if h else np.unique(subwords([x])[0], return_counts=True))
+    bags, seen = [], np.zeros((len(languages), 1 << BUCKET_BITS))
+    for x, h, language in zip(texts, held, want):
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for _, _, rows in () if h else subwords([x]):
+            total += np.bincount(rows.ravel(), minlength=len(total))
+            seen[language] += np.bincount(rows[1], minlength=len(total))
+        bags.append((found := np.flatnonzero(total), total[found]))
     train = np.flatnonzero(~held)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
@@ -105,15 +136,23 @@ def fit(texts: list[str], labels: list[str], epochs: int = 5, rate: float = 0.5,
             table[buckets] -= step * np.minimum(share * len(share), 4)[:, None] * (out @ error)
             out -= 0.1 * step * np.outer(mean, error)
             bias -= 0.01 * step * error
-    model = LanguageModel(languages, (table @ out).astype(np.float32), bias)
+    seen[:, BLANK] = 0
+    share = (seen + 0.5) / (seen + 0.5).sum(1, keepdims=True)
+    rarity = -np.log(share.max(0))
+    rarity[BLANK] = 0
+    model = LanguageModel(languages, (table @ out).astype(np.float32), bias, rarity)
     check = np.flatnonzero(held)
     if len(check):
-        p = np.log(np.maximum(model.scores([texts[i] for i in check]), 1e-12))
-        loss = lambda t: -np.log(np.maximum(softmax(p / t)[np.arange(len(check)), want[check]], 1e-12)).mean()
+        p, rare, weight = model.scores([texts[i] for i in check])
+        p, own = np.log(np.maximum(p, 1e-12)), want[check]
+        loss = lambda t: -np.log(np.maximum(softmax(p / t)[np.arange(len(check)), own], 1e-12)).mean()
         model.temperature = min(np.geomspace(0.1, 100, 31), key=loss)
         sure = softmax(p / model.temperature)
-        right = sure.max(1)[sure.argmax(1) == want[check]]
-        model.least = float(min(np.quantile(right, reject), 1.2 / len(languages))) if len(right) else 0.0
+        right = sure.argmax(1) == own
+        if right.any():
+            model.least = float(min(np.quantile(sure.max(1)[right], reject), 0.5))
+            model.usual = float(np.median(rare[right]))
+            model.most = SLACK * float(np.quantile(((rare - model.usual) * weight)[right], 1 - reject))
     return model
 
 
@@ -126,7 +165,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
     rows = rows.where("text is not null and lang is not null")
     pick = [(F.col("lang") == r.lang) & (F.col("at") < int((1 << 30) * min(1.0, per_language / r.n))) for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()]
     if not pick:
-        return LanguageModel([UNKNOWN], np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1))
+        return LanguageModel([UNKNOWN], np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1), np.zeros(1 << BUCKET_BITS))
     some = pick[0]
     for p in pick[1:]:
         some |= p
@@ -138,7 +177,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     """Each document's ``key``, its language ``lang_pred``, the ``score`` of that (0 to 1), and whether it is ``accepted``.
 
     A text that is null or has no letter is "und" with score 0 and is not
-    accepted. Repeated rows stay.
+    accepted, nor is one in a language that the model has not learned. Repeated
+    rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return scan_texts(docs, key, text, "lang_pred string, score double, accepted boolean", lambda: shared.value.predict)
