@@ -7,6 +7,9 @@ decodes to text joins the worklist as a layer of its own, until no new layer
 appears; a layer seen before at the same place is not read again, so cycles
 end. Each layer maps its positions back to the text, so a secret is reported
 where it stands in the document.
+
+Layers are decoded one after the other, and compressed data in windows, so a
+small text that unpacks to a very large one takes little memory.
 """
 
 from __future__ import annotations
@@ -14,13 +17,14 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import lzma
 import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 
@@ -42,6 +46,9 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![^\s\"'<,;)])")
 
+#: Unpacked data is read in windows of so many bytes, each with the last characters of the one before.
+WINDOW, OVERLAP = 8 << 20, 1 << 20
+
 Spans = Callable[[int, int], tuple[int, int]]
 
 
@@ -90,18 +97,44 @@ def unescaped(text: str, escapes: re.Pattern, piece: Callable) -> Iterator[tuple
         yield "".join(out), lambda a, b: (edges[a], edges[b])
 
 
-def unpacked(raw: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data; None if it is neither."""
-    try:
-        if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78":
-            return zlib.decompress(raw, 47)
-        if raw[:3] == b"BZh":
-            return bz2.decompress(raw)
-        if raw[:6] == b"\xfd7zXZ\0":
-            return lzma.decompress(raw)
-    except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
-        pass
-    return None
+def unpacked(pieces: Iterator[bytes]) -> Iterator[bytes] | None:
+    """The content of gzip, zlib, bzip2 or xz data in pieces of bounded size; None if it is neither. Broken data ends where it breaks."""
+    first = next(pieces, b"")
+    if first[:2] == b"\x1f\x8b" or first[:1] == b"\x78":
+        unpack = zlib.decompressobj(47)
+    elif first[:3] == b"BZh":
+        unpack = bz2.BZ2Decompressor()
+    elif first[:6] == b"\xfd7zXZ\0":
+        unpack = lzma.LZMADecompressor()
+    else:
+        return None
+
+    def content() -> Iterator[bytes]:
+        for piece in chain([first], pieces):
+            while not unpack.eof:
+                try:
+                    found = unpack.decompress(piece, WINDOW)
+                except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
+                    return
+                if found:
+                    yield found
+                piece = getattr(unpack, "unconsumed_tail", b"")  # the other formats keep what is left themselves
+                if len(found) < WINDOW and not piece:
+                    break
+
+    return content()
+
+
+def text_windows(pieces: Iterator[bytes], encoding: str) -> Iterator[str]:
+    """The text in ``pieces`` in windows that overlap; it ends where it is no text."""
+    decoder, before = codecs.getincrementaldecoder(encoding)(), ""
+    for piece in pieces:
+        try:
+            window = before + decoder.decode(piece)
+        except UnicodeDecodeError:
+            return
+        yield window
+        before = window[-OVERLAP:]
 
 
 def wrapped_lines(text: str, first: re.Match) -> list[tuple[int, int]]:
@@ -118,37 +151,53 @@ def wrapped_lines(text: str, first: re.Match) -> list[tuple[int, int]]:
     return spans
 
 
-def decode_run(text: str, spans: list[tuple[int, int]]) -> tuple[str, Spans] | None:
-    """The text, or compressed text, in a base64 run of one or more lines; None if it holds neither."""
+def encoding_of(raw: bytes) -> str:
+    """UTF-16 has many zero bytes on one side of its pairs."""
+    if 3 * raw.count(0) <= len(raw):
+        return "utf-8"
+    return "utf-16-le" if raw[1::2].count(0) >= raw[::2].count(0) else "utf-16-be"
+
+
+def is_text(piece: bytes) -> bool:
+    """Whether ``piece`` is the start of a text; compressed data practically never is."""
+    try:
+        codecs.getincrementaldecoder(encoding_of(piece))().decode(piece)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def decode_run(text: str, spans: list[tuple[int, int]]) -> Iterator[tuple[str, Spans]] | None:
+    """The text, or the windows of compressed text, in a base64 run of one or more lines; None if it holds neither."""
     code = "".join(text[a:b] for a, b in spans).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         raw = base64.b64decode(code[: len(code) - (len(code) % 4 == 1)] + "=" * (-len(code) % 4 % 3))
     except binascii.Error:
         return None
-    seen: set[bytes] = set()
-    while (inner := unpacked(raw)) is not None and (digest := sha256(inner).digest()) not in seen:  # data can unpack to itself
-        seen.add(digest)
-        raw = inner
-    encoding = "utf-8"
-    if 3 * raw.count(0) > len(raw):
-        encoding = "utf-16-le" if raw[1::2].count(0) >= raw[::2].count(0) else "utf-16-be"
+    first, rest, seen = raw, iter(()), set()
+    while not is_text(first):
+        seen.add(sha256(first).digest())
+        if (inner := unpacked(chain([first], rest))) is None or not (first := next(inner, b"")) or sha256(first).digest() in seen:  # data can unpack to itself
+            return None
+        rest = inner
+    encoding = encoding_of(first)
+    if seen:
+        return ((window, lambda a, b: (spans[0][0], spans[-1][1])) for window in text_windows(chain([first], rest), encoding))
     try:
         layer = raw.decode(encoding)
     except UnicodeDecodeError:
         return None
-    if seen:
-        return layer, lambda a, b: (spans[0][0], spans[-1][1])
     at = array("q", [0])
     for c in layer:
         at.append(at[-1] + len(c.encode(encoding)))
     places = array("q")
     for a, b in spans:
         places.extend(range(a, b))
-    return layer, lambda a, b: (places[min(at[a] * 4 // 3, len(places) - 1)], places[max(min(-(-at[b] * 4 // 3), len(places)) - 1, 0)] + 1)
+    return iter([(layer, lambda a, b: (places[min(at[a] * 4 // 3, len(places) - 1)], places[max(min(-(-at[b] * 4 // 3), len(places)) - 1, 0)] + 1))])
 
 
 def decoded_base64(text: str) -> Iterator[tuple[str, Spans]]:
-    """One layer for each base64 run that holds text or compressed text; a run may be wrapped over lines."""
+    """The layers of each base64 run that holds text or compressed text; a run may be wrapped over lines."""
     done = tried = 0
     for run in BASE64.finditer(text):
         if run.start() < done:
@@ -163,7 +212,7 @@ def decoded_base64(text: str) -> Iterator[tuple[str, Spans]]:
                     done = part[-1][1]
                     break
         if found := found or decode_run(text, [run.span()]):
-            yield found
+            yield from found
 
 
 def layers_in(text: str) -> Iterator[tuple[str, Spans]]:
@@ -175,28 +224,35 @@ def layers_in(text: str) -> Iterator[tuple[str, Spans]]:
     yield from decoded_base64(text)
 
 
+def _mark(start: int, end: int, layer: str) -> tuple[int, int, bytes]:
+    """Tells a layer at its place from all others."""
+    return start, end, sha256(layer.encode(errors="surrogatepass")).digest()
+
+
 def scan_layers(text: str) -> list[dict]:
     """All secrets of a text and of the layers in it, by place; ``hidden`` is false for those that stand plainly."""
-    plain = set(secrets_in(text))
-    hidden, seen = set(), {(0, len(text), text)}
-    work: list[tuple[str, tuple[Spans, ...]]] = [(text, ())]
+    plain, hidden, seen = set(secrets_in(text)), set(), {_mark(0, len(text), text)}
+    work: list[tuple[Iterator[tuple[str, Spans]], tuple[Spans, ...]]] = [(layers_in(text), ())]
     while work:
-        layer, around = work.pop()
-        for inner, inside in layers_in(layer):
-            places = (inside, *around)
-
-            def outer(a: int, b: int, places=places) -> tuple[int, int]:
-                for place in places:
-                    a, b = place(a, b)
-                return a, b
-
-            if not inner or (layer_at := (*outer(0, len(inner)), inner)) in seen:
-                continue
-            seen.add(layer_at)
-            for start, kind, end in secrets_in(inner):
-                a, b = outer(start, end)
-                hidden.add((a, kind, b))
-            work.append((inner, places))
+        layers, around = work[-1]
+        inner, inside = next(layers, (None, None))
+        if inner is None:
+            work.pop()
+            continue
+        places = (inside, *around)
+
+        def outer(a: int, b: int, places=places) -> tuple[int, int]:
+            for place in places:
+                a, b = place(a, b)
+            return a, b
+
+        if not inner or (mark := _mark(*outer(0, len(inner)), inner)) in seen:
+            continue
+        seen.add(mark)
+        for start, kind, end in secrets_in(inner):
+            a, b = outer(start, end)
+            hidden.add((a, kind, b))
+        work.append((layers_in(inner), places))
     found = sorted([(*x, False) for x in plain] + [(*x, True) for x in hidden - plain])
     return [{"kind": KINDS[kind], "start": a, "end": b, "hidden": h} for a, kind, b, h in found]
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import random
+import tracemalloc
+import zlib
 from pathlib import Path
 from urllib.parse import quote
 
@@ -272,8 +276,12 @@ def test_secrets_in_deep_and_odd_layers(spark):
 
 
 def test_data_that_unpacks_to_itself(monkeypatch):
-    monkeypatch.setattr(secrets, "unpacked", lambda raw: raw)
-    assert secrets.scan_layers(base64.b64encode(b"plain text, no secret").decode()) == []
+    monkeypatch.setattr(secrets, "unpacked", lambda pieces: pieces)
+    assert secrets.scan_layers(base64.b64encode(gzip.compress(b"plain text, no secret")).decode()) == []
+    monkeypatch.undo()
+    for start in ("x", "x^ ", "BZh"):  # as compressed data starts
+        code = base64.b64encode(f"{start} password = hunter2hunter2".encode())  # made up for the test
+        assert [s["kind"] for s in secrets.scan_layers(code.decode())] == ["assign"]
 
 
 def test_deleting_lines_keeps_columns_of_any_name(spark):
@@ -282,3 +290,42 @@ def test_deleting_lines_keeps_columns_of_any_name(spark):
     found = {r.doc_id: r for r in lines.drop_repeated_lines(table).collect()}
     assert (found[1].text, found[2].text, found[3].text) == (passage, "own\nend", None)
     assert [(r.doc, r.gone, r.lines_dropped) for _, r in sorted(found.items())] == [("a", 1, 0), ("b", 2, 8), ("c", 3, 0)]
+
+
+def test_secrets_in_large_compressed_data(monkeypatch):
+    """The credentials are made up for the test."""
+    monkeypatch.setattr(secrets, "WINDOW", 1 << 20)
+    monkeypatch.setattr(secrets, "OVERLAP", 1 << 16)
+    filler, secret = "so it goes on\n" * 200_000, "password = hunter2hunter2"
+    for pack in (gzip.compress, zlib.compress, bz2.compress, lzma.compress, lambda raw: gzip.compress(bz2.compress(raw))):
+        code = base64.b64encode(pack((filler + secret).encode())).decode()
+        assert [(s["kind"], s["start"], s["end"]) for s in secrets.scan_layers(f"see {code} there")] == [("assign", 4, 4 + len(code))]
+    zeros = base64.b64encode(gzip.compress(bytes(40 << 20))).decode()
+    tracemalloc.start()
+    assert secrets.scan_layers(zeros) == []
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
+
+
+def test_other_languages_are_rejected(sf01, spark):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").where("text is not null")
+    model = language.train(docs)
+    others = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki.",
+        'for (int i = 0; i < n; i++) { if (buf[i] == NULL) { free(ptr); return -1; } printf("%d", x->y); }',
+        "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz ", k=120)),
+    ]
+    assert model.predict(others)[2] == [False] * 5
+    texts = [r.text for r in docs.select("text").collect()]
+    assert np.mean(model.predict(texts)[2]) > 0.995
+    assert np.mean(model.predict([f"{a} {b}" for a, b in zip(texts, texts[1:])])[2]) > 0.995  # languages may mix
+
+
+def test_language_scores_do_not_depend_on_portions(monkeypatch):
+    texts = ["the cat and the dog", "der Hund und die Katze", "the end " * 50, "das Ende " * 50] * 10
+    model = language.fit(texts, ["en", "de"] * 20)
+    whole = model.predict(texts)
+    monkeypatch.setattr(language, "PORTION", 7)
+    assert np.allclose(model.predict(texts)[1], whole[1]) and np.allclose([model.predict([x])[1][0] for x in texts], whole[1])
