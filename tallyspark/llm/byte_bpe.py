@@ -22,7 +22,7 @@ from tallyspark.llm.scans import Kept, scan_texts
 from tallyspark.llm.token_counts import RUNS, SPACE, WORDS
 
 #: Text pieces that a worker remembers the ids of; a full memory starts anew.
-CACHE = 400_000
+CACHE = 200_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -45,33 +45,36 @@ class MergeReplay:
                 if (a := ranks.get(token[:i])) is not None and (b := ranks.get(token[i:])) is not None:
                     pairs[a << 32 | b] = rank
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merges = np.array([pairs[p] for p in sorted(pairs)], np.int64)
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.merges = np.array([pairs[p] for p in sorted(pairs)], np.int32)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge that joins each pair of tokens; -1 where there is none or a word ends between them."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.merges[at], -1)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.merges[at], np.int32(-1))
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and where each word's ids end."""
         lengths = np.array([len(w) for w in words])
         ends = np.cumsum(lengths + 1) - 1  # a -1 stands after each word
-        tokens = np.full(ends[-1] + 1, -1, np.int64)
+        tokens = np.full(ends[-1] + 1, -1, np.int32)
         inside = np.ones(len(tokens), bool)
         inside[ends] = False
         tokens[inside] = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
-        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
-        merge = np.append(self.rank(tokens[:-1], tokens[1:]), -1)  # by the position of a pair's left token
+        after, before = np.arange(1, len(tokens) + 1, dtype=np.int32), np.arange(-1, len(tokens) - 1, dtype=np.int32)
+        merge = np.append(self.rank(tokens[:-1], tokens[1:]), np.int32(-1))  # by the position of a pair's left token
 
-        order = np.argsort(merge, kind="stable")[np.count_nonzero(merge < 0) :]
+        order = np.argsort(merge, kind="stable")[np.count_nonzero(merge < 0) :].astype(np.int32)
         starts = np.flatnonzero(np.diff(merge[order], prepend=-1))
-        index = {int(merge[x[0]]): x.tolist() for x in np.split(order, starts[1:]) if len(x)}
+        index = {int(merge[x[0]]): x for x in np.split(order, starts[1:]) if len(x)}
+        added: dict[int, list[int]] = {}  # entries that merges bring
         queue = sorted(index)
         while queue:
             rank = heapq.heappop(queue)
-            places = np.array(sorted(index.pop(rank)))
+            places = index.pop(rank, order[:0])
+            if more := added.pop(rank, None):
+                places = np.sort(np.append(places, more))
             places = places[merge[places] == rank]  # elsewhere an earlier merge has taken one of the two
             if (merge[after[places]] == rank).any():  # pairs that overlap: the left one goes first
                 taken, chosen = -1, []
@@ -89,11 +92,12 @@ class MergeReplay:
             touched = np.concatenate([places, (left := before[places])[left >= 0]])
             merge[touched] = ranks = self.rank(tokens[touched], tokens[after[touched]])
             for new, i in zip(ranks.tolist(), touched.tolist()):
-                if new in index:
-                    index[new].append(i)
+                if new in added:
+                    added[new].append(i)
                 elif new >= 0:
-                    index[new] = [i]
-                    heapq.heappush(queue, new)
+                    added[new] = [i]
+                    if new not in index:
+                        heapq.heappush(queue, new)
         return tokens[tokens >= 0], np.cumsum(np.add.reduceat(tokens >= 0, np.append(0, ends[:-1])))
 
 
@@ -114,10 +118,12 @@ class Encoder:
         return [first, *[" " + x for x in rest]]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [self.pieces(x) for x in texts]
         if len(self.known) > CACHE:
             self.known.clear()
-        new = set().union(*cut).difference(self.known)
+        new: set[str] = set()
+        for x in texts:
+            new.update(self.pieces(x))
+        new.difference_update(self.known)
         if new:
             words = {p: [p] if p[1:].isalpha() and (p[0] == " " or p[0].isalpha()) else self.split.findall(p) for p in new}
             distinct = list({w for ws in words.values() for w in ws if w})
@@ -127,7 +133,7 @@ class Encoder:
                 ids = {w: packed[a:b] for w, a, b in zip(distinct, [0, *ends], ends)}
             for piece, ws in words.items():
                 self.known[piece] = ids[piece] if len(ws) == 1 else b"".join([ids[w] for w in ws])
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        return [b"".join(map(self.known.__getitem__, self.pieces(x))) for x in texts]
 
     def decode(self, packed: list[bytes | None]) -> list[bytes]:
         """The bytes that packed ids stand for."""
