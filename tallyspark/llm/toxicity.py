@@ -8,7 +8,9 @@ byte of the passage says how much likelier a toxic author is, and the most
 toxic passage decides, however long the text around it.
 
 The counts come from all labelled texts. A small table of n-grams remains,
-which is sent to the workers that score.
+which is sent to the workers that score. Bytes are read without the bits that
+tell capitals from small letters and other alphabets from the Latin one, so that
+the table stays small however many texts there are, and is made alike for all.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.scans import Kept, gather_texts, scan_texts, word_portions
 
-#: Bytes of the longest n-grams, and how many n-grams a model holds at most; with more, both models use a shorter order. Two bytes always fit.
-ORDER, MOST = 5, 1 << 22
+#: Bytes of the longest n-grams. With the 64 symbols that bytes are read as, there are at most 2 ** 24 of them, and few occur.
+ORDER = 4
+
+#: The bits of a byte that are read.
+READ = 0b01011111
 
 #: Words of a passage, its least length in bytes (so that a few letters weigh little), and bytes after which a longer word is cut.
 PASSAGE, SHORTEST, LONGEST = 2, 12, 256
@@ -43,7 +48,7 @@ def words_in(portion: bytes) -> list[bytes]:
 
 def grams(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that end at each byte of each word and at its end, packed into integers, and the words' numbers."""
-    data = np.frombuffer(b"".join([b" " * (order - 1) + w + b" " for w in words]), np.uint8).astype(np.int64)
+    data = np.frombuffer(b"".join([b" " * (order - 1) + w + b" " for w in words]), np.uint8).astype(np.int64) & READ
     packed = np.zeros(max(len(data) - order + 1, 0), np.int64)
     for i in range(order):
         packed = packed << 8 | data[i : len(packed) + i]
@@ -188,14 +193,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
     apart = F.pmod(F.xxhash64("text"), F.lit(5)) == 4
-    counts, order = gram_counts(rows.where(~apart), "text", "toxic").persist(), ORDER
-    table = counts
-    while order > 2 and table.count() > MOST:
-        order -= 1
-        table = table.groupBy(F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    found = table.toArrow()
-    counts.unpersist()
-    model = fit(*[found[c].to_numpy() for c in ("gram", "ordinary", "toxic")], order)
+    found = gram_counts(rows.where(~apart), "text", "toxic").toArrow()
+    model = fit(*[found[c].to_numpy() for c in ("gram", "ordinary", "toxic")], ORDER)
     seen = evidence(rows.where(apart), model, "toxic", "text").groupBy(F.round("evidence", 3).alias("evidence"), "toxic").count().toArrow()
     calibrate(model, *[seen[c].to_numpy().astype(float) for c in ("evidence", "toxic", "count")])
     return model

@@ -121,15 +121,26 @@ def test_toxicity_of_texts_held_out(spark, monkeypatch):
     rows = labelled(1500, 5)
     train = spark.createDataFrame(rows[:1000] + [(0, None, 1), (0, "grok", None), (0, "", 0)], "doc_id long, text string, toxic int").repartition(4)
     test = spark.createDataFrame([(i, t, "x", i) for i, t, _ in rows[1000:]] + [(-1, None, "", 0), (-2, "", "", 0), (-3, "ta" * 300_000, "", 0)], SCHEMA)
-    for most in (toxicity.MOST, 300):  # the second leaves a shorter order
-        monkeypatch.setattr(toxicity, "MOST", most)
-        model = toxicity.train(train)
+    # made-up words of random letters, so that the second model holds many times as many n-grams
+    rng = random.Random(8)
+    noise = [(i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(900)), 0) for i in range(40)]
+    models = [toxicity.train(train), toxicity.train(train.union(spark.createDataFrame(noise, train.schema)))]
+    assert len(models[1].grams) > 50 * len(models[0].grams)
+    for model in models:
         found = {r.doc_id: r for r in toxicity.score_toxicity(test, model).collect()}
         assert len(found) == 503 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in found.values())
         right = [(found[i].predicted, toxic) for i, _, toxic in rows[1000:]]
         assert right.count((1, 1)) >= 0.9 * sum(t for _, t in right) and right.count((1, 0)) <= 5
         assert not any(found[i].predicted for i in (-1, -2, -3))
-    assert model.order < toxicity.ORDER
+        assert model.order == toxicity.ORDER  # also with many n-grams
+
+
+def test_toxicity_table_is_bounded_for_any_bytes():
+    """However many texts there are, n-grams fit into a table that a driver can hold."""
+    every = [bytes([a, b]) for a in range(256) for b in range(256)]
+    packed, _ = toxicity.grams(every, toxicity.ORDER)
+    symbols = np.unique(packed[:, None] >> (8 * np.arange(toxicity.ORDER)) & 255)
+    assert len(symbols) ** toxicity.ORDER <= 1 << 24
 
 
 def test_toxicity_model_is_a_distribution():
