@@ -68,3 +68,32 @@ def test_models_with_salted_joins_match_reference_sql(spark, sf001):
         assert_matches(m.agg_daily_revenue, sf001, star.AGG_DAILY_REVENUE_SQL)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_order_joins_do_not_shuffle_surrogate_keys(spark):
+    from datetime import datetime, timezone
+
+    from tallyspark.operators import marts, star
+
+    orders = spark.createDataFrame(
+        [("o1", "c1", "p1"), ("o2", "c2", None), ("o3", None, "p1"), ("o4", "c9", "p9")], "order_nk_id string, customer_nk_id string, product_nk_id string"
+    ).selectExpr("*", "'delivered' AS order_status", "'paid' AS acquisition_channel", "CAST(100 AS decimal(18,0)) AS amount_cents",
+                 "CAST(0 AS decimal(18,0)) AS discount_cents", "timestamp_micros(0) AS created_at", "timestamp_micros(0) AS updated_at")
+    customers = spark.createDataFrame([("c1", "DE"), ("c1", "FR"), ("c2", "NL"), ("_dbt_utils_surrogate_key_null_", "XX")], "customer_nk_id string, country_code string")
+    customers = customers.selectExpr("*", "'pro' AS subscription_plan", "'x' AS email_address", "timestamp_micros(0) AS created_at")
+    products = spark.createDataFrame([("p1", "food")], "product_nk_id string, product_category string").selectExpr(
+        "*", "'x' AS product_name", "CAST(1 AS decimal(18,0)) AS unit_price_cents", "true AS is_active"
+    )
+    now = datetime(2025, 7, 1, tzinfo=timezone.utc)
+    enriched = marts.int_orders_enriched(marts.int_orders_prep(orders), customers, products)
+    fact = star.fct_orders(star.int_orders_net(orders), star.dim_customers(customers, now), star.dim_products(products, now))
+    for found in (enriched, fact):
+        above, below = found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
+        assert "md5" in above and "md5" not in below
+    # equal surrogate keys meet, so an order without a customer finds one whose id is the text hashed for NULL
+    assert sorted((r.order_nk_id, r.country_code, r.product_category) for r in enriched.collect() if r.order_nk_id != "o4") == [
+        ("o1", "DE", "food"), ("o1", "FR", "food"), ("o2", "NL", None), ("o3", "XX", "food")
+    ]
+    assert {(r.order_nk, r.customer_sk_id is None, r.product_sk_id is None) for r in fact.collect()} == {
+        ("o1", False, False), ("o2", False, True), ("o3", True, False), ("o4", True, True)
+    }
