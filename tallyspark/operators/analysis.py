@@ -128,13 +128,18 @@ def revenue_by_category_daily(orders_enriched: DataFrame) -> DataFrame:
     return daily_revenue(orders_enriched, ["product_category"])
 
 
-def revenue_by_category_and_plan(fct: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Fact measures sliced by product category and customer plan along the many-to-one links."""
+def revenue_by_category_and_plan(
+    fct: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, salts: dict[str, dict] | None = None
+) -> DataFrame:
+    """Fact measures sliced by product category and customer plan along the many-to-one links.
+
+    ``salts`` holds the salts of large surrogate keys by fact column, if known.
+    """
     rel = {
         "product": (dim_products, "product_sk_id", "product_sk_id"),
         "customer": (dim_customers, "customer_sk_id", "customer_sk_id"),
     }
-    j = join_related(fct.select("product_sk_id", "customer_sk_id", "amount_usd"), rel, ["product.category", "customer.plan"])
+    j = join_related(fct.select("product_sk_id", "customer_sk_id", "amount_usd"), rel, ["product.category", "customer.plan"], salts)
     g = j.groupBy(F.col("product_category").alias("category"), F.col("customer_plan").alias("plan")).agg(
         F.sum("amount_usd").alias("total_amount_usd"), F.count(F.lit(1)).alias("order_count")
     )
@@ -146,11 +151,15 @@ def revenue_by_category_and_plan(fct: DataFrame, dim_customers: DataFrame, dim_p
     )
 
 
-def monthly_revenue_by_signup_cohort(fct: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Revenue, order rows and buying customers per signup month and order month (star)."""
+def monthly_revenue_by_signup_cohort(fct: DataFrame, dim_customers: DataFrame, customer_salts: dict | None = None) -> DataFrame:
+    """Revenue, order rows and buying customers per signup month and order month (star).
+
+    ``customer_salts`` holds the salts of large surrogate keys; without it they are counted.
+    """
     f = fct.where(not_cancelled(F.col("status"))).select("customer_sk_id", "order_date", "amount_usd")
     c = dim_customers.select("customer_sk_id", F.col("created_at").alias("signed_up_at"))
-    j = salted_join(f, c, "customer_sk_id", "customer_sk_id", key_salts(f, "customer_sk_id"))
+    salts = key_salts(f, "customer_sk_id") if customer_salts is None else customer_salts
+    j = salted_join(f, c, "customer_sk_id", "customer_sk_id", salts)
     g = j.groupBy(
         month_start(utc_date(F.col("signed_up_at"))).alias("signup_month"), month_start("order_date").alias("order_month")
     ).agg(

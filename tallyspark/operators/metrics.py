@@ -198,15 +198,19 @@ def format_report(result: DataFrame, view: View) -> DataFrame:
     return result.select(*cols)
 
 
-def join_related(fact: DataFrame, relationships: dict[str, tuple[DataFrame, str, str]], used: list[str]) -> DataFrame:
+def join_related(
+    fact: DataFrame, relationships: dict[str, tuple[DataFrame, str, str]], used: list[str], salts: dict[str, dict] | None = None
+) -> DataFrame:
     """Left-join only the dimensions whose attributes a query uses.
 
     ``relationships`` maps a dimension name to ``(table, fact key, dimension
     key)``; ``used`` lists qualified attributes ``dimension.column``. The
     attribute becomes column ``dimension_column``. Repeated dimension keys
     multiply fact rows, as a left join does. Large fact keys spread over join
-    partitions.
+    partitions; ``salts`` gives them by fact key where they are known, and others
+    are counted, which computes the fact once more.
     """
+    salts = salts or {}
     out = fact
     by_dim: dict[str, list[str]] = {}
     for q in used:
@@ -215,5 +219,5 @@ def join_related(fact: DataFrame, relationships: dict[str, tuple[DataFrame, str,
     for d, cols in by_dim.items():
         table, fk, pk = relationships[d]
         right = table.select(F.col(pk).alias(f"__{d}_key"), *[F.col(c).alias(f"{d}_{c}") for c in cols])
-        out = salted_join(out, right, fk, f"__{d}_key", key_salts(fact, fk)).drop(f"__{d}_key")
+        out = salted_join(out, right, fk, f"__{d}_key", salts[fk] if fk in salts else key_salts(fact, fk)).drop(f"__{d}_key")
     return out

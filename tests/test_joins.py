@@ -97,3 +97,19 @@ def test_order_joins_do_not_shuffle_surrogate_keys(spark):
     assert {(r.order_nk, r.customer_sk_id is None, r.product_sk_id is None) for r in fact.collect()} == {
         ("o1", False, False), ("o2", False, True), ("o3", True, False), ("o4", True, True)
     }
+
+
+def test_star_reports_do_not_count_large_keys_again(spark, monkeypatch):
+    from tallyspark.operators import analysis, metrics
+
+    def count(*_):
+        raise AssertionError("computes the fact once more")
+
+    monkeypatch.setattr(analysis, "key_salts", count)
+    monkeypatch.setattr(metrics, "key_salts", count)
+    fact = spark.sql("SELECT 'c' AS customer_sk_id, 'p' AS product_sk_id, 2.5 AS amount_usd, 'shipped' AS status, DATE '2025-01-02' AS order_date")
+    customers = spark.sql("SELECT 'c' AS customer_sk_id, 'pro' AS plan, TIMESTAMP '2024-05-06 12:00:00' AS created_at")
+    products = spark.sql("SELECT 'p' AS product_sk_id, 'food' AS category")
+    rows = analysis.revenue_by_category_and_plan(fact, customers, products, {"customer_sk_id": {"c": 4}, "product_sk_id": {}}).collect()
+    assert [(r.category, r.plan, r.order_count) for r in rows] == [("food", "pro", 1)]
+    assert [r.order_rows for r in analysis.monthly_revenue_by_signup_cohort(fact, customers, {"c": 4}).collect()] == [1]
