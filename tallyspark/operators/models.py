@@ -225,7 +225,8 @@ def spend_segments(customer_value: DataFrame, k: int = 4, seed: int = 7) -> Data
 
     ``customer_value`` has ``customer_id``, ``total_orders``,
     ``total_spend_usd`` and ``days_since_last_order``. Segments are numbered
-    by decreasing mean spend (0 = highest spenders).
+    by decreasing mean spend (0 = highest spenders). Clustering reads the
+    customers many times, so they are computed once and checkpointed.
     """
     c = customer_value.where(F.col("days_since_last_order").isNotNull()).select(
         "customer_id",
@@ -235,7 +236,7 @@ def spend_segments(customer_value: DataFrame, k: int = 4, seed: int = 7) -> Data
         F.log1p(F.greatest(F.col("total_spend_usd").cast("double"), F.lit(0.0))).alias("f_spend"),
         F.log1p(F.col("total_orders").cast("double")).alias("f_orders"),
         F.col("days_since_last_order").cast("double").alias("f_recency"),
-    )
+    ).checkpoint()
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=["f_spend", "f_orders", "f_recency"], outputCol="raw"),
