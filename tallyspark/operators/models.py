@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.time import days_between, timestamp_literal, utc_date, utc_datetime
 from tallyspark.operators.marts import not_cancelled
+from tallyspark.sinks.workspace import remove_own_path, run_directory
 
 FINAL_STATUSES = ("delivered", "returned", "cancelled")
 _MICROS_PER_HOUR = 3_600_000_000
@@ -82,8 +83,8 @@ _CANCEL_NUMERIC = [
 
 def _order_features(orders: DataFrame, customers: DataFrame, products: DataFrame, history: DataFrame, training: bool) -> DataFrame:
     """Order-time features; ``history`` holds each customer's number of orders in the training period."""
-    o = orders.join(customers, "customer_nk_id", "left").join(products, "product_nk_id", "left")
-    o = o.join(history, "customer_nk_id", "left")
+    o = orders.join(customers, "customer_nk_id", "left").join(history, "customer_nk_id", "left")  # one shuffle serves both
+    o = o.join(products, "product_nk_id", "left")
     n = F.coalesce(F.col("hist_n"), F.lit(0))
     if training:  # a scored order is not among its customer's counted ones either
         n = n - 1
@@ -115,14 +116,22 @@ def _classifier(categorical: list[str], numeric: list[str], label: str = "label"
 def train_cancellation_model(
     stg_orders: DataFrame, stg_customers: DataFrame, stg_products: DataFrame, train_before: datetime, model_path: str
 ) -> PipelineModel:
-    """Fit on orders placed before ``train_before`` with a final status; saves the pipeline."""
+    """Fit on orders placed before ``train_before`` with a final status; saves the pipeline.
+
+    Fitting reads the features many times, so they are computed once and staged.
+    """
     cut = timestamp_literal(utc_datetime(train_before))
     train = stg_orders.where((F.col("created_at") < cut) & F.col("order_status").isin(*FINAL_STATUSES)).withColumn(
         "label", (F.col("order_status") == "cancelled").cast("double")
     )
     history = _order_history(stg_orders, cut)
     feats = _order_features(train, _customers_once(stg_customers), _products_once(stg_products), history, True)
-    model = _classifier(_CANCEL_CATEGORICAL, _CANCEL_NUMERIC).fit(feats)
+    spark, staged = stg_orders.sparkSession, run_directory(stg_orders.sparkSession, "cancellation-features")
+    try:
+        feats.select("label", *_CANCEL_CATEGORICAL, *_CANCEL_NUMERIC).write.parquet(staged)
+        model = _classifier(_CANCEL_CATEGORICAL, _CANCEL_NUMERIC).fit(spark.read.parquet(staged))
+    finally:
+        remove_own_path(spark, staged)
     model.write().overwrite().save(model_path)
     return model
 

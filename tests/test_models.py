@@ -68,3 +68,12 @@ def test_segments_and_forecast_shapes(spark, sf001):
     per_channel = fc.groupBy("channel").count().collect()
     assert all(r["count"] == 31 for r in per_channel)
     assert fc.where("lower_usd > forecast_revenue_usd or upper_usd < forecast_revenue_usd").count() == 0
+
+
+def test_models_are_fitted_on_stored_rows(spark, sf001, monkeypatch):
+    """Fitting makes many passes, which must not compute the joins again."""
+    seen, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, df: seen.append(df._jdf.queryExecution().optimizedPlan().toString()) or fit(self, df))
+    jobs.customer_spend_segments(spark, sf001)
+    jobs.order_cancellation_model(spark, sf001)
+    assert len(seen) == 2 and not any("Join" in plan for plan in seen)
