@@ -50,6 +50,17 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field_name:
     return salted_join(present, keys, column, "__parent_key", key_salts(present, column), "left_anti")
 
 
+def count_unrelated(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
+    """The number ``c0`` of child rows whose non-NULL key matches no parent row.
+
+    The rows are counted by key before the join, which so gets one row for each
+    key, however many rows a key has.
+    """
+    keys = parent.select(F.col(field_name).alias("__parent_key"))
+    counts = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.join(keys, F.col("__key") == F.col("__parent_key"), "left_anti").agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("c0"))
+
+
 def expression_is_true(df: DataFrame, expression: str) -> DataFrame:
     """Rows where the rule is false; a rule that evaluates to NULL passes."""
     return df.where(~F.expr(expression))
@@ -140,7 +151,7 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
             if c.check == UNIQUE:
                 n = unique(df, c.target).agg(F.count(F.lit(1)).alias("c0"))
             elif c.check == RELATIONSHIPS:
-                n = c.violations(tables).agg(F.count(F.lit(1)).alias("c0"))
+                n = count_unrelated(df, c.target, tables[c.parent], c.parent_field)
             else:
                 continue
             parts.append(_report_rows(model, [(c.check, c.target)], n))

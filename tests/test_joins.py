@@ -113,3 +113,14 @@ def test_star_reports_do_not_count_large_keys_again(spark, monkeypatch):
     rows = analysis.revenue_by_category_and_plan(fact, customers, products, {"customer_sk_id": {"c": 4}, "product_sk_id": {}}).collect()
     assert [(r.category, r.plan, r.order_count) for r in rows] == [("food", "pro", 1)]
     assert [r.order_rows for r in analysis.monthly_revenue_by_signup_cohort(fact, customers, {"c": 4}).collect()] == [1]
+
+
+def test_unrelated_rows_are_counted_by_key(spark):
+    from tallyspark.operators.quality import RELATIONSHIPS, Check, run_checks
+
+    child = spark.createDataFrame([("a",)] * 5 + [("b",), (None,)] + [("z",)] * 40, "k string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    report = run_checks({"child": child, "parent": parent}, [Check("child", RELATIONSHIPS, "k", parent="parent", parent_field="id")])
+    assert [r.failures for r in report.collect()] == [41]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Join", 1)[1]  # before the join
