@@ -42,10 +42,10 @@ LAYERS = {
 
 # Physical layout of the stored models: (partition column, cluster keys, balance).
 # The mart is an aggregate (small days); the fact is large, so its days are
-# rebalanced across tasks by adaptive execution.
+# rebalanced across tasks by adaptive execution, before its keys are hashed.
 LAYOUT = {
     "mart_daily_revenue": ("date_day", ("channel", "country"), "hash"),
-    "fct_orders": ("order_date", ("customer_sk_id",), "rebalance"),
+    "fct_orders": ("order_date", ("customer_sk_id",), "kept"),
 }
 
 
@@ -84,7 +84,7 @@ def build_mart_daily_revenue(spark: SparkSession, models: ShopModels, wh: Wareho
 
 def build_table(spark: SparkSession, models: ShopModels, wh: Warehouse, model: str) -> tuple[DataFrame, list]:
     """Replace one stored model and run its declared checks (relationship parents built lazily)."""
-    stored = store(spark, models.model(model), wh, model)
+    stored = store(spark, models.fct_orders_by() if model == "fct_orders" else models.model(model), wh, model)
     checks = checks_for(model)
     tables = {model: stored, "dim_customers": models.dim_customers, "dim_products": models.dim_products}
     tables[model] = stored
@@ -112,7 +112,7 @@ def build_all(spark: SparkSession, models: ShopModels, wh: Warehouse) -> Project
         t[name] = models.model(name)
     t["dim_customers"] = store(spark, models.dim_customers, wh, "dim_customers")
     t["dim_products"] = store(spark, models.dim_products, wh, "dim_products")
-    t["fct_orders"] = store(spark, models.fct_orders, wh, "fct_orders")
+    t["fct_orders"] = store(spark, models.fct_orders_by(), wh, "fct_orders")
     t["mart_daily_revenue"] = store(spark, models.mart_daily_revenue, wh, "mart_daily_revenue")
     t["mart_customer_lifetime_value"] = store(
         spark, models.mart_customer_lifetime_value, wh, "mart_customer_lifetime_value"
@@ -168,10 +168,10 @@ def backfill_daily_revenue(
     in_range = models.stg_orders.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
     sub = models.with_orders(in_range)
     fresh, journal = marts.mart_daily_revenue(sub.int_orders_enriched), Journal(spark, path)
-    finish_open_swap(journal, path, "date_day", ("channel", "country"), "hash")
-    stage_rows(journal, fresh)
+    finish_open_swap(journal, path, "date_day", ("channel", "country"))
+    stage_rows(journal, fresh, "date_day", ("channel", "country"), "hash")
     journal.start(SWAP, partitions=[first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)])
-    finish_open_swap(journal, path, "date_day", ("channel", "country"), "hash")
+    finish_open_swap(journal, path, "date_day", ("channel", "country"))
     table = spark.read.parquet(path).select(*fresh.columns)
     replaced = table.where((F.col("date_day") >= F.lit(first_day)) & (F.col("date_day") <= F.lit(last_day)))
     rows = report_checks(run_checks({"mart_daily_revenue": replaced}, checks_for("mart_daily_revenue")), "backfill")

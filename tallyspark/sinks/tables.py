@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.sinks.workspace import path_exists
 
+#: Compression of stored tables: hashed keys, most of what they hold, take half the room that Spark's default gives them.
+COMPRESSION = "zstd"
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model under a name without storing it (a session temp view)."""
@@ -28,6 +31,12 @@ def _width(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
 
 
+def spread(df: DataFrame, key: str, share: float | Column) -> Column:
+    """A number that deals the rows of a group by ``key`` over as many tasks as its ``share`` of all rows calls for."""
+    parts = F.ceil(F.lit(2 * _width(df)) * share)
+    return F.pmod(F.shiftright(F.xxhash64(key), 16), parts).cast("int")
+
+
 def layout(
     df: DataFrame, partition_by: str | None = None, granularity: str = "day", cluster_by=(), balance: str = "hash"
 ) -> tuple[DataFrame, str | None]:
@@ -39,7 +48,8 @@ def layout(
     ``balance='rebalance'`` (for large tables) hash-partitions by the
     partition column and lets adaptive execution split partitions above the
     advisory size and merge small ones, so a heavy day spans several tasks
-    and no sampling pass re-runs the input. Rows are then sorted by the
+    and no sampling pass re-runs the input. ``balance='kept'`` leaves each row
+    in its task, for rows that already lie together. Rows are then sorted by the
     partition column and the cluster keys within each task, so every file is
     clustered. Granularity ``month`` or ``year`` partitions by the first day
     of the period in an added ``<column>_<granularity>`` column.
@@ -56,7 +66,7 @@ def layout(
         df = df.hint("rebalance", part_col)
     elif balance == "hash":
         df = df.repartition(_width(df), part_col)
-    else:
+    elif balance != "kept":
         raise ValueError(f"unknown balance {balance!r}")
     return df.sortWithinPartitions(part_col, *cluster_by), part_col
 
@@ -77,6 +87,8 @@ def write_table(
     """
     arranged, part_col = layout(df, partition_by, granularity, cluster_by, balance)
     writer = arranged.write.mode(mode).format(fmt)
+    if fmt == "parquet":
+        writer = writer.option("compression", COMPRESSION)
     if part_col is not None:
         writer = writer.partitionBy(part_col)
     writer.save(path)

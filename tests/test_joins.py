@@ -124,3 +124,15 @@ def test_unrelated_rows_are_counted_by_key(spark):
     assert [r.failures for r in report.collect()] == [41]
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan.split("Join", 1)[1]  # before the join
+
+
+@pytest.mark.parametrize("period", ["day", "month"])
+def test_fact_is_brought_together_before_its_keys_are_hashed(spark, period):
+    from tallyspark.plans.models import ShopModels
+    from tests.sample_shop import SAMPLE_AS_OF, sample_sources
+
+    models = ShopModels(spark, sample_sources(spark, prefix="together"), SAMPLE_AS_OF)
+    stored = models.fct_orders_by(period)
+    above, below = stored._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions", 1)
+    assert "md5" in above and "md5" not in below
+    assert sorted(map(str, stored.collect())) == sorted(map(str, models.fct_orders.collect()))
