@@ -52,9 +52,13 @@ def version_order() -> Column:
     )
 
 
-def latest_versions(v: DataFrame) -> DataFrame:
-    """One row per order id: its greatest version, with ``is_change`` kept for later merges."""
-    best = v.groupBy("order_nk_id").agg(F.max(version_order()).alias("v"))
+def latest_versions(v: DataFrame, within=()) -> DataFrame:
+    """One row per order id: its greatest version, with ``is_change`` kept for later merges.
+
+    ``within`` names columns that follow from the order id; where ``v`` is
+    partitioned by them, nothing is shuffled. They are kept at the end.
+    """
+    best = v.groupBy(*within, "order_nk_id").agg(F.max(version_order()).alias("v"))
     return best.select(
         surrogate_key(F.col("order_nk_id")).alias("order_sk_id"),
         "order_nk_id",
@@ -62,7 +66,8 @@ def latest_versions(v: DataFrame) -> DataFrame:
         F.col("v.s").alias("order_status"),
         F.col("v.id").alias("last_change_id"),
         F.col("v.c").alias("is_change"),
-    ).select("order_sk_id", *STG_ORDER_COLUMNS, "last_change_id", "is_change")
+        *within,
+    ).select("order_sk_id", *STG_ORDER_COLUMNS, "last_change_id", "is_change", *within)
 
 
 def current_order_state(stg_snapshot: DataFrame, stg_changes: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.sinks.journal import SWAP, Journal, finish_open_swap, stage_rows
+from tallyspark.sinks.tables import COMPRESSION
 from tallyspark.sinks.workspace import remove_own_path, run_directory
 
 
@@ -94,6 +95,17 @@ def latest_batch_rows(loaded: DataFrame, key: str, batch_col: str = "batch_id")
     return loaded.withColumn("__last", F.max(batch_col).over(w)).where(F.col(batch_col) == F.col("__last")).drop("__last")
 
 
+def places_of_keys(target: DataFrame, rows: DataFrame, key: str, place: Column | str) -> DataFrame:
+    """Distinct values of ``place`` among the target rows whose key occurs in ``rows``.
+
+    Keys are compared by a 64-bit hash, which is all that the whole target has to
+    shuffle. So a place without such a key can be among them, but none is missing.
+    """
+    hashed = F.xxhash64(key).alias("__key")
+    found = target.select(hashed, _col(place).alias("place")).join(rows.select(hashed).distinct(), "__key", "left_semi")
+    return found.select("place").distinct()
+
+
 def merge_table(
     spark: SparkSession,
     batch: DataFrame,
@@ -119,15 +131,14 @@ def merge_table(
     target = spark.read.parquet(path)
     stage = run_directory(spark, "merge-batch")
     try:
-        batch.select(*target.columns).write.parquet(stage)
+        batch.select(*target.columns).write.parquet(stage, compression=COMPRESSION)
         rows = spark.read.parquet(stage)
         if cursor is not None:
             mark = max((m for m in (mark, high_water_mark(rows, cursor)) if m is not None), default=None)
-        keys = rows.select(key).distinct()
-        hit = target.join(keys, key, "left_semi").select(partition_by)
+        hit = places_of_keys(target, rows, key, partition_by)
         touched = sorted(r[0] for r in rows.select(partition_by).union(hit).distinct().collect())
-        kept = target.where(F.col(partition_by).isin(touched)).join(keys, key, "left_anti")
-        stage_rows(journal, kept.unionByName(rows))
+        kept = target.where(F.col(partition_by).isin(touched)).join(rows.select(key).distinct(), key, "left_anti")
+        stage_rows(journal, kept.unionByName(rows), partition_by, cluster_by)
     finally:
         remove_own_path(spark, stage)
     journal.start(SWAP, batches, mark, touched)

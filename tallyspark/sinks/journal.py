@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
-from tallyspark.sinks.tables import layout
+from tallyspark.sinks import tables
+from tallyspark.sinks.tables import COMPRESSION, layout
 from tallyspark.sinks.workspace import path_exists
 
 ENTRY = "number bigint, done boolean, kind string, batches array<bigint>, mark_micros bigint, partitions array<string>"
@@ -114,13 +115,17 @@ def drop_partitions(spark: SparkSession, path: str, partition_by: str, values) -
         spark.catalog.dropTempView(f"{name}_empty")
 
 
-def stage_rows(journal: Journal, rows: DataFrame) -> DataFrame:
-    """The complete new content of the partitions that are to be replaced, stored beside the table."""
-    rows.write.mode("overwrite").parquet(journal.staged)
+def stage_rows(journal: Journal, rows: DataFrame, partition_by: str, cluster_by=(), balance: str = "rebalance") -> DataFrame:
+    """The complete new content of the partitions that are to be replaced, stored beside the table.
+
+    It is arranged here as the table is, so that the replacement needs no shuffle.
+    """
+    arranged, _ = tables.layout(rows, partition_by, cluster_by=cluster_by, balance=balance)
+    arranged.write.mode("overwrite").parquet(journal.staged, compression=COMPRESSION)
     return journal.spark.read.parquet(journal.staged)
 
 
-def finish_open_swap(journal: Journal, path: str, partition_by: str, cluster_by=(), balance: str = "rebalance") -> bool:
+def finish_open_swap(journal: Journal, path: str, partition_by: str, cluster_by=()) -> bool:
     """Carries out the open partition replacement, if any, from its staged rows; doing so again changes nothing.
 
     Partitions named in the journal that have no staged rows are dropped.
@@ -132,8 +137,9 @@ def finish_open_swap(journal: Journal, path: str, partition_by: str, cluster_by=
     text = F.col(partition_by).cast("string")
     present = {r[0] for r in staged.select(text).distinct().collect()}
     if present:
-        arranged, _ = layout(staged, partition_by, cluster_by=cluster_by, balance=balance)
-        arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+        arranged, _ = layout(staged, partition_by, cluster_by=cluster_by, balance="kept")
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        writer.parquet(path, compression=COMPRESSION)
     gone = [p for p in journal.open.partitions if p not in present]
     if gone:
         stored = {r[0] for r in spark.read.parquet(path).where(text.isin(gone)).select(text).distinct().collect()}

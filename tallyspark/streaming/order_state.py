@@ -36,13 +36,14 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.keys import surrogate_key
 from tallyspark.functions.time import timestamp_literal, utc_date
 from tallyspark.operators import history, marts
 from tallyspark.operators.staging import STG_ORDER_COLUMNS, stg_orders
 from tallyspark.plans.models import ShopModels
-from tallyspark.sinks.incremental import apply_batches
+from tallyspark.sinks.incremental import apply_batches, places_of_keys
 from tallyspark.sinks.journal import CREATE, NOTE, SWAP, Journal, finish_open_swap, stage_rows
-from tallyspark.sinks.tables import write_table
+from tallyspark.sinks.tables import COMPRESSION, spread, write_table
 from tallyspark.sources.schemas import RAW_ORDER_CHANGES
 
 log = logging.getLogger(__name__)
@@ -82,9 +83,8 @@ class OrderStateStream:
         state = Journal(self.spark, self.state_path)
         if not state.complete:
             state.start(CREATE)
-            snap = history.latest_versions(history.versions(self.models.stg_orders, None))
-            snap = snap.withColumn(BUCKET, _bucket("order_nk_id", self.buckets))
-            snap.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.state_path)
+            snap = self._current(history.versions(self.models.stg_orders, None))
+            snap.write.mode("overwrite").partitionBy(BUCKET).parquet(self.state_path, compression=COMPRESSION)
             # the snapshot's latest change time is the first watermark base
             state.finish(self.models.stg_orders.agg(F.max(F.unix_micros(history.change_time()))).first()[0])
         if self.revenue_path is not None and not (revenue := Journal(self.spark, self.revenue_path)).complete:
@@ -119,15 +119,14 @@ class OrderStateStream:
             return
         if self.lateness_micros is not None:
             staged = self._split_late(staged, mark, epoch_id)
-        updates = history.latest_versions(history.versions(None, staged)).withColumn(BUCKET, _bucket("order_nk_id", self.buckets))
-        touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
+        updates = history.versions(None, staged)
+        touched = sorted(r[0] for r in updates.select(_bucket("order_nk_id", self.buckets)).distinct().collect())
         old = spark.read.parquet(self.state_path).where(F.col(BUCKET).isin(touched))
         if self.revenue_path is not None:
             # the old and the new day of every changed order, taken before the swap
-            before = old.join(updates.select("order_nk_id"), "order_nk_id", "left_semi")
-            days = before.select(utc_date("created_at").alias("d")).union(updates.select(utc_date("created_at").alias("d"))).distinct()
+            days = places_of_keys(old, updates, "order_nk_id", utc_date("created_at")).union(updates.select(utc_date("created_at"))).distinct()
             Journal(spark, self.revenue_path).start(NOTE, [epoch_id], partitions=sorted(r[0] for r in days.collect() if r[0] is not None))
-        stage_rows(journal, self._merge(old, updates))
+        stage_rows(journal, self._current(old.drop(BUCKET).unionByName(updates)), BUCKET, balance="kept")
         journal.start(SWAP, [epoch_id], max(latest, mark if mark is not None else latest), touched)
         self._complete()
         log.info("micro-batch %d merged %d buckets", epoch_id, len(touched))
@@ -141,14 +140,17 @@ class OrderStateStream:
         if journal.open and journal.open.kind == NOTE:
             epoch, days = journal.open.batches, [date.fromisoformat(d) for d in journal.open.partitions]
             if days and set(epoch) <= Journal(self.spark, self.state_path).batches:  # else the micro-batch comes again and names its days anew
-                stage_rows(journal, self._revenue_of(days))
+                stage_rows(journal, self._revenue_of(days), "date_day", CLUSTER, "hash")
                 journal.start(SWAP, epoch, partitions=days)
-        finish_open_swap(journal, self.revenue_path, "date_day", CLUSTER, "hash")
+        finish_open_swap(journal, self.revenue_path, "date_day", CLUSTER)
 
-    def _merge(self, old: DataFrame, updates: DataFrame) -> DataFrame:
-        rows = old.drop("order_sk_id", BUCKET).unionByName(updates.drop("order_sk_id", BUCKET))
-        best = history.latest_versions(rows)
-        return best.withColumn(BUCKET, _bucket("order_nk_id", self.buckets))
+    def _current(self, versions: DataFrame) -> DataFrame:
+        """The current version of every order with its bucket; all versions of an order meet in the task that writes it.
+
+        The surrogate key follows from the order id, so it is hashed when the state is read.
+        """
+        rows = versions.withColumn(BUCKET, _bucket("order_nk_id", self.buckets)).withColumn("part", spread(versions, "order_nk_id", 1 / self.buckets))
+        return history.latest_versions(rows.repartition(BUCKET, "part"), (BUCKET, "part")).drop("order_sk_id", "part")
 
     def _revenue_of(self, days: list[date]) -> DataFrame:
         """Daily revenue of some days by the current state; the range of days reaches the scan as bounds on the creation time."""
@@ -176,7 +178,8 @@ class OrderStateStream:
             raise q.exception()
 
     def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path).select(*history.STATE_COLUMNS)
+        stored = self.spark.read.parquet(self.state_path)
+        return stored.withColumn("order_sk_id", surrogate_key("order_nk_id")).select(*history.STATE_COLUMNS)
 
     def revenue(self) -> DataFrame:
         return self.spark.read.parquet(self.revenue_path).select(

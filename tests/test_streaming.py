@@ -82,3 +82,12 @@ def test_stopped_stream_goes_on_without_loss(spark, monkeypatch, tmp_path, stop)
     stream.run()
     assert_matches(stream.state(), folder, history.CURRENT_ORDER_STATE_SQL)
     assert_matches(stream.revenue(), folder, history.CURRENT_STATE_DAILY_REVENUE_SQL)
+
+
+def test_versions_of_an_order_are_shuffled_once(spark, tmp_path):
+    m = jobs.shop_models(spark, sample_folder(spark, tmp_path, CHANGES))
+    versions = history.versions(m.stg_orders, incremental.staged_changes(m.raw_order_changes))
+    current = OrderStateStream(spark, m, "", "", "")._current(versions)
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = history.latest_versions(versions).select("order_nk_id", "order_status")
+    assert sorted(current.select("order_nk_id", "order_status").collect()) == sorted(expected.collect())
