@@ -81,11 +81,11 @@ def delivered_batches(raw_changes: DataFrame) -> list[int]:
     return sorted(r[0] for r in raw_changes.select("batch_id").distinct().collect())
 
 
-def _write_fact(spark: SparkSession, fact: DataFrame, path: str, cursor: str, kind: str = CREATE, batches=()) -> None:
+def _write_fact(spark: SparkSession, models: ShopModels, path: str, cursor: str, kind: str = CREATE, batches=()) -> None:
     """Replace the whole fact, old partitions included; until that is complete the journal asks for it again."""
     journal = Journal(spark, path)
     journal.start(kind, batches)
-    write_table(fact, path, partition_by=FACT_LAYOUT[0], cluster_by=FACT_LAYOUT[1], balance="rebalance")
+    write_table(models.fct_orders_by(), path, partition_by=FACT_LAYOUT[0], cluster_by=FACT_LAYOUT[1], balance="kept")
     journal.finish(high_water_mark(spark.read.parquet(path), cursor_expr(cursor)))
 
 
@@ -96,7 +96,7 @@ def complete_fact(spark: SparkSession, models: ShopModels, raw_changes: DataFram
     if journal.open and journal.open.kind == REFRESH:
         refresh_fact(spark, models, raw_changes, path, cursor)
     elif not journal.complete:
-        _write_fact(spark, models.fct_orders, path, cursor)
+        _write_fact(spark, models, path, cursor)
 
 
 def check_fact(models: ShopModels, fact: DataFrame) -> list:
@@ -112,25 +112,27 @@ def load_fact_incrementally(
     path: str,
     cursor: str = CREATED_AT,
     batches_per_merge: int | None = None,
+    check: bool = True,
 ) -> DataFrame:
     """Create or update the order-date-partitioned fact at ``path`` and check it; returns it read back.
 
     A load that stopped is completed first. Batches already applied are skipped.
+    ``check=False`` is for callers that run the fact's checks themselves.
     """
     complete_fact(spark, models, raw_changes, path, cursor)
     journal = Journal(spark, path)
     pending = pending_batches(journal, delivered_batches(raw_changes))
     step = batches_per_merge or max(len(pending), 1)
-    staged = last_change_per_batch(staged_changes(raw_changes))
+    # all changes of an order meet once, for both choices among them; marks need no keys, so only rows that load are joined
+    staged = last_change_per_batch(staged_changes(raw_changes).repartition("order_nk_id"))
     mark = journal.mark
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
-        rows = change_fact_rows(models, staged.where(F.col("batch_id").isin(group)))
-        annotated = apply_batches(rows, mark, cursor_expr(cursor))
-        loaded = latest_batch_rows(annotated.where(F.col("loads")), "order_sk_id")
+        annotated = apply_batches(staged.where(F.col("batch_id").isin(group)), mark, cursor_expr(cursor))
+        loaded = change_fact_rows(models, latest_batch_rows(annotated.where(F.col("loads")), "order_nk_id"))
         mark = merge_table(spark, loaded.select(*FCT_COLUMNS), path, "order_sk_id", *FACT_LAYOUT, cursor_expr(cursor), group, mark)
     fact = spark.read.parquet(path).select(*FCT_COLUMNS)
-    if pending:
+    if pending and check:
         check_fact(models, fact)
     return fact
 
@@ -145,7 +147,7 @@ def refresh_fact(spark: SparkSession, models: ShopModels, raw_changes: DataFrame
     batches = delivered_batches(raw_changes)
     known = staged_changes(raw_changes.where(F.col("batch_id") <= batches[-1])) if batches else None  # a batch that arrives meanwhile is left to the next load
     current = history.latest_versions(history.versions(models.stg_orders, known)).select(*staging.STG_ORDER_COLUMNS)
-    _write_fact(spark, models.with_orders(current).fct_orders, path, cursor, REFRESH, batches)
+    _write_fact(spark, models.with_orders(current), path, cursor, REFRESH, batches)
     fact = spark.read.parquet(path).select(*FCT_COLUMNS)
     check_fact(models, fact)
     return fact

@@ -218,3 +218,22 @@ def test_nightly_runs_share_one_warehouse(spark, monkeypatch):
     assert stored(wh) == stored(clean)
     kept = spark.read.parquet(wh.path("run_results"))
     assert kept.select("checked_at").distinct().count() == 3 and {r.model for r in kept.select("model").distinct().collect()} == set(nightly.TABLES)
+
+
+def test_places_of_keys(spark):
+    target = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], "k string, day int")
+    batch = spark.createDataFrame([("a",), ("a",), ("c",), ("new",)], "k string")
+    assert sorted(r.place for r in merges.places_of_keys(target, batch, "k", "day").collect()) == [1, 2, 4]
+
+
+def test_staged_partitions_are_not_shuffled_again(spark, monkeypatch):
+    m, real, plans = models_with_changes(spark), journal.layout, []
+
+    def noted(*args, **kwargs):
+        arranged = real(*args, **kwargs)
+        plans.append(arranged[0]._jdf.queryExecution().optimizedPlan().toString())
+        return arranged
+
+    monkeypatch.setattr(journal, "layout", noted)
+    assert len(rows(load(spark, m, run_directory(spark, "t-inc") + "/fct"))) == 12 + 3
+    assert len(plans) == 1 and "Repartition" not in plans[0] and "Rebalance" not in plans[0]
