@@ -37,7 +37,7 @@ def nightly_run(spark: SparkSession, models: ShopModels, raw_changes: DataFrame,
     if first:
         complete_fact(spark, models, raw_changes, path)
     else:
-        load_fact_incrementally(spark, models, raw_changes, path)
+        load_fact_incrementally(spark, models, raw_changes, path, check=False)  # checked below with the other tables
     tables = {name: store(spark, models.model(name), wh, name) for name in ("dim_customers", "dim_products")}
     tables["fct_orders"] = fact = spark.read.parquet(path).select(*star.FCT_COLUMNS)
     customers = tables["dim_customers"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import pytest
 
+from tallyspark.operators import quality
 from tallyspark.plans import build, incremental, jobs, nightly
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks import incremental as merges
@@ -237,3 +238,13 @@ def test_staged_partitions_are_not_shuffled_again(spark, monkeypatch):
     monkeypatch.setattr(journal, "layout", noted)
     assert len(rows(load(spark, m, run_directory(spark, "t-inc") + "/fct"))) == 12 + 3
     assert len(plans) == 1 and "Repartition" not in plans[0] and "Rebalance" not in plans[0]
+
+
+def test_nightly_run_checks_the_fact_once(spark, monkeypatch):
+    m, wh = models_with_changes(spark), build.Warehouse(run_directory(spark, "t-nightly"))
+    checked = []
+    monkeypatch.setattr(incremental, "check_fact", lambda *_: checked.append("in the load"))
+    for last in (0, 4):
+        nightly.nightly_run(spark, m, m.raw_order_changes.where(F.col("batch_id") <= last), wh)
+    results = spark.read.parquet(wh.path("run_results")).where("model = 'fct_orders'")
+    assert not checked and results.count() == 2 * len(quality.checks_for("fct_orders"))
