@@ -136,3 +136,36 @@ def test_fact_is_brought_together_before_its_keys_are_hashed(spark, period):
     above, below = stored._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions", 1)
     assert "md5" in above and "md5" not in below
     assert sorted(map(str, stored.collect())) == sorted(map(str, models.fct_orders.collect()))
+
+
+def test_fact_shuffles_orders_only_by_day(spark):
+    from tallyspark.operators import star
+    from tallyspark.plans.models import ShopModels
+    from tests.sample_shop import SAMPLE_AS_OF, sample_sources
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        models = ShopModels(spark, sample_sources(spark, prefix="odd"), SAMPLE_AS_OF)
+        plan = models.fct_orders_by("day")._jdf.queryExecution().executedPlan().toString()
+        assert [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "created_at" in line] == []
+        plain = star.int_orders_net(models.stg_orders).select("order_id", "customer_id", "product_id")
+        for dim, key, natural, surrogate in ((models.dim_customers, "customer_id", "customer_nk", "customer_sk_id"), (models.dim_products, "product_id", "product_nk", "product_sk_id")):
+            plain = plain.join(dim.select(F.col(natural).alias(key), surrogate), key, "left")
+        columns = ["order_id", "customer_sk_id", "product_sk_id"]
+        found = models.fct_orders.withColumnRenamed("order_nk", "order_id").select(columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, plain.select(columns).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_odd_keys_repeat_rows_as_their_table_does(spark, monkeypatch, most):
+    from tallyspark.operators import joins
+
+    monkeypatch.setattr(joins, "MOST_BROADCAST", most)
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "b")], "id int, k string")
+    table = spark.createDataFrame([("a",), ("b",), ("b",), ("d",), ("d",), (None,)], "nk string")
+    odd = joins.odd_keys(left, "k", table, "nk", "known")
+    assert sorted(map(tuple, odd.collect())) == [("b", True), ("b", True), ("c", False)]
+    assert [r.id for r in salted_join(left, odd, "k", "k").orderBy("id").collect()] == [1, 2, 2, 3, 4, 5, 5]
