@@ -42,13 +42,17 @@ def versions(stg_snapshot: DataFrame | None, stg_changes: DataFrame | None) -> D
 
 
 def version_order() -> Column:
-    """Struct whose maximum is the current version (payload fields follow the ranking fields)."""
+    """Struct whose maximum is the current version of an order (payload fields follow the ranking fields).
+
+    The update time is the change time where there is one, so only that is noted.
+    """
     return F.struct(
         change_time().alias("t"),
         F.col("is_change").alias("c"),
         F.col("last_change_id").alias("id"),
         F.col("order_status").alias("s"),
-        *[F.col(c) for c in STG_ORDER_COLUMNS if c != "order_status"],
+        *[F.col(c) for c in STG_ORDER_COLUMNS if c not in ("order_nk_id", "order_status", "updated_at")],
+        F.col("updated_at").isNotNull().alias("u"),
     )
 
 
@@ -62,7 +66,8 @@ def latest_versions(v: DataFrame, within=()) -> DataFrame:
     return best.select(
         surrogate_key(F.col("order_nk_id")).alias("order_sk_id"),
         "order_nk_id",
-        *[F.col(f"v.{c}").alias(c) for c in STG_ORDER_COLUMNS if c not in ("order_nk_id", "order_status")],
+        *[F.col(f"v.{c}").alias(c) for c in STG_ORDER_COLUMNS if c not in ("order_nk_id", "order_status", "updated_at")],
+        F.when(F.col("v.u"), F.col("v.t")).alias("updated_at"),
         F.col("v.s").alias("order_status"),
         F.col("v.id").alias("last_change_id"),
         F.col("v.c").alias("is_change"),

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyspark.operators.joins import key_salts, salted_join
 
@@ -50,15 +51,31 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field_name:
     return salted_join(present, keys, column, "__parent_key", key_salts(present, column), "left_anti")
 
 
+def _same(df: DataFrame, column: str) -> list[Column]:
+    """What tells a column's values apart in counts: for surrogate keys, whose long random texts do not compress, 128 bits of hash."""
+    if not column.endswith("_sk_id") or df.schema[column].dataType != StringType():
+        return [F.col(column).alias("__key")]
+    return [F.xxhash64(column).alias("__key"), F.xxhash64(F.lit(1), F.col(column)).alias("__key2")]
+
+
+def count_repeated(df: DataFrame, column: str) -> DataFrame:
+    """The number ``c0`` of distinct non-NULL values that occur in two or more rows."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(*_same(df, column)).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where("__n > 1").agg(F.count(F.lit(1)).alias("c0"))
+
+
 def count_unrelated(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
     """The number ``c0`` of child rows whose non-NULL key matches no parent row.
 
     The rows are counted by key before the join, which so gets one row for each
     key, however many rows a key has.
     """
-    keys = parent.select(F.col(field_name).alias("__parent_key"))
-    counts = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.join(keys, F.col("__key") == F.col("__parent_key"), "left_anti").agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("c0"))
+    present, keys = child.where(F.col(column).isNotNull()), parent.where(F.col(field_name).isNotNull())
+    by, known = _same(child, column), _same(parent, field_name)
+    if len(by) != len(known):
+        by, known = [F.col(column).alias("__key")], [F.col(field_name).alias("__key")]
+    counts = present.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.join(keys.select(*known), [c for c in counts.columns if c != "__n"], "left_anti").agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("c0"))
 
 
 def expression_is_true(df: DataFrame, expression: str) -> DataFrame:
@@ -149,7 +166,7 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
             parts.append(_report_rows(model, [(c.check, c.target) for c in scalar], df.agg(*aggs)))
         for c in model_checks:
             if c.check == UNIQUE:
-                n = unique(df, c.target).agg(F.count(F.lit(1)).alias("c0"))
+                n = count_repeated(df, c.target)
             elif c.check == RELATIONSHIPS:
                 n = count_unrelated(df, c.target, tables[c.parent], c.parent_field)
             else:

@@ -65,14 +65,27 @@ def last_change_per_batch(staged: DataFrame) -> DataFrame:
     return staged.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def change_fact_rows(models: ShopModels, staged: DataFrame) -> DataFrame:
-    """Fact rows of staged change rows, built exactly like the full fact, keeping batch and change ids."""
+def change_fact_rows(models: ShopModels, staged: DataFrame, unmatched: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Fact rows of staged change rows, built exactly like the full fact, keeping batch and change ids.
+
+    ``unmatched`` names the ids among them that no or several dimension rows have, if known.
+    """
     net = star.int_orders_net(staged, keep=("change_id", "batch_id"))
     return star.fct_orders(
-        net, models.dim_customers, models.dim_products, ("batch_id", "change_id"), models.customer_salts, models.product_salts
+        net, models.dim_customers, models.dim_products, ("batch_id", "change_id"), models.customer_salts, models.product_salts, unmatched=unmatched
     )
 
 
+def without_idle_values(annotated: DataFrame) -> DataFrame:
+    """The same change rows, but those that do not load keep only their ids.
+
+    They are still needed: one of them may be the last change of its order in a
+    batch, and then the changes before it don't load either.
+    """
+    ids = ("change_id", "batch_id", "order_nk_id", "loads")
+    return annotated.select(*[F.col(c) if c in ids else F.when(F.col("loads"), F.col(c)).alias(c) for c in annotated.columns if c != "mark"])
+
+
 #: The fact's partition column and the keys that its files are sorted by.
 FACT_LAYOUT = ("order_date", ("customer_sk_id",))
 
@@ -123,13 +136,16 @@ def load_fact_incrementally(
     journal = Journal(spark, path)
     pending = pending_batches(journal, delivered_batches(raw_changes))
     step = batches_per_merge or max(len(pending), 1)
-    # all changes of an order meet once, for both choices among them; marks need no keys, so only rows that load are joined
-    staged = last_change_per_batch(staged_changes(raw_changes).repartition("order_nk_id"))
+    staged = staged_changes(raw_changes)
+    unmatched = models.with_orders(staged).unmatched_ids if pending else None
     mark = journal.mark
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
-        annotated = apply_batches(staged.where(F.col("batch_id").isin(group)), mark, cursor_expr(cursor))
-        loaded = change_fact_rows(models, latest_batch_rows(annotated.where(F.col("loads")), "order_nk_id"))
+        rows = staged.where(F.col("batch_id").isin(group))
+        annotated = apply_batches(rows, mark, cursor_expr(cursor), offered=last_change_per_batch(rows))
+        # all changes of an order meet once, for both choices among them
+        last = last_change_per_batch(without_idle_values(annotated).repartition("order_nk_id")).where("loads")
+        loaded = change_fact_rows(models, latest_batch_rows(last, "order_nk_id"), unmatched)
         mark = merge_table(spark, loaded.select(*FCT_COLUMNS), path, "order_sk_id", *FACT_LAYOUT, cursor_expr(cursor), group, mark)
     fact = spark.read.parquet(path).select(*FCT_COLUMNS)
     if pending and check:
@@ -146,8 +162,9 @@ def refresh_fact(spark: SparkSession, models: ShopModels, raw_changes: DataFrame
     """
     batches = delivered_batches(raw_changes)
     known = staged_changes(raw_changes.where(F.col("batch_id") <= batches[-1])) if batches else None  # a batch that arrives meanwhile is left to the next load
-    current = history.latest_versions(history.versions(models.stg_orders, known)).select(*staging.STG_ORDER_COLUMNS)
-    _write_fact(spark, models.with_orders(current), path, cursor, REFRESH, batches)
+    versions = history.versions(models.stg_orders, known)
+    current = history.latest_versions(versions).select(*staging.STG_ORDER_COLUMNS)
+    _write_fact(spark, models.with_orders(current, versions), path, cursor, REFRESH, batches)
     fact = spark.read.parquet(path).select(*FCT_COLUMNS)
     check_fact(models, fact)
     return fact

@@ -65,16 +65,17 @@ def apply_batches(
     target_mark: int | None,
     cursor: Column | str,
     batch_col: str = "batch_id",
+    offered: DataFrame | None = None,
 ) -> DataFrame:
     """Annotate candidate rows of several batches with their batch's mark and whether they load.
 
     Adds ``mark`` (timestamp, NULL when nothing precedes) and ``loads``
-    (cursor strictly above the mark, or no mark at all). ``rows`` must hold
+    (cursor strictly above the mark, or no mark at all). ``offered`` are
     exactly the rows each batch offers to the load (after any per-batch
-    deduplication).
+    deduplication); by default these are ``rows``.
     """
     cur_micros = F.unix_micros(_col(cursor))
-    per_batch = rows.groupBy(batch_col).agg(F.max(cur_micros).alias("__batch_max"))
+    per_batch = (rows if offered is None else offered).groupBy(batch_col).agg(F.max(cur_micros).alias("__batch_max"))
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     prior = F.max("__batch_max").over(earlier)
     mark = prior if target_mark is None else F.greatest(F.lit(target_mark), prior)

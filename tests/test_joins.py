@@ -169,3 +169,39 @@ def test_odd_keys_repeat_rows_as_their_table_does(spark, monkeypatch, most):
     odd = joins.odd_keys(left, "k", table, "nk", "known")
     assert sorted(map(tuple, odd.collect())) == [("b", True), ("b", True), ("c", False)]
     assert [r.id for r in salted_join(left, odd, "k", "k").orderBy("id").collect()] == [1, 2, 2, 3, 4, 5, 5]
+
+
+def test_surrogate_keys_are_counted_by_hash(spark):
+    from tallyspark.operators.quality import RELATIONSHIPS, UNIQUE, Check, run_checks
+
+    child = spark.createDataFrame([("a",)] * 3 + [("b",), ("b",), ("c",), (None,), (None,)], "x_sk_id string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "id_sk_id string")
+    checks = [Check("child", UNIQUE, "x_sk_id"), Check("child", RELATIONSHIPS, "x_sk_id", parent="parent", parent_field="id_sk_id")]
+    report = run_checks({"child": child, "parent": parent}, checks)
+    assert {r.check: r.failures for r in report.collect()} == {UNIQUE: 2, RELATIONSHIPS: 3}
+    shuffles = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("x_sk_id" in line for line in shuffles)
+
+
+def test_current_version_notes_each_time_once(spark):
+    from tallyspark.operators.history import latest_versions, version_order, versions
+
+    times = {"o1": [(5, None), (5, 5)], "o2": [(1, 9), (8, None)], "o3": [(4, None)]}
+    orders = spark.createDataFrame([(o, c, u) for o, rows in times.items() for c, u in rows], "order_nk_id string, c long, u long").selectExpr(
+        "order_nk_id", "'c' AS customer_nk_id", "'p' AS product_nk_id", "'shipped' AS order_status", "CAST(1 AS decimal(18,0)) AS amount_cents",
+        "CAST(0 AS decimal(18,0)) AS discount_cents", "'paid' AS acquisition_channel", "timestamp_micros(c) AS created_at", "timestamp_micros(u) AS updated_at",
+    )
+    found = latest_versions(versions(orders, None)).selectExpr("order_nk_id", "unix_micros(created_at)", "unix_micros(updated_at)")
+    assert sorted(map(tuple, found.collect())) == [("o1", 5, 5), ("o2", 1, 9), ("o3", 4, None)]
+    noted = versions(orders, None).select(version_order().alias("v")).schema["v"].dataType.names
+    assert not {"order_nk_id", "updated_at"} & set(noted)
+
+
+def test_changes_that_do_not_load_keep_only_their_ids(spark):
+    from tallyspark.plans.incremental import last_change_per_batch, without_idle_values
+
+    # the last change of order "a" is behind the mark, so the one before it does not load either
+    rows = spark.sql("SELECT * FROM VALUES (1, 1, 'a', true, 'x'), (2, 1, 'a', false, 'y'), (3, 1, 'b', true, 'z') AS t(change_id, batch_id, order_nk_id, loads, order_status)")
+    kept = without_idle_values(rows)
+    assert [r.order_status for r in kept.orderBy("change_id").collect()] == ["x", None, "z"]
+    assert [r.order_status for r in last_change_per_batch(kept).where("loads").collect()] == ["z"]
