@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import surrogate_key
 from tallyspark.functions.time import timestamp_literal, utc_date
-from tallyspark.operators import history, marts
+from tallyspark.operators import history
 from tallyspark.operators.staging import STG_ORDER_COLUMNS, stg_orders
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks.incremental import apply_batches, places_of_keys
@@ -90,7 +90,7 @@ class OrderStateStream:
         if self.revenue_path is not None and not (revenue := Journal(self.spark, self.revenue_path)).complete:
             revenue.start(CREATE)
             rows = self.spark.read.parquet(self.state_path).select(*STG_ORDER_COLUMNS)
-            write_table(marts.mart_daily_revenue(self.models.with_orders(rows).int_orders_enriched), self.revenue_path, "date_day", cluster_by=CLUSTER)
+            write_table(self.models.with_orders(rows).mart_daily_revenue, self.revenue_path, "date_day", cluster_by=CLUSTER)
             revenue.finish()
 
     # -- one micro-batch -----------------------------------------------
@@ -156,7 +156,7 @@ class OrderStateStream:
         """Daily revenue of some days by the current state; the range of days reaches the scan as bounds on the creation time."""
         first, last = (timestamp_literal(datetime.combine(d, time(0), tzinfo=timezone.utc)) for d in (min(days), max(days) + timedelta(days=1)))
         state = self.spark.read.parquet(self.state_path).select(*STG_ORDER_COLUMNS).where((F.col("created_at") >= first) & (F.col("created_at") < last))
-        return marts.mart_daily_revenue(self.models.with_orders(state.where(utc_date("created_at").isin(days))).int_orders_enriched)
+        return self.models.with_orders(state.where(utc_date("created_at").isin(days))).mart_daily_revenue
 
     # -- run ---------------------------------------------------------------
     def run(self) -> None:

@@ -205,3 +205,32 @@ def test_changes_that_do_not_load_keep_only_their_ids(spark):
     kept = without_idle_values(rows)
     assert [r.order_status for r in kept.orderBy("change_id").collect()] == ["x", None, "z"]
     assert [r.order_status for r in last_change_per_batch(kept).where("loads").collect()] == ["z"]
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_repeated_keys_repeat_rows_as_their_table_does(spark, monkeypatch, most):
+    from tallyspark.operators import joins
+
+    monkeypatch.setattr(joins, "MOST_BROADCAST", most)
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "b")], "id int, k string")
+    table = spark.createDataFrame([("a",), ("b",), ("b",), ("d",), ("d",), (None,), (None,)], "k string")
+    repeated = joins.repeated_keys(table, "k")
+    assert sorted(r.k for r in repeated.collect()) == ["b", "b", "d", "d"]
+    assert [r.id for r in salted_join(left, repeated, "k", "k").orderBy("id").collect()] == [1, 2, 2, 3, 4, 5, 5]
+
+
+def test_marts_shuffle_orders_only_for_attributes_that_they_read(spark):
+    from tallyspark.plans.models import ShopModels
+    from tests.sample_shop import SAMPLE_AS_OF, sample_sources
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        models = ShopModels(spark, sample_sources(spark, prefix="attributes"), SAMPLE_AS_OF)
+        for mart, joined in ((models.mart_daily_revenue, ["customer_key"]), (models.mart_customer_lifetime_value, []), (models.enriched_rows, [])):
+            plan = mart._jdf.queryExecution().executedPlan().toString()
+            shuffles = [line.split("hashpartitioning(", 1)[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+            assert sorted({s.split("#", 1)[0] for s in shuffles if "__salt" in s}) == joined
+        assert models.enriched_rows.count() == models.int_orders_enriched.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
