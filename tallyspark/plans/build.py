@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.time import timestamp_literal
-from tallyspark.operators import joins, marts, star
+from tallyspark.operators import joins, star
 from tallyspark.operators.analysis import _BOTH
 from tallyspark.operators.quality import checks_sql
 from tallyspark.operators.staging import with_ctes
@@ -137,7 +137,8 @@ def build_all(spark: SparkSession, models: ShopModels, wh: Warehouse) -> Project
     report_checks(checks, "project build")
     counts = None
     for name in ShopModels.ALL:
-        c = t[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
+        rows = models.enriched_rows if name == "int_orders_enriched" else t[name]
+        c = rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     failures = checks.groupBy("model").agg(F.sum("failures").alias("check_failures"))
     summary = counts.join(failures, "model", "left").select(
@@ -167,7 +168,7 @@ def backfill_daily_revenue(
     lo, hi = _day_start(first_day), _day_start(last_day + timedelta(days=1))
     in_range = models.stg_orders.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
     sub = models.with_orders(in_range)
-    fresh, journal = marts.mart_daily_revenue(sub.int_orders_enriched), Journal(spark, path)
+    fresh, journal = sub.mart_daily_revenue, Journal(spark, path)
     finish_open_swap(journal, path, "date_day", ("channel", "country"))
     stage_rows(journal, fresh, "date_day", ("channel", "country"), "hash")
     journal.start(SWAP, partitions=[first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)])
