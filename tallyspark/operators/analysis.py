@@ -212,34 +212,27 @@ def fact_vs_state(fact: DataFrame, state: DataFrame) -> DataFrame:
 
     One row per order id in either table where the fact has no row, the
     state has no row, or some fact status differs. ``fact_status`` is the
-    smallest fact status (NULL lowest).
+    smallest fact status (NULL lowest). The state holds an order once. Both sides
+    are grouped by order, so each is shuffled once and the join adds nothing.
     """
-    i = fact.where(F.col("order_nk").isNotNull()).select(F.col("order_nk").alias("order_id"), "status")
-    s = state.where(F.col("order_nk_id").isNotNull()).select(
-        F.col("order_nk_id").alias("order_id"), F.col("order_status").alias("current_status"), F.lit(True).alias("in_s")
-    )
-    per = i.join(s, "order_id", "left").groupBy("order_id").agg(
-        F.max(~F.col("status").eqNullSafe(F.col("current_status"))).alias("differs"),
+    i = fact.where(F.col("order_nk").isNotNull()).groupBy(F.col("order_nk").alias("order_id")).agg(
+        F.min("status").alias("smallest"),
+        F.max("status").alias("greatest"),
         F.max(F.col("status").isNull()).alias("has_null"),
-        F.min("status").alias("min_status"),
-        F.max(F.coalesce(F.col("in_s"), F.lit(False))).alias("in_current"),
-        F.max("current_status").alias("current_status"),
+        F.lit(True).alias("in_i"),
     )
-    in_fact = per.where(F.col("differs") | ~F.col("in_current")).select(
-        "order_id",
-        F.when(F.col("has_null"), F.lit(None)).otherwise(F.col("min_status")).alias("fact_status"),
-        "current_status",
-        F.lit(True).alias("in_fact"),
-        "in_current",
+    s = state.where(F.col("order_nk_id").isNotNull()).select(
+        F.col("order_nk_id").alias("order_id"), F.col("order_status").alias("current_status"), F.lit(True).alias("in_s")
     )
-    only_state = s.join(i.select("order_id").distinct(), "order_id", "left_anti").select(
+    status = F.col("current_status")
+    same = F.col("smallest").eqNullSafe(status) & F.col("greatest").eqNullSafe(status) & (F.col("has_null") == status.isNull())
+    return i.join(s, "order_id", "full_outer").where(F.col("in_i").isNull() | F.col("in_s").isNull() | ~same).select(
         "order_id",
-        F.lit(None).cast("string").alias("fact_status"),
+        F.when(~F.col("has_null"), F.col("smallest")).alias("fact_status"),
         "current_status",
-        F.lit(False).alias("in_fact"),
-        F.lit(True).alias("in_current"),
+        F.col("in_i").isNotNull().alias("in_fact"),
+        F.col("in_s").isNotNull().alias("in_current"),
     )
-    return in_fact.unionByName(only_state)
 
 
 # ---------------------------------------------------------------------------

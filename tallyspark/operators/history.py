@@ -41,16 +41,18 @@ def versions(stg_snapshot: DataFrame | None, stg_changes: DataFrame | None) -> D
     return out
 
 
+def _rank() -> list[Column]:
+    """What decides which version of an order is the current one, as far as its status goes."""
+    return [change_time().alias("t"), F.col("is_change").alias("c"), F.col("last_change_id").alias("id"), F.col("order_status").alias("s")]
+
+
 def version_order() -> Column:
     """Struct whose maximum is the current version of an order (payload fields follow the ranking fields).
 
     The update time is the change time where there is one, so only that is noted.
     """
     return F.struct(
-        change_time().alias("t"),
-        F.col("is_change").alias("c"),
-        F.col("last_change_id").alias("id"),
-        F.col("order_status").alias("s"),
+        *_rank(),
         *[F.col(c) for c in STG_ORDER_COLUMNS if c not in ("order_nk_id", "order_status", "updated_at")],
         F.col("updated_at").isNotNull().alias("u"),
     )
@@ -80,6 +82,12 @@ def current_order_state(stg_snapshot: DataFrame, stg_changes: DataFrame) -> Data
     return latest_versions(versions(stg_snapshot, stg_changes)).select(*STATE_COLUMNS)
 
 
+def current_statuses(stg_snapshot: DataFrame, stg_changes: DataFrame) -> DataFrame:
+    """The status of every order's current version; only what decides it is shuffled."""
+    best = versions(stg_snapshot, stg_changes).groupBy("order_nk_id").agg(F.max(F.struct(*_rank())).alias("v"))
+    return best.select("order_nk_id", F.col("v.s").alias("order_status"))
+
+
 def status_history(stg_snapshot: DataFrame, stg_changes: DataFrame) -> DataFrame:
     """Type-2 status history: distinct (order, status, valid_from) with ``valid_to`` and ``is_current``.
 

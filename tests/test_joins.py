@@ -234,3 +234,38 @@ def test_marts_shuffle_orders_only_for_attributes_that_they_read(spark):
         assert models.enriched_rows.count() == models.int_orders_enriched.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_fact_and_current_statuses_are_shuffled_once(spark):
+    from tallyspark.operators import analysis, history
+
+    # made-up orders; "o3" has two rows in the fact, one of them without status
+    fact = spark.createDataFrame(
+        [("o1", "shipped"), ("o2", "pending"), ("o3", "shipped"), ("o3", None), ("o4", None), ("o5", "pending"), ("o8", "paid"), ("o8", "shipped"), (None, "x")],
+        "order_nk string, status string",
+    )
+    rows = [("o1", "pending", 1), ("o1", "shipped", 2), ("o2", "shipped", 1), ("o3", "shipped", 1), ("o4", None, 1), ("o6", "pending", 1), ("o7", None, 1), ("o8", "shipped", 1)]
+    orders = spark.createDataFrame(rows, "order_nk_id string, order_status string, t long").selectExpr(
+        "order_nk_id", "'c' AS customer_nk_id", "'p' AS product_nk_id", "order_status", "CAST(1 AS decimal(18,0)) AS amount_cents", "CAST(0 AS decimal(18,0)) AS discount_cents",
+        "'paid' AS acquisition_channel", "timestamp_micros(t) AS created_at", "timestamp_micros(t) AS updated_at", "t AS change_id",
+    )
+    full = history.current_order_state(orders, orders.limit(0)).select("order_nk_id", "order_status")
+    state = history.current_statuses(orders, orders.limit(0))
+    assert sorted(map(str, state.collect())) == sorted(map(str, full.collect()))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = analysis.fact_vs_state(fact, history.current_statuses(orders, orders.where("false")))
+        assert sorted(map(tuple, found.collect())) == [
+            ("o2", "pending", "shipped", True, True),
+            ("o3", None, "shipped", True, True),
+            ("o5", "pending", None, True, False),
+            ("o6", None, "pending", False, True),
+            ("o7", None, None, False, True),
+            ("o8", "paid", "shipped", True, True),
+        ]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        initial = plan.split("Initial Plan")[-1]
+        assert initial.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
