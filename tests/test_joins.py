@@ -231,6 +231,10 @@ def test_marts_shuffle_orders_only_for_attributes_that_they_read(spark):
             plan = mart._jdf.queryExecution().executedPlan().toString()
             shuffles = [line.split("hashpartitioning(", 1)[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
             assert sorted({s.split("#", 1)[0] for s in shuffles if "__salt" in s}) == joined
+        plan = models.mart_daily_revenue._jdf.queryExecution().executedPlan().toString().splitlines()
+        below = [plan[i + 1].split("[", 1)[1] for i, line in enumerate(plan) if "Exchange hashpartitioning(customer_key" in line]
+        orders = next(columns for columns in below if "revenue_usd" in columns)
+        assert "order_day" in orders and "product_key" not in orders
         assert models.enriched_rows.count() == models.int_orders_enriched.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
