full_refresh_fct_orders: match the ids of all orders with the dimensions once

Symptom: A full refresh read the customer and product ids of the orders for the first fact, those of the changes for the load, and both again for the rebuilt fact, each time to find ids that no or several dimension rows have.
Evidence: Six of its queries scanned 1.5 million rows for this, with 0.2 million orders and 0.15 million changes. The whole query read 6,655,849 rows and took 5,979 CPU seconds a GB.
Fix: The ids of the snapshot and of all changes are matched once, and the first fact, the load and the rebuilt fact use the result.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2055 -> 1932 s, shuffle 7.42 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 12.43 -> 8.53 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 381 -> 386 MB; at 6 GB of input CPU 10064 -> 8547 s, shuffle 50.78 -> 48.89 GB, spill 0.00 -> 0.00 GB, read 70.40 -> 48.85 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1983 -> 1805 s, shuffle 7.25 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 11.68 -> 8.05 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 381 -> 384 MB.

@@ -126,18 +126,22 @@ def load_fact_incrementally(
     cursor: str = CREATED_AT,
     batches_per_merge: int | None = None,
     check: bool = True,
+    unmatched: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Create or update the order-date-partitioned fact at ``path`` and check it; returns it read back.
 
     A load that stopped is completed first. Batches already applied are skipped.
     ``check=False`` is for callers that run the fact's checks themselves.
+    ``unmatched`` names the ids among the changes that no or several dimension
+    rows have, if known; by default the changes are read for it.
     """
     complete_fact(spark, models, raw_changes, path, cursor)
     journal = Journal(spark, path)
     pending = pending_batches(journal, delivered_batches(raw_changes))
     step = batches_per_merge or max(len(pending), 1)
     staged = staged_changes(raw_changes)
-    unmatched = models.with_orders(staged).unmatched_ids if pending else None
+    if pending and unmatched is None:
+        unmatched = models.with_orders(staged).unmatched_ids
     mark = journal.mark
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
@@ -153,18 +157,27 @@ def load_fact_incrementally(
     return fact
 
 
-def refresh_fact(spark: SparkSession, models: ShopModels, raw_changes: DataFrame, path: str, cursor: str = CREATED_AT) -> DataFrame:
+def refresh_fact(
+    spark: SparkSession,
+    models: ShopModels,
+    raw_changes: DataFrame,
+    path: str,
+    cursor: str = CREATED_AT,
+    unmatched: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Full refresh: replace the fact at ``path`` by one built from the current version of every order received so far.
 
     What the fact held before has no influence. Orders and statuses that the
     high-water mark has skipped are mended, and later loads go on after the
     last batch delivered. The fact is checked and returned read back.
+    ``unmatched`` names the ids among the orders and the changes that no or
+    several dimension rows have, if known.
     """
     batches = delivered_batches(raw_changes)
     known = staged_changes(raw_changes.where(F.col("batch_id") <= batches[-1])) if batches else None  # a batch that arrives meanwhile is left to the next load
     versions = history.versions(models.stg_orders, known)
     current = history.latest_versions(versions).select(*staging.STG_ORDER_COLUMNS)
-    _write_fact(spark, models.with_orders(current, versions), path, cursor, REFRESH, batches)
+    _write_fact(spark, models.with_orders(current, versions, unmatched), path, cursor, REFRESH, batches)
     fact = spark.read.parquet(path).select(*FCT_COLUMNS)
     check_fact(models, fact)
     return fact

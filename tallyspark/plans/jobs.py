@@ -246,9 +246,11 @@ def load_fct_orders_by_update_cursor(spark: SparkSession, data_dir: str) -> Data
 def full_refresh_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after incremental loads, replaced whole by one from every order's current version."""
     m = shop_models(spark, data_dir)
-    path = warehouse(spark, "fct-refresh").path("fct_orders")
-    incremental.load_fact_incrementally(spark, m, m.raw_order_changes, path)
-    return incremental.refresh_fact(spark, m, m.raw_order_changes, path)
+    path, changes = warehouse(spark, "fct-refresh").path("fct_orders"), m.raw_order_changes
+    # the snapshot, the load and the refresh look up ids of the same orders, so these are matched with the dimensions once
+    m = m.with_orders(m.stg_orders, history.versions(m.stg_orders, incremental.staged_changes(changes)))
+    incremental.load_fact_incrementally(spark, m, changes, path, unmatched=m.unmatched_ids)
+    return incremental.refresh_fact(spark, m, changes, path, unmatched=m.unmatched_ids)
 
 
 def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:

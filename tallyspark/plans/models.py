@@ -191,11 +191,15 @@ class ShopModels:
             raise KeyError(f"unknown model {name!r}")
         return getattr(self, name)
 
-    def with_orders(self, stg_orders: DataFrame, order_ids: DataFrame | None = None) -> "ShopModels":
+    def with_orders(
+        self, stg_orders: DataFrame, order_ids: DataFrame | None = None, unmatched_ids: tuple[DataFrame, DataFrame] | None = None
+    ) -> "ShopModels":
         """The same graph with another staged-orders table (for example current order versions).
 
         ``order_ids`` are rows that hold at least the customer and product ids of
         these orders, where such rows are cheaper to read than the orders.
+        ``unmatched_ids`` are those among them that no or several dimension rows
+        have, if they are already known.
 
         Large keys counted so far are not counted again: they only balance the joins.
         """
@@ -203,6 +207,8 @@ class ShopModels:
         other.__dict__["stg_orders"] = stg_orders
         if order_ids is not None:
             other.__dict__["order_ids"] = order_ids
+        if unmatched_ids is not None:
+            other.__dict__["unmatched_ids"] = unmatched_ids
         for name in ("raw_customers", "raw_products", "stg_customers", "stg_products", "customer_salts", "product_salts", "repeated_customers", "repeated_products"):
             if name in self.__dict__:
                 other.__dict__[name] = self.__dict__[name]

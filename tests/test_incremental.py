@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import pytest
 
-from tallyspark.operators import quality
+from tallyspark.operators import quality, star
 from tallyspark.plans import build, incremental, jobs, nightly
 from tallyspark.plans.models import ShopModels
 from tallyspark.sinks import incremental as merges
@@ -248,3 +248,12 @@ def test_nightly_run_checks_the_fact_once(spark, monkeypatch):
         nightly.nightly_run(spark, m, m.raw_order_changes.where(F.col("batch_id") <= last), wh)
     results = spark.read.parquet(wh.path("run_results")).where("model = 'fct_orders'")
     assert not checked and results.count() == 2 * len(quality.checks_for("fct_orders"))
+
+
+def test_full_refresh_looks_up_the_ids_of_all_orders_once(spark, monkeypatch, tmp_path):
+    # made-up changes: new orders of a customer that the shop does not know, and of none
+    folder = sample_folder(spark, tmp_path, [*CHANGES, change(50, 5, "ord_020", "2025-02-07 10:00:00", customer="cus_new"), change(51, 5, "ord_021", "2025-02-07 11:00:00", customer=None)])
+    real, lookups = star.unmatched_ids, []
+    monkeypatch.setattr(star, "unmatched_ids", lambda *args: lookups.append(1) or real(*args))
+    assert_matches(jobs.full_refresh_fct_orders(spark, folder), folder, incremental.FULL_REFRESH_FCT_ORDERS_SQL)
+    assert len(lookups) == 1
