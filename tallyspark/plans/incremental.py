full_refresh_fct_orders: note the high-water mark while the fact is written

Symptom: Each time the order fact was written whole, it was read back at once to find its latest creation time. A merge did the same with its staged rows.
Evidence: With 0.2 million orders, Spark's event log shows two reads of the stored fact (203,000 and 242,000 rows, 4.8 CPU seconds) and one of the staged rows (38,000) that compute only this maximum.
Fix: Spark observes the maximum in the rows as they are written. A fact without rows is still read, fails as before and is written again by the next run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2055 -> 1932 s, shuffle 7.42 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 12.43 -> 8.53 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 381 -> 386 MB; at 6 GB of input CPU 10064 -> 8547 s, shuffle 50.78 -> 48.89 GB, spill 0.00 -> 0.00 GB, read 70.40 -> 48.85 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1983 -> 1805 s, shuffle 7.25 -> 6.99 GB, spill 0.00 -> 0.00 GB, read 11.68 -> 8.05 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 381 -> 384 MB.

@@ -33,7 +33,7 @@ from tallyspark.operators import history
 from tallyspark.operators.quality import checks_for, run_checks
 from tallyspark.plans.build import report_checks
 from tallyspark.plans.models import ShopModels
-from tallyspark.sinks.incremental import apply_batches, high_water_mark, latest_batch_rows, merge_table, new_rows, pending_batches
+from tallyspark.sinks.incremental import apply_batches, high_water_mark, latest_batch_rows, merge_table, new_rows, pending_batches, with_mark
 from tallyspark.sinks.journal import CREATE, REFRESH, Journal, finish_open_swap
 from tallyspark.sinks.tables import write_table
 
@@ -98,8 +98,12 @@ def _write_fact(spark: SparkSession, models: ShopModels, path: str, cursor: str,
     """Replace the whole fact, old partitions included; until that is complete the journal asks for it again."""
     journal = Journal(spark, path)
     journal.start(kind, batches)
-    write_table(models.fct_orders_by(), path, partition_by=FACT_LAYOUT[0], cluster_by=FACT_LAYOUT[1], balance="kept")
-    journal.finish(high_water_mark(spark.read.parquet(path), cursor_expr(cursor)))
+    rows, noted = with_mark(models.fct_orders_by(), cursor_expr(cursor))
+    write_table(rows, path, partition_by=FACT_LAYOUT[0], cluster_by=FACT_LAYOUT[1], balance="kept")
+    mark = high_water_mark(noted)
+    if mark is None:  # a fact without rows has no files and cannot be read, so the journal keeps asking for it
+        mark = high_water_mark(spark.read.parquet(path), cursor_expr(cursor))
+    journal.finish(mark)
 
 
 def complete_fact(spark: SparkSession, models: ShopModels, raw_changes: DataFrame, path: str, cursor: str = CREATED_AT) -> None:

@@ -19,7 +19,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.sinks.journal import SWAP, Journal, finish_open_swap, stage_rows
@@ -31,10 +31,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def high_water_mark(target: DataFrame | None, cursor: Column | str) -> int | None:
-    """Largest cursor of the target as epoch microseconds; None when absent or empty."""
+def with_mark(rows: DataFrame, cursor: Column | str) -> tuple[DataFrame, Observation]:
+    """The same rows, and where :func:`high_water_mark` finds their largest cursor once they are written."""
+    mark = Observation()
+    return rows.observe(mark, F.max(F.unix_micros(_col(cursor))).alias("m")), mark
+
+
+def high_water_mark(target: DataFrame | Observation | None, cursor: Column | str | None = None) -> int | None:
+    """Largest cursor of the target as epoch microseconds; None when absent or empty.
+
+    For rows from :func:`with_mark` that have been written, nothing is read.
+    """
     if target is None:
         return None
+    if isinstance(target, Observation):
+        return target.get["m"]
     row = target.agg(F.max(F.unix_micros(_col(cursor))).alias("m")).first()
     return None if row is None else row["m"]
 
@@ -132,10 +143,12 @@ def merge_table(
     target = spark.read.parquet(path)
     stage = run_directory(spark, "merge-batch")
     try:
-        batch.select(*target.columns).write.parquet(stage, compression=COMPRESSION)
-        rows = spark.read.parquet(stage)
+        batch, noted = batch.select(*target.columns), None
         if cursor is not None:
-            mark = max((m for m in (mark, high_water_mark(rows, cursor)) if m is not None), default=None)
+            batch, noted = with_mark(batch, cursor)
+        batch.write.parquet(stage, compression=COMPRESSION)
+        rows = spark.read.parquet(stage)
+        mark = max((m for m in (mark, high_water_mark(noted)) if m is not None), default=None)
         hit = places_of_keys(target, rows, key, partition_by)
         touched = sorted(r[0] for r in rows.select(partition_by).union(hit).distinct().collect())
         kept = target.where(F.col(partition_by).isin(touched)).join(rows.select(key).distinct(), key, "left_anti")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import pytest
@@ -257,3 +259,22 @@ def test_full_refresh_looks_up_the_ids_of_all_orders_once(spark, monkeypatch, tm
     monkeypatch.setattr(star, "unmatched_ids", lambda *args: lookups.append(1) or real(*args))
     assert_matches(jobs.full_refresh_fct_orders(spark, folder), folder, incremental.FULL_REFRESH_FCT_ORDERS_SQL)
     assert len(lookups) == 1
+
+
+def test_mark_is_noted_while_the_fact_is_written(spark, monkeypatch):
+    m, real, read = models_with_changes(spark), merges.high_water_mark, []
+
+    def noted(target, *args):
+        read.append(isinstance(target, DataFrame))
+        return real(target, *args)
+
+    for module in (incremental, merges):
+        monkeypatch.setattr(module, "high_water_mark", noted)
+    path = run_directory(spark, "t-mark") + "/fct"
+    fact = load(spark, m, path)
+    assert read == [False, False]  # once for the snapshot, once for the merge
+    assert journal.Journal(spark, path).mark == real(fact, "created_at")
+    path = run_directory(spark, "t-mark") + "/fct"
+    with pytest.raises(AnalysisException):  # a fact without rows is written again by the next run
+        load(spark, m.with_orders(m.stg_orders.where("false")), path, batches=[])
+    assert journal.Journal(spark, path).open.kind == journal.CREATE
