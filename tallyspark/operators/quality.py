@@ -1,11 +1,11 @@
 """Declarative data checks.
 
 Each check returns its violating rows and passes when there are none. For a
-suite, :func:`run_checks` computes only the failure counts: all not-null,
-accepted-values and expression checks of one table are folded into a single
-aggregation (one scan), uniqueness and relationship checks each add one
-aggregation or anti-join, and the per-check rows are unioned into one small
-report. A failing check never stops the run.
+suite, :func:`run_checks` computes only the failure counts. Uniqueness and
+relationship checks each take one aggregation or anti-join, which also counts
+the column's NULLs. The other not-null, accepted-values and expression checks of
+one table are folded into a single aggregation (one scan), and the per-check rows
+are unioned into one small report. A failing check never stops the run.
 """
 
 from __future__ import annotations
@@ -52,30 +52,39 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field_name:
 
 
 def _same(df: DataFrame, column: str) -> list[Column]:
-    """What tells a column's values apart in counts: for surrogate keys, whose long random texts do not compress, 128 bits of hash."""
+    """What tells a column's values apart in counts: for surrogate keys, whose long random texts do not compress, 128 bits of hash.
+
+    ``__key`` is NULL where the value is.
+    """
     if not column.endswith("_sk_id") or df.schema[column].dataType != StringType():
         return [F.col(column).alias("__key")]
-    return [F.xxhash64(column).alias("__key"), F.xxhash64(F.lit(1), F.col(column)).alias("__key2")]
+    return [F.when(F.col(column).isNotNull(), F.xxhash64(column)).alias("__key"), F.xxhash64(F.lit(1), F.col(column)).alias("__key2")]
+
+
+def _rows_where(condition: str) -> Column:
+    """The number of rows counted in ``__n`` whose key fulfils the condition."""
+    return F.expr(f"coalesce(sum(__n) FILTER (WHERE {condition}), 0)")
 
 
 def count_repeated(df: DataFrame, column: str) -> DataFrame:
-    """The number ``c0`` of distinct non-NULL values that occur in two or more rows."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(*_same(df, column)).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where("__n > 1").agg(F.count(F.lit(1)).alias("c0"))
+    """The number ``c0`` of distinct non-NULL values that occur in two or more rows, and ``c1`` of rows with NULL."""
+    counts = df.groupBy(*_same(df, column)).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.agg(F.expr("count_if(__key IS NOT NULL AND __n > 1)").alias("c0"), _rows_where("__key IS NULL").alias("c1"))
 
 
 def count_unrelated(child: DataFrame, column: str, parent: DataFrame, field_name: str) -> DataFrame:
-    """The number ``c0`` of child rows whose non-NULL key matches no parent row.
+    """The number ``c0`` of child rows whose non-NULL key matches no parent row, and ``c1`` of those with a NULL key.
 
     The rows are counted by key before the join, which so gets one row for each
     key, however many rows a key has.
     """
-    present, keys = child.where(F.col(column).isNotNull()), parent.where(F.col(field_name).isNotNull())
+    keys = parent.where(F.col(field_name).isNotNull())
     by, known = _same(child, column), _same(parent, field_name)
     if len(by) != len(known):
         by, known = [F.col(column).alias("__key")], [F.col(field_name).alias("__key")]
-    counts = present.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.join(keys.select(*known), [c for c in counts.columns if c != "__n"], "left_anti").agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("c0"))
+    counts = child.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    unknown = counts.join(keys.select(*known), [c for c in counts.columns if c != "__n"], "left_anti")
+    return unknown.agg(_rows_where("__key IS NOT NULL").alias("c0"), _rows_where("__key IS NULL").alias("c1"))
 
 
 def expression_is_true(df: DataFrame, expression: str) -> DataFrame:
@@ -152,7 +161,10 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
         by_model.setdefault(chk.model, []).append(chk)
     for model, model_checks in by_model.items():
         df = tables[model]
-        scalar = [c for c in model_checks if c.check in (NOT_NULL, ACCEPTED_VALUES, EXPRESSION)]
+        # NULLs of a column that is grouped anyway are counted there, which saves reading it twice
+        grouped = {c.target for c in model_checks if c.check in (UNIQUE, RELATIONSHIPS)}
+        nulls = {c.target: c for c in model_checks if c.check == NOT_NULL and c.target in grouped}
+        scalar = [c for c in model_checks if c.check in (NOT_NULL, ACCEPTED_VALUES, EXPRESSION) and nulls.get(c.target) is not c]
         if scalar:
             aggs = []
             for i, c in enumerate(scalar):
@@ -171,7 +183,10 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
                 n = count_unrelated(df, c.target, tables[c.parent], c.parent_field)
             else:
                 continue
-            parts.append(_report_rows(model, [(c.check, c.target)], n))
+            pairs = [(c.check, c.target)]
+            if nulls.pop(c.target, None):
+                pairs.append((NOT_NULL, c.target))
+            parts.append(_report_rows(model, pairs, n))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

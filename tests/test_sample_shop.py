@@ -118,3 +118,24 @@ def test_format_report(models):
     assert out["Total Revenue (USD)"] == "$656.93"
     one = models.spark.createDataFrame([(Decimal("-1234.5"),)], "total_revenue_usd decimal(28,2)")
     assert metrics.format_report(one, v).first()[0] == "-$1,234.50"
+
+
+def test_nulls_are_counted_where_a_column_is_grouped_anyway(spark, tmp_path):
+    from tallyspark.operators.quality import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, UNIQUE, Check
+
+    rows = [("a", "p", "x"), ("a", None, "x"), (None, None, None), (None, "q", "y"), ("b", "q", "x")]
+    spark.createDataFrame(rows, "a_sk_id string, b string, c string").write.parquet(f"{tmp_path}/child")
+    child, parent = spark.read.parquet(f"{tmp_path}/child"), spark.createDataFrame([("p",), (None,)], "id string")
+    checks = [Check("child", NOT_NULL, c) for c in ("a_sk_id", "b")]
+    checks += [Check("child", UNIQUE, "a_sk_id"), Check("child", UNIQUE, "b"), Check("child", RELATIONSHIPS, "b", parent="parent", parent_field="id")]
+
+    def failures(table, some):
+        return sorted((r.check, r.target, r.failures, r.passed) for r in run_checks({"child": table, "parent": parent}, some).collect())
+
+    expected = [(NOT_NULL, "a_sk_id", 2, False), (NOT_NULL, "b", 2, False), (RELATIONSHIPS, "b", 2, False), (UNIQUE, "a_sk_id", 1, False), (UNIQUE, "b", 1, False)]
+    assert failures(child, checks) == expected
+    assert failures(child.where("false"), checks) == [(check, target, 0, True) for check, target, *_ in expected]
+    plan = run_checks({"child": child, "parent": parent}, checks)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3  # one scan for each check that groups rows, none for the NULLs
+    others = [Check("child", NOT_NULL, "c"), Check("child", ACCEPTED_VALUES, "c", ("x",))]
+    assert failures(child, checks + others) == sorted(expected + [(ACCEPTED_VALUES, "c", 1, False), (NOT_NULL, "c", 1, False)])
