@@ -273,3 +273,17 @@ def test_fact_and_current_statuses_are_shuffled_once(spark):
         assert initial.count("Exchange hashpartitioning") == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_large_keys_are_counted_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(key):
+        read.add(1)
+        return key
+
+    keys = ["a"] * 600 + [None] * 300 + [str(i) for i in range(100)]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string").select(noted("k").alias("k"))
+    assert key_salts(rows, "k") == {"a": 16}  # rows without a key count in the total only
+    assert read.value == len(keys)
